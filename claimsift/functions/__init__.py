@@ -1 +1 @@
-"""Column expressions, built from Spark's own functions wherever it has one."""
+"""Column expressions, all of which run in the JVM."""

@@ -11,4 +11,4 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """The top-level column called exactly ``name``."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))

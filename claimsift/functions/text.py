@@ -1,6 +1,5 @@
 """Telling real category values from placeholders and from other spellings of themselves."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +15,10 @@ def is_placeholder(text: Column) -> Column:
 def fold(text: Column) -> Column:
     """The text without outer spaces, composed to Unicode form NFC and in lower case.
 
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct values.
+    Spark has no function for composing, but ships the ICU library for its collations. The
+    ``UNICODE`` collation makes the lower case independent of the JVM's locale.
     """
-
-    @F.pandas_udf("string")
-    def compose_and_lower(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC").str.lower()
-
-    return compose_and_lower(F.trim(text))
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.java_method(normalizer, F.lit("compose"), F.trim(text), F.lit(False))
+    lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
+    return F.when(text.isNotNull(), lowered)

@@ -6,59 +6,58 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.errors import NoUsableSource
+from claimsift.functions.wide import unfused
 from claimsift.models.encoding import Encoding
 from claimsift.storage import Journal
 
 # Enough to keep the weights of rare values and of collinear indicators small.
 _RIDGE = 1e-3
 
+# Newton's method squares its error at each step, so the one after a step this small is negligible.
+_LAST_STEP = 1e-2
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted preparation with an intercept and, per field, the weights of its terms.
+    """A fitted preparation with a typical row's prediction and the weights of each field.
 
     Scoring is plain column arithmetic: no shuffle, no Python, and it works on streams.
     """
 
     encoding: Encoding
-    intercept: float
+    baseline: float
     weights: dict[str, list[float]]
 
     @classmethod
     def fit(cls, encoded: DataFrame, encoding: Encoding, family: str) -> AdditiveModel:
         """Fit the ``label`` of encoded rows, as a ``binomial`` or ``gaussian`` response.
 
-        Least squares needs one pass and reweighted least squares about six, where gradient
+        Least squares needs one pass and reweighted least squares about five, where gradient
         methods need dozens.
         """
         terms = {field.name: field.terms(code) for code, field in encoding.fields.items()}
         inputs = F.expr(f"array({', '.join(term for some in terms.values() for term in some)})")
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_LAST_STEP)
         fitted = regression.fit(encoded.select("label", array_to_vector(inputs).alias("features")))
         coefficients = iter(fitted.coefficients.toArray().tolist())
         weights = {name: [next(coefficients) for _ in terms[name]] for name in terms}
-        return cls(encoding, fitted.intercept, weights)
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Add the prediction on the link scale as ``_sum``, and its parts as ``_parts``.
+        typical = sum(field.average(weights[field.name]) for field in encoding.fields.values())
+        return cls(encoding, fitted.intercept + typical, weights)
 
-        The parts are a struct with one number per field: how much it moves the prediction away
-        from that of an average training row.
-        """
-        fields = self.encoding.fields
-        parts = {}
-        for code, field in fields.items():
-            weighted = zip(self.weights[field.name], field.terms(code))
-            parts[code] = F.expr(" + ".join(f"{w!r}D * {term}" for w, term in weighted) or "0D")
-        results = {
-            "_sum": F.expr(" + ".join([f"{self.intercept!r}D", *fields])),
-            "_parts": F.struct(*(F.col(code).alias(field.name) for code, field in fields.items())),
+    def effects(self) -> dict[str, Column]:
+        """Per field of encoded rows, how far it moves the prediction from the baseline."""
+        return {
+            field.name: F.expr(field.effect(code, self.weights[field.name]))
+            for code, field in self.encoding.fields.items()
         }
-        return self.encoding.encode(df).withColumns(parts).withColumns(results).drop(*fields)
+
+    def prediction(self) -> Column:
+        """The prediction for encoded rows on the link scale, such as log odds."""
+        return unfused(sum(self.effects().values(), F.lit(self.baseline)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as a JSON file in the folder ``path``, beside earlier versions."""
@@ -70,4 +69,4 @@ class AdditiveModel:
         _, saved = Journal(spark, path).latest()
         if saved is None:
             raise NoUsableSource(f"there is no model at {path}")
-        return cls(Encoding.from_dict(saved["encoding"]), saved["intercept"], saved["weights"])
+        return cls(Encoding.from_dict(saved["encoding"]), saved["baseline"], saved["weights"])

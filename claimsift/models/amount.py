@@ -45,8 +45,8 @@ def fit_amount_model(claims: DataFrame) -> AdditiveModel:
 
 def estimate_amounts(model: AdditiveModel, claims: DataFrame) -> DataFrame:
     """Add the estimate ``predicted``, which is finite, not negative and never null."""
-    estimate = F.exp(F.least("_sum", F.lit(_MAX_LOG_AMOUNT)))
-    return model.apply(claims).select(*map(quoted, claims.columns), estimate.alias("predicted"))
+    estimate = F.exp(F.least(model.prediction(), F.lit(_MAX_LOG_AMOUNT))).alias("predicted")
+    return model.encoding.encode(claims).select(*map(quoted, claims.columns), estimate)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Turning claim fields into model inputs, with a preparation whose size doesn't grow with the data.
 
 A measure is put on a log scale, standardised and clipped, which tames heavy tails and mistyped
-amounts. A category keeps its common values, in any case and padding; rare and unseen ones share
-a code. A missing field counts as average.
+amounts; a missing one counts as average. A category keeps its common values, in any case and
+padding, while rare, unseen and missing ones share a baseline.
 """
 
 from __future__ import annotations
@@ -15,23 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.errors import EmptyDataset
-from claimsift.functions.names import named
-from claimsift.functions.numbers import finite
+from claimsift.functions.names import quoted
 
 MAX_DEVIATIONS = 4
 MAX_VALUES = 30
 MIN_SHARE = 0.005
 
-_LEVELS_PER_DEVIATION = 2
 
+def _logarithm(name: str) -> str:
+    """Like a logarithm for large values, but also defined for zero and refunds."""
+    return f"asinh({quoted(name)})"
 
-def _signed_log(name: str) -> Column:
-    value = finite(named(name))
-    return F.signum(value) * F.log1p(F.abs(value))
 
+def _if_finite(number: str, result: str) -> str:
+    return f"if(abs({number}) < double('inf'), {result}, NULL)"
 
-def _plain_text(name: str) -> Column:
-    return F.lower(F.trim(named(name).cast("string")))
+
+def _plain_text(name: str) -> str:
+    return f"lower(trim(string({quoted(name)})))"
 
 
 @dataclass(frozen=True)
@@ -42,21 +43,25 @@ class Measure:
     centre: float
     spread: float
 
-    n_levels = 2 * MAX_DEVIATIONS * _LEVELS_PER_DEVIATION + 1
-
     def code(self) -> Column:
         """The clipped standard score; null if the value is missing."""
-        score = (_signed_log(self.name) - self.centre) / self.spread
-        clipped = F.greatest(F.least(score, F.lit(MAX_DEVIATIONS)), F.lit(-MAX_DEVIATIONS))
-        return F.when(finite(named(self.name)).isNotNull(), clipped)
+        log = _logarithm(self.name)
+        score = f"({log} - {self.centre!r}D) * {1 / self.spread!r}D"
+        clipped = f"greatest(least({score}, {MAX_DEVIATIONS}D), -{MAX_DEVIATIONS}D)"
+        return F.expr(_if_finite(log, clipped))
 
     def terms(self, code: str) -> list[str]:
         """SQL for a slope and a curvature, both about zero on average."""
         return [f"coalesce({code}, 0D)", f"coalesce({code} * {code} - 1, 0D)"]
 
-    def level(self, code: str) -> str:
-        """SQL for the value's bin, from 0 to ``n_levels - 1``."""
-        return f"int(({code} + {MAX_DEVIATIONS}) * {_LEVELS_PER_DEVIATION})"
+    def effect(self, code: str, weights: Sequence[float]) -> str:
+        """SQL for the weighted terms, less their ``average``."""
+        slope, curve = weights
+        return f"coalesce(({curve!r}D * {code} + {slope!r}D) * {code} - {curve!r}D, 0D)"
+
+    def average(self, weights: Sequence[float]) -> float:
+        """What the weighted terms come to for a typical training row."""
+        return 0.0
 
 
 @dataclass(frozen=True)
@@ -75,18 +80,20 @@ class Category:
     def code(self) -> Column:
         """The value's place among the common ones from 1, 0 for another, null if it is missing."""
         known = F.lit(self.values).cast("array<string>")
-        return F.array_position(known, _plain_text(self.name)).cast("int")
+        return F.array_position(known, F.expr(_plain_text(self.name)))
 
     def terms(self, code: str) -> list[str]:
-        """SQL for an indicator per common value, less its share."""
-        return [
-            f"coalesce(double({code} = {place}) - {share!r}D, 0D)"
-            for place, share in enumerate(self.shares, 1)
-        ]
+        """SQL for an indicator per common value."""
+        return [f"double({code} <=> {place})" for place in range(1, self.n_levels)]
 
-    def level(self, code: str) -> str:
-        """SQL for the value's bin, which is its code."""
-        return code
+    def effect(self, code: str, weights: Sequence[float]) -> str:
+        """SQL for the weighted terms, less their ``average``."""
+        effects = (f"{weight - self.average(weights)!r}D" for weight in (0.0, *weights))
+        return f"get(array({', '.join(effects)}), coalesce({code}, 0))"
+
+    def average(self, weights: Sequence[float]) -> float:
+        """What the weighted terms come to for a typical training row."""
+        return sum(share * weight for share, weight in zip(self.shares, weights))
 
 
 @dataclass(frozen=True)
@@ -98,21 +105,24 @@ class Encoding:
 
     @classmethod
     def fit(cls, df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
-        """Learn scales and common values from one scan of ``df``."""
-        logs = [_signed_log(name) for name in measures]
-        candidates = F.lit(round(1 / MIN_SHARE))
-        tops = [F.call_function("approx_top_k", _plain_text(c), candidates) for c in categories]
-        n_rows, scales, frequent = df.agg(
-            F.count("*"),
-            F.array(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)),
-            F.array(*tops),
+        """Learn scales and common values from one scan; a field that has none is left out."""
+        prepared = df.selectExpr(
+            *(f"{_if_finite(_logarithm(m), _logarithm(m))} AS {quoted(m)}" for m in measures),
+            *(f"{_plain_text(c)} AS {quoted(c)}" for c in categories),
+        )
+        scales = (f"array(avg({m}), stddev_pop({m}))" for m in map(quoted, measures))
+        tops = (f"approx_top_k({c}, {round(1 / MIN_SHARE)})" for c in map(quoted, categories))
+        n_rows, fitted, frequent = prepared.selectExpr(
+            "count(*)", f"array({', '.join(scales)})", f"array({', '.join(tops)})"
         ).first()
-        if n_rows == 0:
-            raise EmptyDataset("there is no row to learn from")
-        return cls(
-            [_measure(name, *scale) for name, scale in zip(measures, scales)],
-            [_category(name, counts, n_rows) for name, counts in zip(categories, frequent)],
+        vocabularies = (_category(name, top, n_rows) for name, top in zip(categories, frequent))
+        encoding = cls(
+            [_measure(name, *scale) for name, scale in zip(measures, fitted) if None not in scale],
+            [category for category in vocabularies if category.values],
         )
+        if not encoding.fields:
+            raise EmptyDataset("there is no value to learn from")
+        return encoding
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Encoding:
@@ -132,9 +142,9 @@ class Encoding:
         return df.withColumns({code: field.code() for code, field in self.fields.items()})
 
 
-def _measure(name: str, centre: float | None, spread: float | None) -> Measure:
-    is_constant = spread is None or spread < 1e-9
-    return Measure(name, centre or 0.0, 1.0 if is_constant else spread)
+def _measure(name: str, centre: float, spread: float) -> Measure:
+    is_constant = spread < 1e-9
+    return Measure(name, centre, 1.0 if is_constant else spread)
 
 
 def _category(name: str, counts: Sequence[tuple[str | None, int]], n_rows: int) -> Category:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.names import named, quoted
+from claimsift.functions.wide import unfused
 from claimsift.models.additive import AdditiveModel
 from claimsift.models.encoding import Encoding
 from claimsift.models.training import TEST, TRAIN, cached, split_by_date
@@ -41,8 +43,8 @@ def _label() -> Column:
     return (F.col("fraud_reported") == "Y").cast("double").alias("label")
 
 
-def _probability() -> Column:
-    return (1 / (1 + F.exp(-F.col("_sum")))).alias("score")
+def _probability(log_odds: Column) -> Column:
+    return (1 / (1 + F.exp(-log_odds))).alias("score")
 
 
 def fit_fraud_model(claims: DataFrame) -> AdditiveModel:
@@ -58,31 +60,37 @@ def fit_fraud_model(claims: DataFrame) -> AdditiveModel:
 
 def score_claims(model: AdditiveModel, claims: DataFrame) -> DataFrame:
     """Add ``score``, the probability of a ``Y`` verdict. It is never null."""
-    return model.apply(claims).select(*map(quoted, claims.columns), _probability())
+    encoded = model.encoding.encode(claims)
+    return encoded.select(*map(quoted, claims.columns), _probability(model.prediction()))
 
 
-def score_reasons(model: AdditiveModel, claims: DataFrame, k: int = REASONS) -> DataFrame:
-    """Add ``score`` and the up to ``k`` fields that raised it most, strongest first.
+def score_reasons(
+    model: AdditiveModel, claims: DataFrame, keep: Sequence[str], k: int = REASONS
+) -> DataFrame:
+    """The ``keep`` columns, ``score`` and up to ``k`` fields that raised it most, strongest first.
 
     ``reason_<i>`` names a field, ``value_<i>`` is the claim's value in it, and ``odds_ratio_<i>``
     the factor by which it multiplies the odds of fraud. Since the model is additive these factors
     are exact. They are null once no further field raised the score.
     """
-    parts = array_of_rows(
-        {"part": F.col("_parts")[name], "field": name, "value": named(name).cast("string")}
-        for name in model.weights
+    entries = array_of_rows(
+        {"effect": effect, "field": name, "value": named(name).cast("string")}
+        for name, effect in model.effects().items()
     )
     reasons = []
     for place in range(1, k + 1):
-        entry = F.get("_ranked", place - 1)
-        raised = entry["part"] > 0
+        entry = f"get(_ranked, {place - 1})"
+        shown = {"reason": "{}.field", "value": "{}.value", "odds_ratio": "exp({}.effect)"}
         reasons += [
-            F.when(raised, entry["field"]).alias(f"reason_{place}"),
-            F.when(raised, entry["value"]).alias(f"value_{place}"),
-            F.when(raised, F.exp(entry["part"])).alias(f"odds_ratio_{place}"),
+            F.expr(f"if({entry}.effect > 0, {part.format(entry)}, NULL) AS {name}_{place}")
+            for name, part in shown.items()
         ]
-    ranked = model.apply(claims).withColumn("_ranked", F.sort_array(parts, asc=False))
-    return ranked.select(*map(quoted, claims.columns), _probability(), *reasons)
+    score = _probability(F.aggregate("_ranked.effect", F.lit(model.baseline), lambda a, b: a + b))
+    return (
+        model.encoding.encode(claims)
+        .withColumn("_ranked", unfused(F.sort_array(entries, asc=False)))
+        .select(*map(quoted, keep), score, *reasons)
+    )
 
 
 @dataclass(frozen=True)

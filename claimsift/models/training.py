@@ -26,7 +26,13 @@ def split_by_date(usable: Column, day: Column, first_test_day: date) -> Column:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` for the passes of an iterative fit; blocks that are lost get recomputed."""
+    """Keep ``df`` for the passes of an iterative fit; blocks that are lost get recomputed.
+
+    A table of a few files is first spread over all cores, which pays off over the passes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     df.persist()
     try:
         yield df

@@ -1,120 +1,155 @@
 """Ranking claims by how unlikely their combination of values is, without labels.
 
-Fields are binned, and each is predicted from the one other field that says most about it: a
-Chow-Liu tree (Chow and Liu, "Approximating discrete probability distributions with dependence
-trees", 1968). A claim is unusual if its fields surprise those predictions, as a large amount for
-cosmetic damage does although neither is rare alone.
+A claim's surprise has two parts, both in natural logarithms of probability:
+
+* Half the squared Mahalanobis distance of its measures from those usual for its categories.
+  Cosmetic damage that costs half the car's value stands out, although neither fact is rare.
+* For each two of its categories, how much rarer they are together than by chance, such as broken
+  glass that writes a car off.
+
+Both follow from one matrix of sums of products, whose size depends only on the fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.errors import EmptyDataset
 from claimsift.functions.names import quoted
 from claimsift.models.encoding import Encoding
 from claimsift.operators.counting import tally
 from claimsift.operators.lookup import Lookup
-from claimsift.operators.ordered import running_totals, slice_by_value
+from claimsift.operators.ordered import running_totals
+from claimsift.scratch import checkpoint
 
-PairCounts = Mapping[tuple[int, int], np.ndarray]
+# Turns a batch of codes into a matrix: a score per measure, an indicator per category value and
+# a last column of ones. The columns of a missing field are NaN.
+Unpack = Callable[[pd.DataFrame], np.ndarray]
 
-# Scores are rounded, which also keeps the table of distinct scores that gives the ranks small.
-_SCORE_DECIMALS = 3
+# Keeps a measure that is constant, or follows exactly from others, from dividing by zero.
+_MIN_VARIANCE = 1e-4
 
 
-def rank_unusual(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Add ``surprise``, its ``rank`` and the ``odd_field`` that is oddest ``given_field``.
+def rank_unusual(
+    df: DataFrame, measures: Sequence[str], categories: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Every row's ``keep`` columns with its ``surprise, odd_field, usual_value`` and ``rank``.
 
-    The surprise is in bits beyond that of a typical claim. Rank 1 is the most unusual, and equal
-    surprises share a rank. A missing field adds nothing.
+    The odd field is the one behind most of the surprise. If it is a measure, its usual value is
+    what the other fields suggest. Rank 1 is the most unusual, and equal surprises share a rank.
+    A claim with missing fields is assessed on those it has.
     """
     encoding = Encoding.fit(df, measures, categories)
-    fields = list(encoding.fields.values())
-    if len(fields) < 2:
-        raise ValueError("a combination needs two fields")
-    levels = {code: F.expr(field.level(code)) for code, field in encoding.fields.items()}
-    binned = encoding.encode(df).withColumns(levels)
-    codes, width = list(levels), max(field.n_levels for field in fields)
-
-    counts = _pair_counts(binned, codes, width)
-    parents = _dependence_tree(counts, len(fields))
-    bits = F.array(*(_surprise(counts, codes, i, parents[i]) for i in range(len(fields))))
-    names = [field.name for field in fields]
-    givens = [None if parents[i] is None else names[parents[i]] for i in range(len(fields))]
-    oddest = F.array_position("_bits", F.array_max("_bits")).cast("int")
-    total = F.expr(" + ".join(f"_bits[{i}]" for i in range(len(fields))))
-    scored = binned.withColumn("_bits", bits).select(
-        *map(quoted, df.columns),
-        (F.floor(total * 10**_SCORE_DECIMALS) / 10**_SCORE_DECIMALS).alias("surprise"),
-        F.element_at(F.lit(names), oddest).alias("odd_field"),
-        F.element_at(F.lit(givens), oddest).alias("given_field"),
-    )
-    return _with_rank(scored)
+    encoded, unpack = encoding.encode(df), _unpacker(encoding)
+    products = _sum_products(encoded.select(*encoding.fields).dropna(), unpack)
+    finding = _assessor(encoding, unpack, products)(F.struct(*encoding.fields))
+    assessed = encoded.withColumn("_finding", finding)
+    return _with_rank(assessed.select(*map(quoted, keep), "_finding.*"))
+
+
+def _owners(encoding: Encoding) -> np.ndarray:
+    """The index of the field behind each column of the matrix, but for the ones."""
+    widths = [1] * len(encoding.measures) + [field.n_levels for field in encoding.categories]
+    return np.repeat(np.arange(len(widths)), widths)
+
+
+def _unpacker(encoding: Encoding) -> Unpack:
+    owners, m = _owners(encoding), len(encoding.measures)
+    levels = np.array([level for field in encoding.categories for level in range(field.n_levels)])
+
+    def unpack(codes: pd.DataFrame) -> np.ndarray:
+        scores, repeated = np.hsplit(codes.to_numpy(float, na_value=np.nan)[:, owners], [m])
+        indicators = np.where(np.isnan(repeated), np.nan, repeated == levels)
+        return np.hstack([scores, indicators, np.ones((len(codes), 1))])
+
+    return unpack
+
 
+def _sum_products(codes: DataFrame, unpack: Unpack) -> np.ndarray:
+    """The matrix's transpose times itself, summed in each batch and then by Spark."""
 
-def _pair_counts(binned: DataFrame, codes: Sequence[str], width: int) -> PairCounts:
-    """For each ordered pair of fields, the rows per pair of bins. One scan.
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for matrix in map(unpack, batches):
+            sums = (matrix.T @ matrix).ravel()
+            yield pd.DataFrame({"cell": np.arange(sums.size), "n": sums})
 
-    The result has at most ``width``² numbers per pair, however many rows there are.
+    cells = tally(codes.mapInPandas(partial_sums, "cell bigint, n double"), "cell", weight="n")
+    sums = cells.toArrow().sort_by("cell")["n"].to_numpy()
+    if not sums.any():
+        raise EmptyDataset("no row has all the fields")
+    return sums.reshape(math.isqrt(sums.size), -1)
+
+
+def _pair_rarity(together: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For values of two categories, the log of how much rarer they are together than by chance.
+
+    ``together`` holds the products of the indicators and the ones, which count rows.
     """
-    pairs = list(combinations(range(len(codes)), 2))
-    cells = ", ".join(
-        f"({index * width} + {codes[i]}) * {width} + {codes[j]}"
-        for index, (i, j) in enumerate(pairs)
-    )
-    occupied = binned.selectExpr(f"explode(array({cells})) AS cell").dropna()
-    found = tally(occupied, "cell").toArrow()
-    grids = np.zeros((len(pairs), width, width))
-    grids.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return dict(zip(pairs, grids)) | {(j, i): grid.T for (i, j), grid in zip(pairs, grids)}
-
-
-def _mutual_information(grid: np.ndarray) -> float:
-    joint = grid / max(grid.sum(), 1)
-    independent = np.outer(joint.sum(axis=1), joint.sum(axis=0))
-    seen = joint > 0
-    return float(np.sum(joint[seen] * np.log2(joint[seen] / independent[seen])))
-
-
-def _dependence_tree(counts: PairCounts, n_fields: int) -> dict[int, int | None]:
-    """Each field's parent in the spanning tree of greatest mutual information."""
-    information = {pair: _mutual_information(grid) for pair, grid in counts.items()}
-    parents: dict[int, int | None] = {0: None}
-    while len(parents) < n_fields:
-        frontier = [(i, j) for i, j in information if i in parents and j not in parents]
-        parent, field = max(frontier, key=information.__getitem__)
-        parents[field] = parent
-    return parents
-
-
-def _surprise(counts: PairCounts, codes: Sequence[str], field: int, parent: int | None) -> Column:
-    """The bits by which a field surprises more than usual, given its parent if that is known."""
-
-    def looked_up(probabilities: np.ndarray, seen: np.ndarray, index: str) -> str:
-        bits = -np.log2(probabilities)
-        excess = bits - np.sum(bits * seen) / max(seen.sum(), 1)
-        return f"get(array({', '.join(f'{value:.6f}D' for value in excess.flat)}), {index})"
-
-    grids = (grid for (_, child), grid in counts.items() if child == field)
-    alone = max(grids, key=np.sum).sum(axis=0)
-    prior = (alone + 1) / (alone + 1).sum()
-    choices = [looked_up(prior, alone, codes[field]), "0D"]
-    if parent is not None:
-        grid = counts[parent, field]
-        given = (grid + prior) / (grid.sum(axis=1, keepdims=True) + 1)
-        cell = f"{codes[parent]} * {len(prior)} + {codes[field]}"
-        choices.insert(0, looked_up(given, grid, cell))
-    return F.expr(f"coalesce({', '.join(choices)})")
-
-
-def _with_rank(scored: DataFrame) -> DataFrame:
-    counts = tally(scored, F.lit("surprise").alias("ranking"), F.col("surprise").alias("value"))
-    ranks = running_totals(slice_by_value(counts, ["ranking"]), ["ranking"]).selectExpr(
+    alone, n_rows = together[-1, :-1], together[-1, -1]
+    rarity = np.log((np.outer(alone, alone) / n_rows + 1) / (together[:-1, :-1] + 1))
+    return np.maximum(rarity, 0) * (owners[:, None] != owners)
+
+
+def _assessor(encoding: Encoding, unpack: Unpack, products: np.ndarray) -> Callable[..., Column]:
+    """A vectorised function from a struct of codes to the finding about that row.
+
+    It refers to nothing else in this package, so executors don't need the package installed.
+    """
+    owners, m = _owners(encoding), len(encoding.measures)
+    names = np.array([field.name for field in encoding.fields.values()])
+    centres = np.array([field.centre for field in encoding.measures])
+    spreads = np.array([field.spread for field in encoding.measures])
+    rarity = _pair_rarity(products[m:, m:], owners[m:])
+    n_rows = products[-1, -1]
+    ridge = np.where(np.arange(len(products)) < m, _MIN_VARIANCE, 1 / n_rows)
+    moments = products / n_rows + np.diag(ridge)
+
+    def compare(matrix: np.ndarray) -> dict[str, np.ndarray]:
+        """Assess rows that all lack the same fields."""
+        have = np.flatnonzero(~np.isnan(matrix[0]))
+        measured = have[have < m]
+        precision = np.linalg.inv(moments[np.ix_(have, have)])[:, : len(measured)]
+        own = precision[: len(measured)]
+        pulls = matrix[:, have] @ precision
+        distance = np.sum(pulls @ np.linalg.inv(own) * pulls, axis=1)
+
+        indicators = np.nan_to_num(matrix[:, m:-1])
+        blame = (indicators @ rarity * indicators) @ np.eye(len(names))[owners[m:]]
+        surprise = (distance + blame.sum(axis=1)) / 2
+        blame[:, measured] = pulls**2 / own.diagonal()
+        usual = np.full_like(blame, np.nan)
+        usual_scores = matrix[:, measured] - pulls / own.diagonal()
+        usual[:, measured] = np.sinh(centres[measured] + spreads[measured] * usual_scores)
+        oddest = blame.argmax(axis=1)
+        return {
+            "surprise": surprise.round(3),
+            "odd_field": np.where(blame.any(axis=1), names[oddest], None),
+            "usual_value": usual[np.arange(len(usual)), oddest],
+        }
+
+    @F.pandas_udf("surprise double, odd_field string, usual_value double")
+    def assess(codes: pd.DataFrame) -> pd.DataFrame:
+        matrix = unpack(codes)
+        alike = codes.isna().groupby(list(codes.columns)).indices.values()
+        return pd.concat(pd.DataFrame(compare(matrix[rows]), rows) for rows in alike).sort_index()
+
+    return assess
+
+
+def _with_rank(assessed: DataFrame) -> DataFrame:
+    """Rank the distinct surprises, which rounding has made few, instead of sorting the rows.
+
+    The rows are stored first: assessed again, one might round differently and match no rank.
+    """
+    assessed = checkpoint(assessed)
+    counts = tally(assessed, F.lit("surprise").alias("ranking"), F.col("surprise").alias("value"))
+    ranks = running_totals(counts, ["ranking"], ["n"]).selectExpr(
         "value AS surprise", "n AS _n", "n_total - n_through + 1 AS rank"
     )
-    return Lookup(ranks, ["surprise"], weight="_n").attach_to(scored).drop("_n")
+    return Lookup(ranks, ["surprise"], weight="_n").attach_to(assessed).drop("_n")

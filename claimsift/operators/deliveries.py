@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.names import named, quoted
-from claimsift.operators.counting import overall
 from claimsift.operators.lookup import Lookup
-from claimsift.operators.ordered import running_totals, slice_by_value
+from claimsift.operators.ordered import cumulate_buckets, zoom_in
 from claimsift.operators.reshape import melt_finite, melt_text, union_all
 from claimsift.session import small_table
 
@@ -30,10 +29,14 @@ def repeated_cases(
     Returns the key, ``n_rows``, ``n_copies`` (rows that repeat another exactly), ``n_versions``
     (different contents, whenever received), ``label_conflict``, ``first_received`` and
     ``last_received``.
+
+    The keys alone are counted first, so that only the few repeated cases are compared in full.
     """
+    sizes = df.where(named(key).isNotNull()).groupBy(quoted(key)).agg(F.count("*").alias("_size"))
+    repeated = Lookup(sizes.where("_size > 1"), [key], weight="_size")
     content = [quoted(name) for name in df.columns if name != received]
     distinct_rows = (
-        df.where(named(key).isNotNull())
+        repeated.attach_to(df.where(named(key).isNotNull()))
         .groupBy(*content, named(received).alias("_received"))
         .agg(F.count("*").alias("_rows"))
     )
@@ -44,7 +47,7 @@ def repeated_cases(
         F.max("_received").alias("_last"),
     )
     conflict = F.coalesce(F.min(named(label)) != F.max(named(label)), F.lit(False))
-    cases = versions.groupBy(quoted(key)).agg(
+    return versions.groupBy(quoted(key)).agg(
         F.sum("_rows").alias("n_rows"),
         (F.sum("_rows") - F.sum("_distinct")).alias("n_copies"),
         F.count("*").alias("n_versions"),
@@ -52,7 +55,6 @@ def repeated_cases(
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
     )
-    return cases.where(F.col("n_rows") > 1)
 
 
 def _both(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -139,21 +141,23 @@ def _total_variation(both: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(*_count_sides())
     )
-    # Every column counts every row, so all columns share these totals.
-    totals = F.struct(*((F.sum(side) / len(columns)).alias(side) for side in ("_old", "_new")))
+    totals = both.agg(F.struct(*_count_sides())).scalar()
     gap = F.abs(F.try_divide("_old", "totals._old") - F.try_divide("_new", "totals._new"))
     half = F.sum(gap) / 2
-    with_totals = counts.withColumn("totals", overall(counts, totals))
-    return _per_column(with_totals, F.when(half > 1, 1.0).otherwise(half))
+    return _per_column(counts.withColumn("totals", totals), F.when(half > 1, 1.0).otherwise(half))
 
 
 def _greatest_gap(both: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = (
-        melt_finite(both, columns, _is_new=F.col("_is_new"))
-        .groupBy("column_name", "value")
-        .agg(*_count_sides())
+    """Compare coarse buckets first, then look only into those that could hide a wider gap."""
+    keys, sides = ["column_name"], ["_old", "_new"]
+    values = melt_finite(both, columns, _old=F.expr("int(!_is_new)"), _new=F.expr("int(_is_new)"))
+    old, new = (F.expr(f"try_divide({side}_through, {side}_total)") for side in sides)
+    old_step, new_step = (F.expr(f"try_divide({side}, {side}_total)") for side in sides)
+    gap = F.abs(old - new)
+    widest_possible = F.greatest(old - new + new_step, new - old + old_step)
+    buckets = cumulate_buckets(values, keys, sides)
+    promising = buckets.withColumn("widest", F.max(gap).over(Window.partitionBy(*keys))).where(
+        widest_possible > F.col("widest")
     )
-    keys = ["column_name"]
-    cumulated = running_totals(slice_by_value(counts, keys), keys, ["_old", "_new"])
-    gap = F.try_divide("_old_through", "_old_total") - F.try_divide("_new_through", "_new_total")
-    return _per_column(cumulated, F.max(F.abs(gap)))
+    steps = buckets.unionByName(zoom_in(values, promising, keys, sides), allowMissingColumns=True)
+    return _per_column(steps, F.max(gap))

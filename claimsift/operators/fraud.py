@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.names import named, quoted
 from claimsift.functions.numbers import finite, percent
-from claimsift.operators.counting import overall, tally, top_per_group
-from claimsift.operators.moments import counted_moments, deviation
-from claimsift.operators.ordered import quantile, running_totals, slice_by_value
+from claimsift.operators.counting import overall, top_per_group
+from claimsift.operators.moments import deviation, pool_moments
+from claimsift.operators.ordered import cumulate_buckets, zoom_in
+from claimsift.operators.quantiles import holds_quantile, quantile
 from claimsift.operators.reshape import melt_finite, melt_text
 
 
@@ -66,17 +67,19 @@ def association(df: DataFrame, columns: Sequence[str], affirmative: Column) -> D
 
 
 def profile_by_label(df: DataFrame, columns: Sequence[str], affirmative: Column) -> DataFrame:
-    """The finite values of each column, profiled per verdict with an exact median. One scan.
+    """The finite values of each column, profiled per verdict with an exact median.
 
     Returns ``column_name, is_affirmative, n, mean, std, median, min, max``.
     """
     keys = ["column_name", "is_affirmative"]
-    values = melt_finite(df, columns, is_affirmative=affirmative)
-    counts = slice_by_value(tally(values, *keys, "value"), keys)
-    medians = running_totals(counts, keys).groupBy(*keys).agg(quantile(0.5).alias("median"))
+    values = melt_finite(df, columns, is_affirmative=affirmative).withColumn("n", F.lit(1))
+    spread = (F.expr("avg(value) AS mean"), F.expr("var_pop(value) * count(*) AS squares"))
+    buckets = cumulate_buckets(values, keys, ["n"], *spread)
+    middle = zoom_in(values, buckets.where(holds_quantile([0.5])), keys, ["n"])
+    medians = middle.groupBy(*keys).agg(quantile(0.5).alias("median"))
     # There are at most two medians per profiled column.
     return (
-        counted_moments(counts, keys)
+        pool_moments(buckets, keys)
         .join(F.broadcast(medians), keys)
         .select(*keys, "n", "mean", deviation().alias("std"), "median", "min", "max")
     )
@@ -88,18 +91,24 @@ def claims_cube(
     """``n, n_policies, n_affirmative, avg_amount`` for every grouping of ``dimensions``.
 
     ``level`` has one bit per dimension, the first highest, set where it is summed over; that
-    tells subtotals from real nulls. Policies are counted exactly. Claims are first reduced to
-    one row per policy and cell, so only those rows are multiplied by the number of groupings.
+    tells subtotals from real nulls.
+
+    Policies are counted exactly. A distinct count shuffles every policy once per grouping, so it
+    is kept for the few whose claims fall into several cells; the others simply add up.
     """
     cell = [quoted(name) for name in dimensions]
-    money = finite(named(amount))
+    money, policy_id = finite(named(amount)), F.col("_policy")
     per_policy = df.groupBy(*cell, named(policy).alias("_policy")).agg(
         *_report_counts(affirmative), F.sum(money).alias("_sum"), F.count(money).alias("_amounts")
     )
-    cube = per_policy.cube(*cell).agg(
+    confined = F.count("*").over(Window.partitionBy("_policy")) == 1
+    split = per_policy.withColumns(
+        {"_confined": F.when(confined, policy_id), "_scattered": F.when(~confined, policy_id)}
+    )
+    cube = split.cube(*cell).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("n").alias("n"),
-        F.count_distinct("_policy").alias("n_policies"),
+        (F.count("_confined") + F.count_distinct("_scattered")).alias("n_policies"),
         F.sum("n_affirmative").alias("n_affirmative"),
         F.try_divide(F.sum("_sum"), F.sum("_amounts")).alias("avg_amount"),
     )
@@ -138,19 +147,27 @@ def top_within_groups(
     """Each group's ``k`` most frequent values of ``column``; ties go by value, null last.
 
     Returns the group, ``rank``, the column, ``n``, its share of the whole group ``pct``, and
-    ``n_affirmative``. The totals are joined on after the cut, because a window over a whole
-    group would bring all its values to one task.
+    ``n_affirmative``. One scan.
+
+    A window that sums a whole group would bring all its values to one task. Instead the group's
+    total is counted as one more row, which ranks first and so survives the cut.
     """
-    counts = df.groupBy(named(group).alias("group"), named(column).alias("value")).agg(
-        *_report_counts(affirmative)
+    counts = (
+        df.select(named(group).alias("group"), named(column).alias("value"), affirmative.alias("y"))
+        .groupingSets([["group", "value"], ["group"]], "group", "value")
+        .agg(*_report_counts(F.col("y")), F.grouping("value").alias("is_total"))
     )
-    leaders = top_per_group(counts, ["group"], [F.desc("n"), F.asc_nulls_last("value")], k)
-    totals = counts.groupBy(F.col("group").alias("whole")).agg(F.sum("n").alias("total"))
-    return leaders.join(totals, F.col("group").eqNullSafe(F.col("whole"))).select(
-        F.col("group").alias(group),
-        "rank",
-        F.col("value").alias(column),
-        "n",
-        percent(F.col("n"), F.col("total")).alias("pct"),
-        "n_affirmative",
+    order = [F.desc("is_total"), F.desc("n"), F.asc_nulls_last("value")]
+    return (
+        top_per_group(counts, ["group"], order, k + 1)
+        .withColumn("total", F.max("n").over(Window.partitionBy("group")))
+        .where("is_total = 0")
+        .select(
+            F.col("group").alias(group),
+            F.expr("rank - 1 AS rank"),
+            F.col("value").alias(column),
+            "n",
+            percent(F.col("n"), F.col("total")).alias("pct"),
+            "n_affirmative",
+        )
     )

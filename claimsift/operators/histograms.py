@@ -15,7 +15,7 @@ from claimsift.functions.bins import EqualBins
 from claimsift.functions.names import named
 from claimsift.functions.numbers import finite
 from claimsift.operators.counting import row_weight
-from claimsift.operators.reshape import array_of_rows, melt
+from claimsift.operators.reshape import melt, spread_rows
 from claimsift.session import small_table
 
 BINS = 30
@@ -74,13 +74,11 @@ def density_grids(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = B
     A row that lacks a finite coordinate is left out of that pair only.
     """
     fitted = fit_bins(df, list(dict.fromkeys(chain.from_iterable(pairs))), bins)
-    cells = array_of_rows(
-        {"x_column": x, "y_column": y, "x_bin": named(x), "y_bin": named(y)} for x, y in pairs
-    )
+    cells = [{"x_column": x, "y_column": y, "x_bin": named(x), "y_bin": named(y)} for x, y in pairs]
     return (
         df.select(*_bin_indexes(fitted))
-        .select(F.inline(cells))
-        .dropna(subset=["x_bin", "y_bin"])
+        .select(spread_rows(cells))
+        .where("x_bin IS NOT NULL AND y_bin IS NOT NULL")
         .groupBy("x_column", "y_column", "x_bin", "y_bin")
         .agg(F.count("*").alias("n"))
     )

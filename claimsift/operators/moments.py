@@ -8,63 +8,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named, quoted
+from claimsift.functions.names import quoted
 from claimsift.operators.reshape import aggregate_to_rows
 
 
-def _moments(value: Column, copies: Column | int = 1) -> dict[str, Column]:
-    n = F.count(value) * copies
+def _moments(value: str, copies: str = "1") -> dict[str, Column]:
+    """The aggregates of an SQL ``value``, each row of which stands for ``copies`` rows."""
     return {
-        "n": n,
-        "mean": F.avg(value),
-        "squares": F.var_pop(value) * n,
-        "min": F.min(value),
-        "max": F.max(value),
+        "n": F.expr(f"count({value}) * {copies}"),
+        "mean": F.expr(f"avg({value})"),
+        "squares": F.expr(f"var_pop({value}) * count({value}) * {copies}"),
+        "min": F.expr(f"min({value})"),
+        "max": F.expr(f"max({value})"),
     }
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The moments of each ``column_name`` that has a non-null value. One scan."""
-    rows = [{"column_name": name, **_moments(named(name).cast("double"))} for name in columns]
-    return aggregate_to_rows(df, rows).where(F.col("n") > 0)
+    rows = [{"column_name": name, **_moments(f"double({quoted(name)})")} for name in columns]
+    return aggregate_to_rows(df, rows).where("n > 0")
 
 
-def pool_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the moments of a group's disjoint parts into those of the group."""
+def pool_moments(parts: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Combine the moments of a group's few disjoint parts, adding any other ``figures``."""
     group = [quoted(key) for key in keys]
-    whole = Window.partitionBy(*group)
-    n, mean = F.col("n"), F.col("mean")
-    centred = parts.withColumn("pooled", F.sum(n * mean).over(whole) / F.sum(n).over(whole))
-    shift = mean - F.col("pooled")
-    return centred.groupBy(*group).agg(
-        F.sum(n).alias("n"),
-        F.max("pooled").alias("mean"),
-        F.sum(F.col("squares") + n * shift * shift).alias("squares"),
-        F.min("min").alias("min"),
-        F.max("max").alias("max"),
+    whole = f"OVER (PARTITION BY {', '.join(group)})"
+    return (
+        parts.selectExpr("*", f"try_divide(sum(n * mean) {whole}, sum(n) {whole}) AS pooled")
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("max(pooled) AS mean"),
+            F.expr("sum(squares + n * (mean - pooled) * (mean - pooled)) AS squares"),
+            F.expr("min(min) AS min"),
+            F.expr("max(max) AS max"),
+            *figures,
+        )
     )
 
 
-def counted_moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def counted_moments(counts: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """The moments of each group, from rows that say how often (``n``) each ``value`` occurs.
 
     Spark's variance takes no weights, so values that are equally frequent are measured together
-    and then pooled. N rows have fewer than sqrt(2N) different frequencies.
+    and then pooled; N rows have fewer than sqrt(2N) different frequencies. Other ``figures`` are
+    applied in both steps, so each must be a sum or an extreme that keeps its column's name.
     """
-    moments = _moments(F.col("value"), F.col("copies"))
-    parts = (
-        counts.withColumnRenamed("n", "copies")
-        .groupBy(*map(quoted, keys), "copies")
-        .agg(*(moment.alias(name) for name, moment in moments.items()))
-    )
-    return pool_moments(parts, keys)
+    moments = (moment.alias(name) for name, moment in _moments("value", "copies").items())
+    equally_frequent = counts.withColumnRenamed("n", "copies").groupBy(*map(quoted, keys), "copies")
+    return pool_moments(equally_frequent.agg(*moments, *figures), keys, *figures)
 
 
 def deviation() -> Column:
     """The sample standard deviation of a row of moments: null for one value, 0 for a constant."""
-    n = F.col("n")
-    is_constant = F.col("max") - F.col("min") == 0
-    return F.when(n < 2, None).when(is_constant, 0.0).otherwise(F.sqrt(F.col("squares") / (n - 1)))
+    return F.expr("CASE WHEN n > 1 THEN if(max - min = 0, 0D, sqrt(squares / (n - 1))) END")

@@ -1,85 +1,115 @@
-"""Running totals and exact quantiles that never sort a whole group in one task."""
+"""Running totals in the order of a ``value`` column that never sort a whole group in one task.
+
+Most questions about a distribution, such as its median, need exact totals at a few values only.
+``cumulate_buckets`` gives them at coarse steps for the price of one aggregation, and ``zoom_in``
+fills in the values of just the buckets that matter.
+
+Each function adds, for every weight column, ``<weight>_through``: its sum over the group up to
+and including this row, and ``<weight>_total``: its sum over the whole group.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named, quoted
-from claimsift.functions.numbers import is_finite
-from claimsift.operators.counting import tally
+from claimsift.operators.lookup import Lookup
 from claimsift.scratch import checkpoint
 
+# Buckets are 0.4% wide, so all the doubles there are fill fewer than 400,000.
+_BUCKETS_PER_LOG_UNIT = 256
+
+
+def _bucket() -> Column:
+    return F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG_UNIT}) AS bucket")
+
+
+def _sums(weights: Sequence[str]) -> list[Column]:
+    return [F.sum(weight).alias(weight) for weight in weights]
 
-def slice_by_value(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut rows that are unique in ``keys`` and ``value`` into ranges numbered by ``slice``.
 
-    The ranges are about equally large whatever the distribution, so a big group spans many.
-    Spark samples their bounds anew on each evaluation; the checkpoint fixes them.
+def cumulate_buckets(
+    values: DataFrame, keys: Sequence[str], weights: Sequence[str], *figures: Column
+) -> DataFrame:
+    """One row per group and ``bucket`` of doubles, with its ``min``, ``max`` and ``figures``.
+
+    The values, none of which may be null or NaN, are scanned once, now.
     """
-    ranged = counts.repartitionByRange(*map(quoted, keys), "value")
-    return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+    buckets = values.groupBy(*keys, _bucket()).agg(
+        *_sums(weights), F.min("value").alias("min"), F.max("value").alias("max"), *figures
+    )
+    whole = Window.partitionBy(*keys)
+    so_far = whole.orderBy("bucket")
+    through = {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
+    totals = {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
+    return checkpoint(buckets.withColumns(through | totals))
 
 
-def running_totals(
-    sliced: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("n",)
+def zoom_in(
+    values: DataFrame, buckets: DataFrame, keys: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add ``<weight>_through`` and ``<weight>_total`` to the result of ``slice_by_value``.
+    """One row per group and distinct ``value`` in some of the rows of ``cumulate_buckets``.
 
-    The first sums the weight over the group's values up to and including this one, the second
-    over all of them. Each slice is summed on its own, starting from an opening balance, which
-    is worked out from one row per slice.
+    The values are scanned again unless each of these buckets holds a single one, and only those
+    in the buckets are shuffled. Should nearly all crowd into one, that is slower but still spread.
     """
-    group = [quoted(key) for key in keys]
-    whole = Window.partitionBy(*group)
-    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [f"{weight}_{part}" for weight in weights for part in ("through", "total")]
+    settled = buckets.where("min = max").selectExpr(*keys, "min AS value", *totals)
+    mixed = buckets.where("min < max").selectExpr(
+        *keys,
+        "bucket",
+        *(f"{weight}_through - {weight} AS {weight}_below" for weight in weights),
+        *(f"{weight}_total AS {weight}_all" for weight in weights),
+        f"{' + '.join(weights)} AS bucket_rows",
+    )
+    lookup = Lookup(mixed, [*keys, "bucket"], weight="bucket_rows")
+    if lookup.is_empty:
+        return settled
+    inside = lookup.attach_to(values.select("*", _bucket()))
+    counts = inside.groupBy(*mixed.columns, "value").agg(*_sums(weights))
+    exact = running_totals(counts, mixed.columns, weights).selectExpr(
+        *keys,
+        "value",
+        *(f"{weight}_below + {weight}_through AS {weight}_through" for weight in weights),
+        *(f"{weight}_all AS {weight}_total" for weight in weights),
+    )
+    return settled.unionByName(exact)
+
+
+def running_totals(counts: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """The totals at every row of ``counts``, which are unique in ``keys`` and ``value``.
+
+    The rows are cut into ranges of about equal size, so a big group spans many. Each range is
+    summed on its own, from an opening balance that is worked out from one row per range. Spark
+    samples the ranges' bounds anew on each evaluation, so they are fixed by a checkpoint.
+    """
+    ranged = counts.repartitionByRange(*keys, "value")
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        sliced.groupBy(*group, "slice")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        ranged.groupBy(*keys, "range")
+        .agg(*_sums(weights))
         .select(
-            *group,
-            "slice",
+            *keys,
+            "range",
             F.lit(True).alias("is_opening"),
             *(F.sum(weight).over(whole).alias(f"{weight}_total") for weight in weights),
             *(F.sum(weight).over(earlier).alias(weight) for weight in weights),
         )
     )
     so_far = (
-        Window.partitionBy(*group, "slice")
+        Window.partitionBy(*keys, "range")
         .orderBy(F.asc_nulls_last("is_opening"), "value")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     through = {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
     totals = {f"{weight}_total": F.max(f"{weight}_total").over(so_far) for weight in weights}
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        ranged.unionByName(openings, allowMissingColumns=True)
         .withColumns(through | totals)
-        .where(F.col("is_opening").isNull())
-        .drop("slice", "is_opening")
-    )
-
-
-def quantile(probability: float) -> Column:
-    """Aggregate ``running_totals`` of ``n`` to an exact, linearly interpolated quantile."""
-    if not 0 <= probability <= 1:
-        raise ValueError("a quantile's probability lies between 0 and 1")
-    position = (F.col("n_total") - 1) * float(probability)
-    value, through = F.col("value"), F.col("n_through")
-    lower = F.min(F.when(through > F.floor(position), value))
-    upper = F.min(F.when(through > F.ceil(position), value))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position % 1))
-
-
-def exact_quantiles(
-    df: DataFrame, column: str, by: str, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """Per value of ``by``, the number ``n`` of finite values and one column per probability."""
-    values = df.where(is_finite(named(column))).select(
-        named(by).alias("group"), named(column).cast("double").alias("value")
-    )
-    ranked = running_totals(slice_by_value(tally(values, "group", "value"), ["group"]), ["group"])
-    return ranked.groupBy(F.col("group").alias(by)).agg(
-        F.sum("n").alias("n"), *(quantile(p).alias(name) for name, p in probabilities.items())
+        .where("is_opening IS NULL")
+        .drop("range", "is_opening")
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import quoted
+from claimsift.functions.names import named, quoted
 from claimsift.functions.numbers import is_finite
 
 RowSpec = Mapping[str, Any]
@@ -17,23 +18,31 @@ RowSpec = Mapping[str, Any]
 
 def array_of_rows(rows: Iterable[RowSpec]) -> Column:
     """An array of structs from mappings of field name to column or constant."""
-    return F.array(*(_struct(row) for row in rows))
+    return F.array(*(F.named_struct(*map(F.lit, chain(*row.items()))) for row in rows))
 
 
-def _struct(row: RowSpec) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in row.items()))
+def spread_rows(rows: Sequence[RowSpec]) -> Column:
+    """A generator of one row per mapping; all must have the same fields and types, in order."""
+    values = (F.lit(value) for row in rows for value in row.values())
+    return F.stack(F.lit(len(rows)), *values).alias(*rows[0])
 
 
-def aggregate_to_rows(df: DataFrame, rows: Iterable[RowSpec]) -> DataFrame:
+def aggregate_to_rows(df: DataFrame, rows: Sequence[RowSpec]) -> DataFrame:
     """Compute all aggregates in ``rows`` together and return one row per mapping."""
-    return df.agg(array_of_rows(rows).alias("rows")).select(F.inline("rows"))
+    return df.agg(spread_rows(rows))
 
 
 def melt(df: DataFrame, columns: Sequence[str], data_type: str, **carried: Column) -> DataFrame:
-    """One row per input row and column: the ``carried`` values, ``column_name`` and ``value``."""
-    values = [F.expr(f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}") for name in columns]
-    wide = df.select(*(value.alias(name) for name, value in carried.items()), *values)
-    return wide.unpivot(list(carried), None, "column_name", "value")
+    """One row per input row and column: the ``carried`` values, ``column_name`` and ``value``.
+
+    Two uses of an ``unpivot`` never look equal to Spark, which then repeats their scan instead of
+    reusing their shuffle; two uses of this generator do.
+    """
+    values = (F.expr(f"CAST({quoted(name)} AS {data_type})") for name in columns)
+    slots = [f"_value{index}" for index in range(len(columns))]
+    rows = [{"column_name": name, "value": named(slot)} for name, slot in zip(columns, slots)]
+    wide = df.select(*carried.values(), *values).toDF(*carried, *slots)
+    return wide.select(*carried, spread_rows(rows))
 
 
 def melt_text(df: DataFrame, columns: Sequence[str], **carried: Column) -> DataFrame:

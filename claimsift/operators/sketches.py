@@ -31,37 +31,35 @@ def approx_quantiles(
     """
     shares = F.lit([percentile / 100 for percentile in percentiles])
     accuracy = math.ceil(2 / rank_error)
+    values = df.select(*(finite(named(name)).alias(name) for name in columns))
     rows = []
     for name in columns:
-        value = finite(named(name))
-        estimates = F.percentile_approx(value, shares, accuracy)
-        rows.append({"column_name": name, "n": F.count(value), "estimates": estimates})
+        estimates = F.percentile_approx(named(name), shares, accuracy)
+        rows.append({"column_name": name, "n": F.count(named(name)), "estimates": estimates})
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        aggregate_to_rows(df, rows)
+        aggregate_to_rows(values, rows)
         .select("column_name", "n", F.explode(by_percentile).alias("percentile", "value"))
         .select("column_name", "percentile", "n", "value")
     )
 
 
-def _distinct_sketch(value: Column) -> Column:
-    """Hashing first lets the sketch take any type, and empty text, which it would skip."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+def _fingerprint(name: str) -> Column:
+    """Hashing first lets a sketch take any type, and empty text, which it would skip."""
+    return F.expr(f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))")
 
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """``column_name``, its exact ``n_filled`` and an estimate ``n_distinct``, for every column."""
-    return aggregate_to_rows(
-        df,
-        (
-            {
-                "column_name": name,
-                "n_filled": F.count(named(name)),
-                "n_distinct": F.hll_sketch_estimate(_distinct_sketch(named(name))),
-            }
-            for name in df.columns
-        ),
-    )
+    rows = [
+        {
+            "column_name": name,
+            "n_filled": F.count(named(name)),
+            "n_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(named(name), _REGISTER_BITS)),
+        }
+        for name in df.columns
+    ]
+    return aggregate_to_rows(df.select(*map(_fingerprint, df.columns)).toDF(*df.columns), rows)
 
 
 def frequent_values(
@@ -98,10 +96,11 @@ def frequent_values(
 
 def monthly_sketches(df: DataFrame, group: str, day: str, policy: str) -> DataFrame:
     """Per group and ``month_start``: ``n_claims`` and a sketch of the distinct ``policies``."""
+    policies = F.hll_sketch_agg(_fingerprint(policy), _REGISTER_BITS)
     return (
         df.where(is_complete([policy, day]))
         .groupBy(quoted(group), F.trunc(named(day), "month").alias("month_start"))
-        .agg(F.count("*").alias("n_claims"), _distinct_sketch(named(policy)).alias("policies"))
+        .agg(F.count("*").alias("n_claims"), policies.alias("policies"))
     )
 
 

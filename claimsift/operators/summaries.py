@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.names import named
 from claimsift.functions.numbers import finite
-from claimsift.operators.counting import row_weight, tally
+from claimsift.operators.counting import row_weight
 from claimsift.operators.moments import column_moments, deviation
-from claimsift.operators.ordered import quantile, running_totals, slice_by_value
-from claimsift.operators.reshape import array_of_rows, melt
+from claimsift.operators.ordered import cumulate_buckets, zoom_in
+from claimsift.operators.quantiles import holds_quantile, quantile
+from claimsift.operators.reshape import melt, spread_rows
 from claimsift.operators.roles import Roles, required
 from claimsift.session import small_table
 
-SCHEMA_OVERVIEW_COLUMNS = 15
 TOP_GROUPS = 10
 
 
@@ -26,24 +26,17 @@ def shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
 
 
-def schema_overview(df: DataFrame, limit: int | None = SCHEMA_OVERVIEW_COLUMNS) -> DataFrame:
-    """The first columns of the schema: ``position, column_name, data_type``."""
-    rows = [
-        (position, field.name, field.dataType.simpleString())
-        for position, field in enumerate(df.schema.fields[:limit], 1)
-    ]
-    return small_table(df.sparkSession, rows, "position int, column_name string, data_type string")
-
-
 def central_stats(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """One row: the column's ``mean``, exact ``median``, ``min`` and ``max``, ignoring NaN."""
-    values = melt(df, [column], "double", _rows=row_weight(weight)).dropna(subset=["value"])
-    counts = tally(values, "column_name", "value", weight="_rows")
-    return running_totals(slice_by_value(counts, ["column_name"]), ["column_name"]).agg(
-        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+    keys = ["column_name"]
+    values = melt(df, [column], "double", n=row_weight(weight)).dropna(subset=["value"])
+    buckets = cumulate_buckets(values, keys, ["n"], F.expr("sum(value * n) AS sum"))
+    middle = zoom_in(values, buckets.where(holds_quantile([0.5])), keys, ["n"])
+    return buckets.unionByName(middle, allowMissingColumns=True).agg(
+        F.expr("sum(sum) / sum(n) AS mean"),
         quantile(0.5).alias("median"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
     )
 
 
@@ -88,14 +81,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(columns, 2))
     if not pairs:
         raise ValueError("a correlation needs two columns")
-    points = array_of_rows(
-        {"pair": index, "x": named(x), "y": named(y)} for index, (x, y) in enumerate(pairs)
-    )
+    points = [{"pair": index, "x": named(x), "y": named(y)} for index, (x, y) in enumerate(pairs)]
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
         df.select(*(finite(named(name)).alias(name) for name in columns))
-        .select(F.inline(points))
+        .select(spread_rows(points))
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")
         .agg(

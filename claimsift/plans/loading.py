@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from claimsift.functions.csv_text import raw_fields
 from claimsift.functions.names import quoted
 from claimsift.functions.parsing import parse_as
+from claimsift.functions.wide import unfused
 from claimsift.operators.counting import tally
 from claimsift.sources.csv_files import DIALECT, SOURCE_FILE, read_data_lines, text_schema
 from claimsift.sources.headers import read_by_name
@@ -63,7 +64,7 @@ def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
     first_complaint = F.coalesce(*complaints, F.lit(None).cast("string"))
     return (
         lines.withColumn("text", text)
-        .withColumn("record", F.struct(*values))
+        .withColumn("record", unfused(F.struct(*values)))
         .withColumn("column_name", F.when(fits, first_complaint))
         .withColumn("outcome", outcome)
         .drop("text")

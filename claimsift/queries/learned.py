@@ -46,19 +46,13 @@ def claim_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.select("case_id", "incident_date", "total_claim_amount", "split", "predicted")
 
 
-def _work_list(assessed: DataFrame, claims: DataFrame) -> DataFrame:
-    findings = [name for name in assessed.columns if name not in claims.columns]
-    return assessed.select(*WORK_LIST_COLUMNS, *findings)
-
-
 def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's fraud score with the three fields that raised it most."""
     claims = raw_claims(spark, data_dir)
-    model = fraud_score.fit_fraud_model(claims)
-    return _work_list(fraud_score.score_reasons(model, claims), claims)
+    return fraud_score.score_reasons(fraud_score.fit_fraud_model(claims), claims, WORK_LIST_COLUMNS)
 
 
 def unusual_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim ranked by how unlikely its combination of facts is; verdicts play no part."""
     claims = raw_claims(spark, data_dir)
-    return _work_list(rank_unusual(claims, fraud_score.MEASURES, fraud_score.CATEGORIES), claims)
+    return rank_unusual(claims, fraud_score.MEASURES, fraud_score.CATEGORIES, WORK_LIST_COLUMNS)

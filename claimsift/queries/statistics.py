@@ -8,8 +8,8 @@ from claimsift.operators.cleaning import drop_incomplete, register_view
 from claimsift.operators.describe import describe_columns
 from claimsift.operators.distributions import top_values
 from claimsift.operators.histograms import density_grids, split_histograms
-from claimsift.operators.ordered import exact_quantiles
 from claimsift.operators.outliers import clipped_profile, outliers
+from claimsift.operators.quantiles import exact_quantiles
 from claimsift.queries import sql_parts as sql
 from claimsift.queries.inputs import cleaned_claims, reported_as_fraud
 from claimsift.sources.tables import load_table

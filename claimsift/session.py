@@ -10,17 +10,21 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SESSION_SETTINGS = {
+    # Wide tables would otherwise get generated methods too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str = "claimsift") -> SparkSession:
     """The running session, or a new one; master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager
@@ -46,6 +50,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType) for field in schema.toNullable())
+    return spark.range(0).limit(0).select(*nulls).toDF(*schema.names)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's last tasks don't leave the cluster idle.
 

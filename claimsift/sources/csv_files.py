@@ -33,6 +33,7 @@ from claimsift.functions.csv_text import (
     without_closing_return,
 )
 from claimsift.functions.names import quoted
+from claimsift.functions.wide import unfused
 from claimsift.storage import input_files, matches_anything
 
 SOURCE_FILE = "source_file"
@@ -113,11 +114,12 @@ def select_fields(scan: DataFrame, names: Sequence[str], with_file: bool) -> Dat
     fields = [quoted(name) for name in names]
     values = [
         F.expr(
-            f"if(endswith({field}, '\\r') AND {following} IS NULL,"
-            f" nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}"
+            f"CASE WHEN {following} IS NOT NULL OR NOT endswith({field}, chr(13)) THEN {field}"
+            f" WHEN {field} != chr(13) THEN substr({field}, 1, length({field}) - 1) END AS {field}"
         )
         for field, following in zip(fields, [*fields[1:], "NULL"])
     ]
+    values[0] = unfused(values[0]).alias(names[0])
     return scan.select(*values, _source_file()) if with_file else scan.select(*values)
 
 

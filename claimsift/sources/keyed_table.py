@@ -21,6 +21,7 @@ from claimsift.errors import ConflictingWrite, NoUsableSource
 from claimsift.functions.names import quoted
 from claimsift.operators.counting import first_per_group
 from claimsift.operators.reshape import union_all
+from claimsift.session import no_rows
 from claimsift.storage import Journal, child, resolve
 
 # An upsert that makes this many folders folds them together.
@@ -107,10 +108,12 @@ class KeyedTable:
 
     def _newest(self, state: _State, folders: Sequence[str]) -> DataFrame:
         """The newest row per key. The oldest and largest folder is only filtered, never ranked."""
-        reader = self._spark.read.schema(StructType.fromJson(state.schema))
-        if len(folders) <= 1:
-            return reader.parquet(*map(self._folder, folders))
-        base, *changes = (reader.parquet(self._folder(name)) for name in folders)
+        schema = StructType.fromJson(state.schema)
+        if not folders:
+            return no_rows(self._spark, schema)
+        base, *changes = (self._spark.read.schema(schema).parquet(self._folder(f)) for f in folders)
+        if not changes:
+            return base
         revised = changes[0]
         if len(changes) > 1:
             numbered = union_all(df.withColumn("_age", F.lit(-i)) for i, df in enumerate(changes))

@@ -26,7 +26,7 @@ def land_arriving_files(
 
 
 def landed_files(spark: SparkSession, names: Sequence[str], target: str) -> DataFrame:
-    """What has been landed so far: each ``source_file`` with its ``n_records`` and ``n_complete``."""
+    """Each ``source_file`` landed so far, with its ``n_records`` and ``n_complete``."""
     landed = spark.read.schema(text_schema([*names, SOURCE_FILE])).parquet(target)
     return landed.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("n_records"),
@@ -51,7 +51,9 @@ def clean_arriving_claims(
     )
 
 
-def routed_claims(spark: SparkSession, schema: StructType, cleaned: str, rejected: str) -> DataFrame:
+def routed_claims(
+    spark: SparkSession, schema: StructType, cleaned: str, rejected: str
+) -> DataFrame:
     """Both tables of ``clean_arriving_claims`` together, with each row's ``destination``."""
     reader = spark.read.schema(StructType([*schema, StructField("missing_column", StringType())]))
     tables = {"cleaned": reader.parquet(cleaned), "rejected": reader.parquet(rejected)}

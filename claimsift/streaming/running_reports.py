@@ -23,17 +23,13 @@ from claimsift.operators.distributions import (
 )
 from claimsift.operators.roles import Roles, required
 from claimsift.plans.merging import PRECEDENCE
-from claimsift.session import small_table
+from claimsift.session import no_rows
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.streaming.runner import start_updating
 
 LATE_AFTER_DAYS = 30
 
 
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return small_table(stream.sparkSession, [], stream.schema.toDDL())
-
-
 def _current_counts(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts only grow, so of a stored and a changed count the larger is the current one."""
     both = stored.select(*changed.columns).unionByName(changed)
@@ -50,7 +46,8 @@ def keep_fraud_distribution(
     def shares(rows: DataFrame) -> DataFrame:
         return label_distribution(rows, "value", weight="n")
 
-    table = KeyedTable.open_or_create(target, like=shares(_no_rows(counts)), keys=["value"])
+    layout = shares(no_rows(claims.sparkSession, counts.schema))
+    table = KeyedTable.open_or_create(target, like=layout, keys=["value"])
 
     def publish(changed: DataFrame) -> None:
         table.replace(shares(_current_counts(table.read(), changed, ["value"])))
@@ -67,8 +64,8 @@ def keep_top_categories(
     its count, so each batch ranks the changed values with the old lists and nothing else.
     """
     counts = value_counts(drop_incomplete(claims))
-    lists = most_frequent(_no_rows(counts), k)
-    table = KeyedTable.open_or_create(target, like=lists, keys=["column_name", "rank"])
+    layout = most_frequent(no_rows(claims.sparkSession, counts.schema), k)
+    table = KeyedTable.open_or_create(target, like=layout, keys=["column_name", "rank"])
 
     def publish(changed: DataFrame) -> None:
         contenders = _current_counts(table.read(), changed, ["column_name", "value"])

@@ -7,14 +7,12 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimsift.display import format_report
-from claimsift.errors import ClaimsiftError, VerificationFailed
+from claimsift.errors import SPARK_ERRORS, ClaimsiftError, VerificationFailed
 from claimsift.layouts import BROKER_COLUMNS, CLAIM_SCHEMA, MOTOR_FILE_SCHEMA
 from claimsift.models.fraud_score import fit_fraud_model
 from claimsift.operators.counting import tally
@@ -233,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("claimsift").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
-    except (ClaimsiftError, Py4JJavaError, PySparkException) as error:
+    except (ClaimsiftError, *SPARK_ERRORS) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,5 +1,11 @@
 """Failures that the person running a job can act on."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# How a failure in Spark or in a file system reaches Python.
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 
 class ClaimsiftError(Exception):
     """Base of all expected failures; the command line reports these without a traceback."""

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,8 @@ CATEGORIES = ("incident_type", "severity", "police_report", "car_type", "witness
 
 REASONS = 3
 
+_SCORE_STEPS = 1000
+
 
 def _is_clear() -> Column:
     return F.col("fraud_reported").isin("Y", "N")
@@ -93,13 +94,27 @@ def score_reasons(
     )
 
 
+def area_under_roc(scored: DataFrame) -> float | None:
+    """The chance that a ``Y`` claim scores above an ``N`` one; ``None`` unless both occur.
+
+    Scores are compared in a thousand steps, so that only their counts leave the cluster.
+    """
+    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
+        *(F.count_if(F.col("fraud_reported") == verdict).alias(verdict) for verdict in "YN")
+    )
+    counts = steps.toArrow().sort_by("step")
+    frauds, others = (counts[verdict].to_numpy().astype(float) for verdict in "YN")
+    pairs = frauds.sum() * others.sum()
+    return float(frauds @ (others.cumsum() - others / 2) / pairs) if pairs else None
+
+
 @dataclass(frozen=True)
 class FraudBacktest:
     """A model of earlier claims, all claims with ``split`` and ``score``, and its test result."""
 
     model: AdditiveModel
     scored: DataFrame
-    area_under_roc: float
+    area_under_roc: float | None
 
 
 def backtest_fraud_model(claims: DataFrame, first_test_day: date) -> FraudBacktest:
@@ -110,7 +125,6 @@ def backtest_fraud_model(claims: DataFrame, first_test_day: date) -> FraudBackte
     )
     model = fit_fraud_model(marked.where(split == TRAIN))
     scored = score_claims(model, marked)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(scored.where(split == TEST).select("score", _label()))
-    log.info("Area under the ROC curve from %s on: %.4f", first_test_day, area)
+    area = area_under_roc(scored.where(split == TEST))
+    log.info("Area under the ROC curve from %s on: %s", first_test_day, area)
     return FraudBacktest(model, scored, area)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from claimsift.functions.names import named, quoted
+from claimsift.operators.reshape import union_all
 from claimsift.scratch import checkpoint_measured
 
 # A key is hot if it has more than one in this many rows, so fewer keys than this are hot.
@@ -21,6 +22,9 @@ MAX_HOT_KEYS = 10_000
 class Lookup:
     """A flat table with one row per key, stored and measured so that it can be joined safely.
 
+    A table within the session's broadcast threshold is broadcast. Of a larger one only the hot
+    keys are: their rows stay where they lie, and the remaining rows shuffle evenly.
+
     Args:
         table: the figures; null is a key like any other.
         keys: the columns that identify a row of ``table``.
@@ -40,18 +44,24 @@ class Lookup:
         return not self._size["keys"]
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key is in the table, with the table's other columns added.
-
-        A table within the session's broadcast threshold is broadcast. Of a larger one only the
-        hot keys are: their rows stay where they lie, and the remaining rows shuffle evenly.
-        """
-        if (self._size["bytes"] or 0) <= _broadcast_threshold(rows.sparkSession):
-            return self._join(rows, F.broadcast(self.table))
+        """The ``rows`` whose key is in the table, with the table's other columns added."""
+        matched = []
+        for part in self._parts():
+            matched.append(self._join(rows, part))
+            rows = self._join(rows, part, "left_anti")
+        return union_all(matched)
+
+    def exclude_from(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is not in the table."""
+        for part in self._parts():
+            rows = self._join(rows, part, "left_anti")
+        return rows
+
+    def _parts(self) -> list[DataFrame]:
+        if (self._size["bytes"] or 0) <= _broadcast_threshold(self.table.sparkSession):
+            return [F.broadcast(self.table)]
         is_hot = named(self._weight) > (self._size["weight"] or 0) / MAX_HOT_KEYS
-        hot = F.broadcast(self.table.where(is_hot))
-        cold = self.table.where(~is_hot).hint("merge")
-        cold_rows = self._join(rows, hot, "left_anti")
-        return self._join(rows, hot).unionByName(self._join(cold_rows, cold))
+        return [F.broadcast(self.table.where(is_hot)), self.table.where(~is_hot).hint("merge")]
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         aliases = {key: f"_key{index}" for index, key in enumerate(self._keys)}

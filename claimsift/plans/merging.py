@@ -18,7 +18,7 @@ from claimsift.operators.moments import column_moments, deviation, pool_moments
 from claimsift.operators.roles import Roles, required
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.tables import replace_table
-from claimsift.storage import child
+from claimsift.storage import child, require_apart
 
 # What makes one row of a case newer than another, most important first. Null is lowest in each.
 PRECEDENCE = ("received_at", "total_claim_amount", "fraud_reported")
@@ -33,6 +33,7 @@ def merge_claims(delivery: DataFrame, name: str, target: str, quarantine: str) -
 
     Only two columns of the stored table are read, and only the winning rows are written.
     """
+    require_apart(delivery.sparkSession, [target], quarantine)
     rows = delivery.withColumn("source", F.lit(name))
     table = KeyedTable.open_or_create(target, like=rows, keys=["case_id"])
     if not table.has_delivery(name):

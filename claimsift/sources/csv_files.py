@@ -90,7 +90,11 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def column_names(header: Sequence[str]) -> list[str]:
-    """The header made usable as Spark does it: unnamed and repeated columns get their index."""
+    """The header made usable as Spark does it: unnamed and repeated columns get their index.
+
+    A space is put into ``${``, or SQL text would replace such a name by a setting's value.
+    """
+    header = [name.replace("${", "$ {") for name in header]
     uses = Counter(name.lower() for name in header)
     return [
         f"{name or '_c'}{index}" if not name or uses[name.lower()] > 1 else name
@@ -135,7 +139,7 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed ``line`` of every data record, with its file.
 
     Only the CSV source knows which line of a file is the first. It hands over whole lines when
-    quoting is off and the separator is one that no line contains.
+    its separator and its quote are made of line feeds, which no line contains.
     """
-    records = scan_csv(spark.read.options(sep="\n", quote=""), path, ["line"])
+    records = scan_csv(spark.read.options(sep="\n\n", quote="\n"), path, ["line"])
     return records.select(_source_file(), without_closing_return(F.col("line")).alias("line"))

@@ -1,8 +1,8 @@
 """Reading CSV files whose quoted text spans lines.
 
 Spark's multi-line mode gives each file to a single task, because no task can tell whether its
-first line starts inside a quote. That is the cheapest way to read ordinary files. Oversized ones
-are instead read in blocks like any text, and their lines are stitched back into records.
+first line starts inside a quote. That is the cheapest way to read ordinary files. Oversized and
+damaged ones are instead read in blocks like any text, and their lines stitched back into records.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from claimsift.functions.csv_text import ends_in_quotes, is_blank, without_closing_return
 from claimsift.functions.names import named
 from claimsift.functions.parsing import parse_as
+from claimsift.operators.lookup import Lookup
 from claimsift.sources.csv_files import (
     DIALECT,
     SOURCE_FILE,
@@ -42,30 +43,32 @@ def read_multiline_text(
     spark: SparkSession, path: str, names: Sequence[str], max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
 ) -> DataFrame:
     """One row of text per data record, with its file. Looks through the files first."""
-    lines = read_lines(spark, path)
-    largest, padded = _inspect(lines)
-    if padded:
-        return _read_stitched(lines, names)
+    lines = read_lines(spark, path).withColumn("position", F.monotonically_increasing_id())
+    awkward = Lookup(_awkward_files(lines, max_unsplit_bytes), [SOURCE_FILE], weight="n_bytes")
     whole = _read_whole_files(spark, path, names, max_unsplit_bytes)
-    if largest <= max_unsplit_bytes:
+    if awkward.is_empty:
         return whole
-    oversized = lines.where(F.col("n_bytes") > max_unsplit_bytes)
-    return whole.unionByName(_read_stitched(oversized, names))
+    stitched = _read_stitched(awkward.attach_to(lines.drop("n_bytes")), names)
+    return awkward.exclude_from(whole).unionByName(stitched)
 
 
-def _inspect(lines: DataFrame) -> tuple[int, bool]:
-    """The largest file size, and whether any file has a line of white space before its header.
+def _awkward_files(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """The files that are oversized, or that Spark's multi-line mode might misread.
 
-    Spark's multi-line mode would mistake such a line for the header.
+    It takes a line of white space before the header for the header, and adds the file's last
+    line feed to a quote that is never closed.
     """
-    files = (
-        lines.where("block = 0 AND line != ''")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(SOURCE_FILE, "n_bytes")
-        .agg(F.min_by(is_blank(F.col("line")), "position").alias("padded"))
+    line, position, block = F.col("line"), F.col("position"), F.col("block")
+    may_stay_open = ends_in_quotes(line, False) | ends_in_quotes(line, True)
+    blocks = lines.groupBy(SOURCE_FILE, "n_bytes", block).agg(
+        F.min_by(is_blank(line), F.when((block == 0) & (line != ""), position)).alias("padded"),
+        F.max_by(may_stay_open, F.when(line.contains('"'), position)).alias("open"),
     )
-    largest, padded = files.agg(F.max("n_bytes"), F.max("padded")).first()
-    return largest or 0, bool(padded)
+    files = blocks.groupBy(SOURCE_FILE, "n_bytes").agg(
+        F.max("padded").alias("padded"),
+        F.max_by("open", F.when(F.col("open").isNotNull(), block)).alias("open"),
+    )
+    return files.where(f"n_bytes > {max_bytes} OR padded OR open").select(SOURCE_FILE, "n_bytes")
 
 
 def _read_whole_files(
@@ -115,8 +118,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(SOURCE_FILE, "block").orderBy("position")
     in_file = Window.partitionBy(SOURCE_FILE).orderBy("block")
     ends = {f"ends_{state}": ends_in_quotes(line, inside) for state, inside in _STATES.items()}
-    facts = {"position": F.monotonically_increasing_id(), "filled": ~is_blank(line)}
-    lines = _chain_states(lines.withColumns(facts | ends), in_block)
+    lines = _chain_states(lines.withColumns({"filled": ~is_blank(line), **ends}), in_block)
 
     summary = []
     for state in _STATES:

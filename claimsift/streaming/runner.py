@@ -29,8 +29,11 @@ _STATE_SETTINGS = {
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
-    """A reader of arriving files. They must appear whole, as by a rename."""
-    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    """A reader of arriving files. They must appear whole, as by a rename.
+
+    By default Spark would silently skip a file that is dated a week before the newest one.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
 
 
 def parquet_stream(

@@ -12,10 +12,16 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.layouts import CLAIM_SCHEMA
-from claimsift.session import small_table
+from claimsift.session import SESSION_SETTINGS, small_table
 
 NAN, INF = math.nan, math.inf
 
+# Settings under which a few rows take the routes of a huge table: many ranges and no broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -26,6 +32,8 @@ def local_session(folder: Path) -> SparkSession:
     """
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -80,11 +88,14 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence[Any]], tolerance: flo
 
 
 def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The same column names, types and rows as DuckDB's answer."""
+    """The same column names, types and rows as DuckDB's answer.
+
+    In either engine, the deviation of close eleven-digit identifiers has only eight good digits.
+    """
     answer = connection.sql(sql)
     types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in answer.types]
     assert df.dtypes == list(zip(answer.columns, types))
-    assert_rows(df, answer.fetchall())
+    assert_rows(df, answer.fetchall(), tolerance=1e-8)
 
 
 def claims_from(spark: SparkSession, rows: Iterable[dict[str, Any]]) -> DataFrame:

@@ -21,7 +21,9 @@ from claimsift.queries.catalog import all_queries
 from claimsift.scratch import checkpoint
 from claimsift.session import start_session
 from claimsift.sources import headers
+from claimsift.sources.csv_files import read_text_columns
 from claimsift.sources.file_stats import file_stats
+from claimsift.sources.inference import stray_values
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.storage import require_apart
 from claimsift.streaming import intake, running_reports
@@ -68,7 +70,8 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Load, clean and profile the first CSV dataset that has records, and save the results."""
-    print(format_report(profiling.profile_dataset(spark, args.candidates, args.output).report))
+    result = profiling.profile_dataset(spark, args.candidates, args.output, args.null_values)
+    print(format_report(result.report))
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +90,11 @@ def measure(spark: SparkSession, args: Namespace) -> None:
     _deliver(file_stats(spark, args.source, args.multiline), args.output)
 
 
+def strays(spark: SparkSession, args: Namespace) -> None:
+    """List the values that make a CSV column of numbers, dates or booleans load as text."""
+    _deliver(stray_values(read_text_columns(spark, args.source)), args.output)
+
+
 def check_headers(spark: SparkSession, args: Namespace) -> None:
     """List the CSV files whose header isn't the expected one, and fail if there are any."""
     misfits = checkpoint(headers.check_headers(spark, args.source, args.columns).where("NOT ok"))
@@ -187,9 +195,10 @@ def build_parser() -> ArgumentParser:
         return sub
 
     command(land, "candidates...", "--target")
-    command(profile, "candidates...", "--output")
+    profiler = command(profile, "candidates...", "--output")
     command(summarize, "datasets...", "--output")
     measuring = command(measure, "source")
+    typing = command(strays, "source")
     checking = command(check_headers, "source")
     combining = command(combine, "source", "--target")
     typed_load = command(load, "source", "--target")
@@ -207,13 +216,14 @@ def build_parser() -> ArgumentParser:
     reading = command(current, "table")
     asking = command(query)
 
+    profiler.add_argument("--null-values", nargs="+", default=(), help="more spellings of null")
     measuring.add_argument("--multiline", action="store_true", help="quoted text may span lines")
     streams[-1].add_argument("--report", required=True, choices=RUNNING_REPORTS)
     asking.add_argument("name", choices=all_queries(), metavar="name")
     asking.add_argument("data_dir")
     asking.formatter_class = RawDescriptionHelpFormatter
     asking.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items())
-    for sub in (measuring, checking, reading, asking):
+    for sub in (measuring, typing, checking, reading, asking):
         sub.add_argument("--output", help="write all rows to this new Parquet table")
     for sub in (checking, combining):
         sub.add_argument("--columns", nargs="+", default=BROKER_COLUMNS, help="expected names")

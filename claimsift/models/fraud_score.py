@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.names import named, quoted
+from claimsift.functions.numbers import percent
 from claimsift.functions.wide import unfused
 from claimsift.models.additive import AdditiveModel
 from claimsift.models.encoding import Encoding
 from claimsift.models.training import TEST, TRAIN, cached, split_by_date
+from claimsift.operators.counting import overall
 from claimsift.operators.reshape import array_of_rows
+from claimsift.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +35,7 @@ MEASURES = (
 CATEGORIES = ("incident_type", "severity", "police_report", "car_type", "witnesses", "towed")
 
 REASONS = 3
+THRESHOLD_STEPS = 20
 
 _SCORE_STEPS = 1000
 
@@ -108,6 +112,31 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return float(frauds @ (others.cumsum() - others / 2) / pairs) if pairs else None
 
 
+def threshold_table(scored: DataFrame, steps: int = THRESHOLD_STEPS) -> DataFrame:
+    """What investigating all claims from each ``threshold`` score up would have found.
+
+    Of the ``n_flagged`` claims with a clear verdict, ``n_fraud`` were ``Y``. ``pct_right`` is
+    their share of the flagged claims, and ``pct_caught`` their share of all ``Y`` claims.
+    """
+    step = F.least(F.floor(F.col("score") * steps), F.lit(steps - 1))
+    counts = (
+        scored.where(_is_clear())
+        .groupBy(step.alias("step"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("fraud_reported") == "Y").alias("frauds"))
+    )
+    reached = (
+        counts.withColumn("cut", F.explode(F.sequence(F.lit(0), "step")))
+        .groupBy((F.col("cut") / steps).alias("threshold"))
+        .agg(F.sum("n").alias("n_flagged"), F.sum("frauds").alias("n_fraud"))
+    )
+    reached, found = checkpoint(reached), F.col("n_fraud")
+    shares = {
+        "pct_right": percent(found, F.col("n_flagged")),
+        "pct_caught": percent(found, overall(reached, F.max(found))),
+    }
+    return reached.withColumns(shares).orderBy("threshold")
+
+
 @dataclass(frozen=True)
 class FraudBacktest:
     """A model of earlier claims, all claims with ``split`` and ``score``, and its test result."""

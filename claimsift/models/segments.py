@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.names import named
 from claimsift.functions.numbers import is_finite
-from claimsift.scratch import checkpoint
+from claimsift.scratch import checkpoint_measured
 
 SEGMENTS = 5
 
 _CELLS_PER_DEVIATION = 10
+_MIN_CELLS_PER_SEGMENT = 10
 
 
 def segment_rows(
@@ -36,12 +37,12 @@ def segment_rows(
     scores = _standard_scores(usable, measures)
     if not scores:
         return usable.withColumn("segment", F.lit(0))
-    cells = usable.groupBy(*(F.floor(score * _CELLS_PER_DEVIATION) for score in scores)).agg(
-        array_to_vector(F.array(*map(F.avg, scores))).alias("features"),
-        F.count("*").alias("weight"),
-    )
-    clustering = KMeans(k=k, weightCol="weight", seed=seed, maxIter=50, tol=0.01)
-    fitted = clustering.fit(checkpoint(cells.select("features", "weight")))
+    cells = [F.floor(score * _CELLS_PER_DEVIATION) for score in scores]
+    points, n_points = _weighted_means(usable, scores, cells)
+    if n_points < _MIN_CELLS_PER_SEGMENT * k:
+        # Extreme values have squeezed all others into a few cells, or there are few points.
+        points, _ = _weighted_means(usable, scores, scores)
+    fitted = KMeans(k=k, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     distances = F.array(*(_squared_distance(scores, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
@@ -56,6 +57,17 @@ def _standard_scores(df: DataFrame, measures: Sequence[str]) -> list[Column]:
     return [(v - mean) / std for v, (varies, mean, std) in zip(values, scales) if varies]
 
 
+def _weighted_means(
+    df: DataFrame, scores: Sequence[Column], cells: Sequence[Column]
+) -> tuple[DataFrame, int]:
+    means = df.groupBy(*(cell.alias(f"cell{index}") for index, cell in enumerate(cells))).agg(
+        array_to_vector(F.array(*map(F.avg, scores))).alias("features"),
+        F.count("*").alias("weight"),
+    )
+    points, size = checkpoint_measured(means.select("features", "weight"), n=F.count("*"))
+    return points, size["n"]
+
+
 def _squared_distance(scores: Sequence[Column], centre: Sequence[float]) -> Column:
     offsets = (score - coordinate for score, coordinate in zip(scores, centre))
     return reduce(add, (offset * offset for offset in offsets))

@@ -1,4 +1,4 @@
-"""What a policy had claimed before each of its claims."""
+"""Claims over time: what a policy had claimed before, and how long claims take to come in."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsift.functions.names import named, quoted
+from claimsift.functions.numbers import finite, percent
 from claimsift.operators.cleaning import is_complete
 from claimsift.operators.lookup import Lookup
 
@@ -48,3 +49,23 @@ def with_claim_history(
         (F.col("_day") - F.max("_day").over(at_least(1))).alias("days_since_last"),
     )
     return Lookup(history, [policy, day], weight="_n").attach_to(dated).drop("_n")
+
+
+def reporting_triangle(df: DataFrame, day: str, received: str, amount: str) -> DataFrame:
+    """Claims by ``incident_month`` and the calendar months until receipt, ``months_late``.
+
+    Each occurring cell has its ``n`` claims, their finite ``total_amount``, and ``pct_reported``:
+    the share of the month's known claims that had come in by then. Old months thus show how much
+    is still missing from recent ones. Claims received before their incident are left out.
+    """
+    incident, receipt = named(day), named(received).cast("date")
+    month = F.trunc(incident, "month")
+    delay = F.months_between(F.trunc(receipt, "month"), month).cast("int")
+    cells = (
+        df.where(incident <= receipt)
+        .groupBy(month.alias("incident_month"), delay.alias("months_late"))
+        .agg(F.count("*").alias("n"), F.sum(finite(named(amount))).alias("total_amount"))
+    )
+    whole = Window.partitionBy("incident_month")
+    so_far = F.sum("n").over(whole.orderBy("months_late"))
+    return cells.withColumn("pct_reported", percent(so_far, F.sum("n").over(whole)))

@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.models import fraud_score
 from claimsift.models.amount import backtest_amount_model
 from claimsift.models.segments import segment_rows
+from claimsift.models.training import TEST
 from claimsift.models.unusual import rank_unusual
 from claimsift.plans.scoring import score_delivery
 from claimsift.queries.inputs import claim_updates, cleaned_claims, raw_claims
@@ -31,6 +33,12 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.scored.select("case_id", "incident_date", "fraud_reported", "split", "score")
 
 
+def fraud_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload against fraud caught for each score threshold, on claims the model hasn't seen."""
+    backtest = fraud_score.backtest_fraud_model(cleaned_claims(spark, data_dir), FIRST_TEST_DAY)
+    return fraud_score.threshold_table(backtest.scored.where(F.col("split") == TEST))
+
+
 def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new delivery, scored by the saved and reloaded model of the earlier claims."""
     claims, model = raw_claims(spark, data_dir), new_folder(spark, "fraud-model")

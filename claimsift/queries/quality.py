@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.layouts import CLAIM_SCHEMA, MEASURES
 from claimsift.operators import deliveries, quality
+from claimsift.operators.history import reporting_triangle
 from claimsift.operators.roles import Roles
+from claimsift.operators.rules import CLAIM_RULES, rule_violations
 from claimsift.queries import sql_parts as sql
 from claimsift.queries.inputs import claim_updates, raw_claims
 from claimsift.sources.tables import load_table
@@ -27,6 +29,27 @@ MISSING_VALUE_PROFILE_SQL = sql.for_each(
 )
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claims have an impossible age, amount or date, which cleaning lets through."""
+    return rule_violations(raw_claims(spark, data_dir), CLAIM_RULES)
+
+
+IMPLAUSIBLE_VALUES_SQL = f"""
+SELECT rule, count(broken) AS n_checked, count(*) FILTER (broken) AS n_violations,
+    100 * n_violations / nullif(n_checked, 0) AS pct
+FROM (SELECT unnest({list(CLAIM_RULES)}) AS rule, unnest([
+          age < 1 OR age > 100,
+          tenure_months > 12 * (age::BIGINT + 1),
+          amount <= 0,
+          amount < injury_claim::BIGINT + vehicle_claim,
+          incident_date > received_at::DATE,
+          date_diff('year', incident_date, received_at) > 10]) AS broken
+      FROM (SELECT *, if(isnan(total_claim_amount), NULL, total_claim_amount) AS amount
+            FROM claims))
+GROUP BY rule
+"""
+
+
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories and verdicts that are spelt in several ways and so split the report's counts."""
     claims = raw_claims(spark, data_dir)
@@ -80,6 +103,22 @@ WHERE n_rows > 1
 """
 
 
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's claims came in, and so how incomplete recent months still are."""
+    claims = raw_claims(spark, data_dir)
+    return reporting_triangle(claims, "incident_date", "received_at", "total_claim_amount")
+
+
+REPORTING_DELAYS_SQL = """
+SELECT *, 100 * sum(n) OVER (PARTITION BY incident_month ORDER BY months_late)
+    / sum(n) OVER (PARTITION BY incident_month) AS pct_reported
+FROM (SELECT date_trunc('month', incident_date)::DATE AS incident_month,
+          date_diff('month', incident_date, received_at)::INT AS months_late, count(*) AS n,
+          sum(total_claim_amount) FILTER (isfinite(total_claim_amount)) AS total_amount
+      FROM claims WHERE incident_date <= received_at::DATE GROUP BY 1, 2)
+"""
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case by case, what the new delivery adds, repeats, changes or leaves out."""
     return deliveries.diff_cases(raw_claims(spark, data_dir), claim_updates(spark, data_dir))
@@ -115,10 +154,11 @@ FROM (SELECT *, abs(a / nullif(sum(a) OVER whole, 0) - b / nullif(sum(b) OVER wh
       FROM texts WINDOW whole AS (PARTITION BY column_name))
 GROUP BY 1
 UNION ALL
-SELECT column_name, sum(a)::BIGINT, sum(b)::BIGINT, max(gap)
+SELECT column_name, coalesce(sum(a), 0)::BIGINT, coalesce(sum(b), 0)::BIGINT, max(gap)
 FROM (SELECT *, abs(sum(a) OVER upto / nullif(sum(a) OVER whole, 0)
                   - sum(b) OVER upto / nullif(sum(b) OVER whole, 0)) AS gap
       FROM numbers
       WINDOW whole AS (PARTITION BY column_name), upto AS (PARTITION BY column_name ORDER BY value))
+RIGHT JOIN (SELECT unnest({list(MEASURES)}) AS column_name) USING (column_name)
 GROUP BY 1
 """

@@ -21,6 +21,9 @@ CATEGORICAL = "policy_state insured_sex incident_type incident_town".split()
 NUMERIC = """case_id age tenure_months annual_premium policy_id total_claim_amount injury_claim
     vehicle_claim""".split()
 
+ALL_NUMBERS = NUMERIC + "deductible witnesses vehicle_age vehicle_value payee_id".split()
+ALL_TEXTS = CATEGORICAL + "fraud_reported severity police_report car_type adjuster_note".split()
+
 
 def for_each(columns: Sequence[str], select: str) -> str:
     """``select`` once per column, with ``{c}`` standing for its name and ``{i}`` its position."""
@@ -50,16 +53,17 @@ def age_stats(table: str) -> str:
         FROM (SELECT age::DOUBLE AS x FROM {table}) WHERE NOT isnan(x)"""
 
 
-def bins(values: str) -> str:
+def bins(values: str, columns: Sequence[str]) -> str:
     """Thirty bins over the range of each ``column_name`` of stacked finite values."""
     return f"""(
         SELECT column_name, i::INT AS bin, lo + i * ((hi - lo) / 30) AS lower,
             if(i = 29, hi, lo + (i + 1) * ((hi - lo) / 30)) AS upper
         FROM (
             SELECT column_name, unnest(range(30)) AS i,
-                min(value) - if(min(value) = max(value), 0.5, 0) AS lo,
-                max(value) + if(min(value) = max(value), 0.5, 0) AS hi
-            FROM {values} GROUP BY column_name))"""
+                coalesce(min(value) - if(min(value) = max(value), 0.5, 0), 0) AS lo,
+                coalesce(max(value) + if(min(value) = max(value), 0.5, 0), 1) AS hi
+            FROM (SELECT unnest({list(columns)}) AS column_name)
+            LEFT JOIN {values} USING (column_name) GROUP BY column_name))"""
 
 
 def age_histogram(table: str) -> str:
@@ -67,7 +71,8 @@ def age_histogram(table: str) -> str:
     return f"""
         WITH ages AS (SELECT * FROM {stacked(table, ["age"], "DOUBLE")} WHERE isfinite(value))
         SELECT bin, lower, upper, count(value) AS n
-        FROM {bins("ages")} LEFT JOIN ages ON value >= lower AND (value < upper OR bin = 29)
+        FROM {bins("ages", ["age"])}
+        LEFT JOIN ages ON value >= lower AND (value < upper OR bin = 29)
         GROUP BY ALL"""
 
 

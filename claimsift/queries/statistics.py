@@ -87,7 +87,7 @@ NUMERIC_HISTOGRAMS_SQL = f"""
 WITH v AS (SELECT * FROM {sql.stacked(sql.CLEANED, MEASURES, "DOUBLE")} WHERE isfinite(value))
 SELECT b.column_name, bin, lower, upper, count(value) AS n,
     count(value) FILTER ({sql.AFFIRMATIVE}) AS n_affirmative
-FROM {sql.bins("v")} AS b
+FROM {sql.bins("v", MEASURES)} AS b
 LEFT JOIN v ON v.column_name = b.column_name AND value >= lower AND (value < upper OR bin = 29)
 GROUP BY ALL
 """
@@ -100,7 +100,7 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCATTER_DENSITY_SQL = f"""
 WITH v AS (SELECT * FROM {sql.stacked(sql.CLEANED, MEASURES, "DOUBLE")} WHERE isfinite(value)),
-b AS {sql.bins("v")}
+b AS {sql.bins("v", MEASURES)}
 """ + " UNION ALL ".join(
     f"""SELECT '{x}' AS x_column, '{y}' AS y_column, x.bin AS x_bin, y.bin AS y_bin, count(*) AS n
         FROM {sql.CLEANED}

@@ -17,11 +17,10 @@ def summary_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, path, claims.schema)
 
 
-SAVED_SUMMARY_SQL = sql.description(
-    sql.CLEANED,
-    [*sql.NUMERIC, "deductible", "witnesses", "vehicle_age", "vehicle_value", "payee_id"],
-    [*sql.CATEGORICAL, "fraud_reported", "severity", "police_report", "car_type", "adjuster_note"],
-)
+SAVED_SUMMARY_SQL = f"""
+SELECT * REPLACE (nullif(min_text, '') AS min_text, nullif(max_text, '') AS max_text)
+FROM ({sql.description(sql.CLEANED, sql.ALL_NUMBERS, sql.ALL_TEXTS)})
+"""
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,10 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_csv(raw_claims(spark, data_dir), new_folder(spark, "export"))
 
 
-EXPORTED_CLAIMS_SQL = "SELECT * FROM claims"
+EXPORTED_CLAIMS_SQL = f"""
+SELECT * REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in sql.ALL_TEXTS)})
+FROM claims
+"""
 
 
 def publish_cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:

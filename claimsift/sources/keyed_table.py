@@ -122,11 +122,15 @@ class KeyedTable:
         return base.join(revised, same_key, "left_anti").unionByName(revised)
 
     def _fold(self, state: _State, folders: list[str]) -> list[str]:
-        """Fold the changes into one folder, and into the base once they are half its size."""
-        base, *changes = folders
-        if 2 * sum(map(self._bytes, changes)) < self._bytes(base):
-            return [base, self._write(state, self._newest(state, changes))]
-        return [self._write(state, self._newest(state, folders))]
+        """Fold the newest folders into one, taking in older ones up to twice their size.
+
+        Sizes then grow geometrically with age, so a row is rewritten only a few times.
+        """
+        kept, folded = folders[:-2], folders[-2:]
+        sizes = {name: self._bytes(name) for name in folders}
+        while kept and sizes[kept[-1]] <= 2 * sum(sizes[name] for name in folded):
+            folded.insert(0, kept.pop())
+        return [*kept, self._write(state, self._newest(state, folded))]
 
     def _bytes(self, name: str) -> int:
         system, location = resolve(self._spark, self._folder(name))

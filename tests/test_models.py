@@ -49,6 +49,23 @@ def test_the_fraud_model_is_calibrated_and_beats_severity_on_later_claims(backte
     assert scored.score.between(0, 1).all()
 
 
+def test_thresholds_equal_counting_the_flagged_claims(backtest):
+    later = backtest.scored.where("split = 'test'")
+    claims = later.select("score", "fraud_reported").toPandas()
+    frauds, expected = claims.fraud_reported == "Y", []
+    for step in range(int(claims.score.max() * 20) + 1):
+        flagged = claims.score >= step / 20
+        n, found = int(flagged.sum()), int((flagged & frauds).sum())
+        expected.append((step / 20, n, found, 100 * found / n, 100 * found / int(frauds.sum())))
+    assert_rows(fraud_score.threshold_table(later), expected)
+
+
+def test_thresholds_ignore_unclear_verdicts(table):
+    scored = table("score double, fraud_reported string", [(1.0, "N"), (0.9, "?"), (0.0, None)])
+    expected = [(0.0, 1, 0, 0.0, None), (0.5, 1, 0, 0.0, None)]
+    assert_rows(fraud_score.threshold_table(scored, steps=2), expected)
+
+
 def test_a_loaded_model_scores_odd_claims_like_the_saved_one(spark, backtest, tmp_path):
     with pytest.raises(NoUsableSource):
         AdditiveModel.load(spark, str(tmp_path))
@@ -158,6 +175,11 @@ def test_segments_ignore_constant_measures_and_unusable_rows(table):
     assert_rows(segment_rows(df, ["b"]).select("segment"), [(0,)] * 4)
 
 
+def test_an_extreme_value_does_not_leave_segments_unused(table):
+    df = table("x double", zip([*map(float, range(200)), 1e9]))
+    assert {row.segment for row in segment_rows(df, ["x"]).collect()} == set(range(5))
+
+
 def test_odd_combinations_of_common_values_rank_first(table):
     random = np.random.default_rng(6)
     kinds = [("glass", "light", 0.05), ("fire", "total", 0.9)]

@@ -47,6 +47,8 @@ STATEMENTS = {
     statistics.clipped_amount_profile: statistics.CLIPPED_AMOUNT_PROFILE_SQL,
     samples.keyed_sample: samples.KEYED_SAMPLE_SQL,
     quality.missing_value_profile: quality.MISSING_VALUE_PROFILE_SQL,
+    quality.implausible_values: quality.IMPLAUSIBLE_VALUES_SQL,
+    quality.reporting_delays: quality.REPORTING_DELAYS_SQL,
     quality.category_spellings: quality.CATEGORY_SPELLINGS_SQL,
     quality.text_number_profile: quality.TEXT_NUMBER_PROFILE_SQL,
     quality.repeated_claims: quality.REPEATED_CLAIMS_SQL,

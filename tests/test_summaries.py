@@ -6,6 +6,7 @@ import pytest
 from claimsift.operators import quality, summaries
 from claimsift.operators.cleaning import drop_incomplete
 from claimsift.operators.describe import describe_columns, summary_table
+from claimsift.operators.rules import rule_violations
 from tests.support import INF, NAN, assert_rows, rows_of
 
 
@@ -112,3 +113,9 @@ def test_unreadable_amounts_are_not_zero(table):
         quality.text_number_profile(df, ["a", "b"]),
         [("a", 1, 1, 1, 1000.0, None, 1000.0, 1000.0), ("b", 0, 2, 1, None, None, None, None)],
     )
+
+
+def test_rows_that_lack_a_value_are_not_checked_against_its_rule(table):
+    df = table("a int, b int", [(1, None), (-1, None), (None, None)])
+    violations = rule_violations(df, {"a is positive": "a > 0", "b is positive": "b > 0"})
+    assert_rows(violations, [("a is positive", 2, 1, 50.0), ("b is positive", 0, 0, None)])

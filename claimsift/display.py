@@ -22,6 +22,10 @@ TITLES = {
     "fraud_distribution": "Fraud verdicts",
 }
 
+METRIC_ORDER = """
+    n_rows n_columns rows_before rows_after rows_removed pct_removed mean median std min max
+""".split()
+
 MAX_ITEMS = 40
 BAR_WIDTH = 40
 
@@ -58,7 +62,7 @@ def _number(value: float | None) -> str:
 def _section_lines(section: str, items: list[Item]) -> Iterator[str]:
     first = items[0][1]
     if "n" not in first:
-        yield ", ".join(f"{metric} {_number(first[metric])}" for metric in sorted(first))
+        yield ", ".join(f"{name} {_number(first[name])}" for name in METRIC_ORDER if name in first)
         return
     if section == "age_histogram":
         bins = sorted((metrics for _, metrics in items), key=lambda metrics: metrics["lower"])

@@ -26,7 +26,7 @@ def without_closing_return(line: Column) -> Column:
 
 def without_byte_order_mark(line: Column) -> Column:
     """The line less the mark that some tools put before a header."""
-    return F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
+    return F.when(line.startswith("\N{BYTE ORDER MARK}"), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def raw_fields(record: Column) -> Column:

@@ -32,6 +32,9 @@ from claimsift.operators.summaries import central_stats, numeric_profile
 from claimsift.scratch import checkpoint_measured
 from claimsift.session import small_table
 
+# So few counts are quicker to add up in one partition than to shuffle for each section.
+FEW_CELLS = 20_000
+
 
 @dataclass(frozen=True)
 class Section:
@@ -88,9 +91,11 @@ def build_report(df: DataFrame, roles: Roles | None = None, view: str = CLEANED_
         EmptyDataset: the table has no row.
     """
     roles = roles or Roles.of(df)
-    census, size = checkpoint_measured(_census(df, roles), n_rows=F.sum("n"))
+    census, size = checkpoint_measured(_census(df, roles), n_rows=F.sum("n"), cells=F.count("*"))
     if not size["n_rows"]:
         raise EmptyDataset("the table has no row")
+    if size["cells"] <= FEW_CELLS:
+        census = census.coalesce(1)
     shape = small_table(
         df.sparkSession, [(size["n_rows"], len(df.columns))], "n_rows bigint, n_columns int"
     )

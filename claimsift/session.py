@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     # Checkpoints would otherwise stay in the shared folder after their last use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Wide tables would otherwise get generated methods too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression takes longer than building it.

@@ -15,8 +15,8 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
 
 
 def is_blank(line: Column) -> Column:
-    """True for a line that is empty or only ASCII white space."""
-    return line.rlike(r"\A\s*+\z")
+    """True for a line that is empty or only ASCII white space, all of which sorts before ``!``."""
+    return (line < "!") & line.rlike(r"\A\s*+\z")
 
 
 def without_closing_return(line: Column) -> Column:
@@ -50,6 +50,17 @@ def header_names(record: Column) -> Column:
     return F.transform(raw_fields(record), lambda raw: F.coalesce(field_value(raw), F.lit("")))
 
 
+def may_open_quotes(line: Column) -> Column:
+    """Whether the line's last undoubled quote follows a comma or starts the line.
+
+    If not, the line ends outside quotes however it started. Null means that it has no such
+    quote and ends as it started. This is cheaper than ``ends_in_quotes`` for both starts.
+    """
+    undoubled = F.concat(F.lit(","), F.replace(line, F.lit('""')))
+    opening = F.concat(F.lit(',"'), F.substring_index(undoubled, '"', -1))
+    return F.when(line.contains('"') & undoubled.contains('"'), undoubled.endswith(opening))
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is open at the end of the line, given the state at its start."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line

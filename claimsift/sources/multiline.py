@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsift.functions.csv_text import ends_in_quotes, is_blank, without_closing_return
+from claimsift.functions.csv_text import (
+    ends_in_quotes,
+    is_blank,
+    may_open_quotes,
+    without_closing_return,
+)
 from claimsift.functions.names import named
 from claimsift.functions.parsing import parse_as
 from claimsift.operators.lookup import Lookup
@@ -26,7 +31,8 @@ from claimsift.sources.csv_files import (
     text_schema,
 )
 
-MAX_UNSPLIT_BYTES = 512 * 1024**2
+# Stitching costs several times the work, so it is kept for files that take a task minutes.
+MAX_UNSPLIT_BYTES = 1024**3
 
 _STATES = {"outside": False, "inside": True}
 
@@ -59,10 +65,10 @@ def _awkward_files(lines: DataFrame, max_bytes: int) -> DataFrame:
     line feed to a quote that is never closed.
     """
     line, position, block = F.col("line"), F.col("position"), F.col("block")
-    may_stay_open = ends_in_quotes(line, False) | ends_in_quotes(line, True)
-    blocks = lines.groupBy(SOURCE_FILE, "n_bytes", block).agg(
+    marked = lines.withColumn("open", may_open_quotes(line))
+    blocks = marked.groupBy(SOURCE_FILE, "n_bytes", block).agg(
         F.min_by(is_blank(line), F.when((block == 0) & (line != ""), position)).alias("padded"),
-        F.max_by(may_stay_open, F.when(line.contains('"'), position)).alias("open"),
+        F.max_by("open", F.when(F.col("open").isNotNull(), position)).alias("open"),
     )
     files = blocks.groupBy(SOURCE_FILE, "n_bytes").agg(
         F.max("padded").alias("padded"),

@@ -1,6 +1,7 @@
 import csv
 import io
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from claimsift.functions.bins import EqualBins
-from claimsift.functions.csv_text import ends_in_quotes, field_value, raw_fields
+from claimsift.functions.csv_text import ends_in_quotes, field_value, may_open_quotes, raw_fields
 from claimsift.functions.labels import Bands, band, is_affirmative
 from claimsift.functions.names import named
 from claimsift.functions.numbers import finite, money_in_text, number_in_text
@@ -107,11 +108,19 @@ def test_narrowest_type(maps):
     maps(narrowest_type, "string", {text: name for name in spellings for text in spellings[name]})
 
 
-def test_open_quotes(maps):
-    outside = {'a,"b': True, 'a,"b"': False, 'a,7" tear': False, 'a,"b""': True, "": False}
-    inside = {"text": True, "": True, 'end",x': False, 'a ""b': True, 'end","more': True}
-    maps(lambda line: ends_in_quotes(line, False), "string", outside)
-    maps(lambda line: ends_in_quotes(line, True), "string", inside)
+def ends_inside(line, inside):
+    """Whether Python's CSV reader takes the next line for more of the same record."""
+    return len(list(csv.reader([('"' if inside else "") + line + "\n", "next\n"]))) == 1
+
+
+@pytest.mark.parametrize("inside", [False, True])
+def test_open_quotes_in_every_short_line(table, maps, inside):
+    lines = ("".join(signs) for size in range(8) for signs in product('a,"', repeat=size))
+    expected = {line: ends_inside(line, inside) for line in lines}
+    maps(lambda line: ends_in_quotes(line, inside), "string", expected)
+    hints = table("line string", zip(expected)).select("line", may_open_quotes(F.col("line")))
+    for line, may_open in hints.collect():
+        assert may_open or expected[line] == (inside and may_open is None)
 
 
 def test_very_long_quoted_text_is_matched_whole(maps):

@@ -24,7 +24,7 @@ class MissingColumn(ClaimsiftError, ValueError):
 
 
 class OverlappingLocations(ClaimsiftError):
-    """Writing the output would destroy or pollute the input."""
+    """Writing the output would destroy or pollute the input, or a folder that is no output."""
 
 
 class VerificationFailed(ClaimsiftError):

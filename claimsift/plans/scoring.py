@@ -8,7 +8,7 @@ from claimsift.models.additive import AdditiveModel
 from claimsift.models.fraud_score import score_claims
 from claimsift.operators.deliveries import flag_new_cases
 from claimsift.sources.tables import replace_table
-from claimsift.storage import require_apart, require_not_read
+from claimsift.storage import require_apart, require_replaceable
 
 
 def score_delivery(delivery: DataFrame, known: DataFrame, model: str, target: str) -> DataFrame:
@@ -22,6 +22,6 @@ def score_delivery(delivery: DataFrame, known: DataFrame, model: str, target: st
     """
     spark = delivery.sparkSession
     require_apart(spark, [model], target)
-    require_not_read(known, target)
+    require_replaceable(known, target)
     fitted = AdditiveModel.load(spark, model)
     return replace_table(score_claims(fitted, flag_new_cases(delivery, known)), target)

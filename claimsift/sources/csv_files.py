@@ -128,11 +128,11 @@ def select_fields(scan: DataFrame, names: Sequence[str], with_file: bool) -> Dat
 
 
 def read_text_columns(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, with_file: bool = False
+    spark: SparkSession, path: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """One row of text per data record, under ``names`` or else the header's names."""
     names = names or column_names(read_header(spark, path))
-    return select_fields(scan_csv(spark.read, path, names), names, with_file)
+    return select_fields(scan_csv(spark.read, path, names), names, with_file=False)
 
 
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:

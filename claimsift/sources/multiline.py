@@ -22,6 +22,7 @@ from claimsift.functions.csv_text import (
 from claimsift.functions.names import named
 from claimsift.functions.parsing import parse_as
 from claimsift.operators.lookup import Lookup
+from claimsift.scratch import checkpoint
 from claimsift.sources.csv_files import (
     DIALECT,
     SOURCE_FILE,
@@ -118,34 +119,39 @@ def _number_records(lines: DataFrame) -> DataFrame:
     """Give each line the number of its ``record`` in the file, and drop those between records.
 
     Every block is worked through for both states that it may start in. Chaining one row per
-    block then shows which was the true one, so no task sees more than a block of lines.
+    block then shows which was the true one, so no task sees more than a block of lines. The lines
+    are stored in between, since Spark may cut other blocks when it scans a file again.
     """
-    line = F.col("line")
     in_block = Window.partitionBy(SOURCE_FILE, "block").orderBy("position")
     in_file = Window.partitionBy(SOURCE_FILE).orderBy("block")
-    ends = {f"ends_{state}": ends_in_quotes(line, inside) for state, inside in _STATES.items()}
-    lines = _chain_states(lines.withColumns({"filled": ~is_blank(line), **ends}), in_block)
-
-    summary = []
-    for state in _STATES:
+    line = F.col("line")
+    filled = ~is_blank(line)
+    ends, begun, summary = {}, {}, [F.count("*").alias("n")]
+    for state, inside in _STATES.items():
         starts = F.col(f"starts_{state}")
+        ends[f"ends_{state}"] = ends_in_quotes(line, inside)
+        begun[f"records_{state}"] = F.count_if(filled & ~starts).over(in_block)
         summary.append(F.max_by(_by_state(starts, "ends"), "position").alias(f"ends_{state}"))
-        summary.append(F.count_if(F.col("filled") & ~starts).alias(f"records_{state}"))
+        summary.append(F.max(f"records_{state}").alias(f"records_{state}"))
+    lines = checkpoint(_chain_states(lines.withColumns(ends), in_block).withColumns(begun))
+
     blocks = _chain_states(lines.groupBy(SOURCE_FILE, "block").agg(*summary), in_file)
     records = _by_state(F.col("starts_outside"), "records")
     openings = blocks.select(
         SOURCE_FILE,
         "block",
+        "n",
         F.col("starts_outside").alias("opens_in_quotes"),
         (F.sum(records).over(in_file) - records).alias("earlier"),
     )
 
-    continues = _by_state(F.col("opens_in_quotes"), "starts")
-    begun = F.count_if(~continues).over(in_block)
+    true_start = F.col("opens_in_quotes")
+    record = F.col("earlier") + _by_state(true_start, "records")
     return (
-        lines.join(openings, [SOURCE_FILE, "block"])
-        .where(F.col("filled") | continues)
-        .select(SOURCE_FILE, "block", "position", line, (F.col("earlier") + begun).alias("record"))
+        Lookup(openings, [SOURCE_FILE, "block"])
+        .attach_to(lines)
+        .where(filled | _by_state(true_start, "starts"))
+        .select(SOURCE_FILE, "block", "position", line, record.alias("record"))
     )
 
 

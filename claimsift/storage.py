@@ -54,10 +54,14 @@ def require_apart(spark: SparkSession, sources: Iterable[str], target: str) -> N
                 raise OverlappingLocations(f"output {target} overlaps input {source}")
 
 
-def require_not_read(df: DataFrame, target: str) -> None:
-    """Refuse a ``target`` that holds a file which ``df`` reads."""
+def require_replaceable(df: DataFrame, target: str) -> None:
+    """Refuse a ``target`` that holds a file which ``df`` reads, or the working or home folder."""
     system, location = resolve(df.sparkSession, target)
-    spellings = {system.makeQualified(location).toString() + "/", _canonical(system, location)}
+    written = _canonical(system, location)
+    for folder in (system.getWorkingDirectory(), system.getHomeDirectory()):
+        if _canonical(system, folder).startswith(written):
+            raise OverlappingLocations(f"output {target} would replace {folder.toString()}")
+    spellings = {system.makeQualified(location).toString() + "/", written}
     prefixes = tuple(spelling.replace(":///", ":/") for spelling in spellings)
     for uri in input_files(df):
         if (unquote(uri).replace(":///", ":/") + "/").startswith(prefixes):

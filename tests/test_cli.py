@@ -31,9 +31,9 @@ def claims(spark, tmp_path):
 
 
 def test_landing_then_profiling(run, tmp_path, capsys):
-    write_files(tmp_path, {"in/1.csv": "sex,fraud\nF,Y\nM,\n"})
+    write_files(tmp_path, {"in/1.csv": "sex,fraud\nF,Y\nM,\nM,?\n"})
     assert run("land @absent @in --target @landed") == 0
-    assert run("profile @landed @in --output @results") == 0
+    assert run("profile @landed @in --output @results --null-values ?") == 0
     assert "Fraud verdicts (fraud)\n  Y 1 100.0%" in capsys.readouterr().out
 
 
@@ -56,6 +56,7 @@ def test_file_commands(run, stored, tmp_path):
     write_files(tmp_path, {"in/1.csv": "a,b\n1,2\n", "in/2.csv": "b,a\nx,4\n"})
     assert run("measure @in --output @sizes") == 0
     assert_rows(stored("sizes").drop("source_file"), [(8, 2, 2, 1)] * 2)
+    assert run("strays @in") == 0
     assert run("check-headers @in/1.csv --columns a b") == 0
     assert run("check-headers @in --columns a b") == 1
     assert run("combine @in --target @combined --columns a") == 0

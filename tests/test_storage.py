@@ -2,11 +2,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift import scratch
 from claimsift.errors import ConflictingWrite, NoSharedFolder, OverlappingLocations
 from claimsift.session import settings, side_by_side
-from claimsift.storage import Journal, require_apart
+from claimsift.storage import Journal, require_apart, require_replaceable
 from tests.support import write_files
 
 
@@ -29,6 +30,12 @@ def test_overlaps_are_found_in_any_spelling(spark, tmp_path, source, target):
         require_apart(spark, [source.format(tmp_path)], target.format(tmp_path))
 
 
+@pytest.mark.parametrize("target", ["/", ".", ".."])
+def test_the_working_folder_and_those_above_it_are_never_replaceable(spark, target):
+    with pytest.raises(OverlappingLocations):
+        require_replaceable(spark.range(1), target)
+
+
 def test_a_journal_finds_its_last_record_and_refuses_a_stale_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() == (0, None)
@@ -48,6 +55,16 @@ def test_a_work_folder_lies_in_the_shared_one_and_goes_even_on_failure(spark):
     assert not Path(folder).exists()
 
 
+def test_a_checkpoint_lives_in_the_shared_folder_and_not_on_executors(spark):
+    folder = Path(scratch.shared_folder(spark))
+    files_before = set(folder.glob("*/rdd-*/part-*"))
+    blocks_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    kept, size = scratch.checkpoint_measured(spark.range(0, 100, 1, 3), n=F.count("*"))
+    assert len(set(folder.glob("*/rdd-*/part-*")) - files_before) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= blocks_before
+    assert kept.count() == size["n"] == 100
+
+
 def session_without_a_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

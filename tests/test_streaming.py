@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimsift.layouts import CLAIM_SCHEMA
 from claimsift.session import settings
+from claimsift.sources import keyed_table
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.streaming import intake, running_reports
 from claimsift.streaming.runner import parquet_stream
@@ -117,3 +118,19 @@ def test_an_older_row_is_counted_but_displaces_nothing(spark, target, arrive):
         KeyedTable(spark, target).read(),
         [(1, 2, early, late, None, "N"), (2, 2, None, None, NAN, "N")],
     )
+
+
+def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
+    inbox = str(tmp_path / "inbox")
+    for amount in (3.0, 9.0, 1.0, 2.0):
+        claims = claims_from(spark, [{"case_id": 1, "total_claim_amount": amount}])
+        claims.coalesce(1).write.mode("append").parquet(inbox)
+    stream = parquet_stream(spark, inbox, CLAIM_SCHEMA, max_batch_bytes=1)
+    query = running_reports.keep_latest_claims(stream, target, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress.batchId >= 3
+    finally:
+        query.stop()
+    assert_rows(KeyedTable(spark, target).read(), [(1, 4, None, None, 9.0, "N")])

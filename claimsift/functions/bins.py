@@ -42,7 +42,10 @@ class EqualBins:
         Dividing by the width can round a value across an edge, so the division only finds the
         nearest edge, and a comparison with that edge decides the side.
         """
-        nearest = F.floor(F.try_divide(value - self.low, F.lit(self.width)) + 0.5)
+        if self.width == 0:
+            # A constant so large that widening didn't change it.
+            return F.when(value == self.high, self.count - 1)
+        nearest = F.rint((value - self.low) / self.width)
         below = (value < nearest * self.width + self.low).cast("int")
         index = F.least(nearest - below, F.lit(self.count - 1)).cast("int")
         return F.when(value.between(self.low, self.high), index)

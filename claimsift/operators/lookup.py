@@ -35,7 +35,11 @@ class Lookup:
         self._keys = list(keys)
         self._weight = weight
         self.table, self._size = checkpoint_measured(
-            table, keys=F.count("*"), bytes=F.sum(_row_bytes(table)), weight=F.sum(named(weight))
+            table,
+            keys=F.count("*"),
+            bytes=F.sum(_row_bytes(table)),
+            weight=F.sum(named(weight)),
+            heaviest=F.max(named(weight)),
         )
 
     @property
@@ -43,6 +47,11 @@ class Lookup:
         """Whether the table has no key."""
         return not self._size["keys"]
 
+    @property
+    def heaviest(self) -> int:
+        """The greatest weight of any key."""
+        return self._size["heaviest"] or 0
+
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the table, with the table's other columns added."""
         matched = []

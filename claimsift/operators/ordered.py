@@ -21,6 +21,9 @@ from claimsift.scratch import checkpoint
 # Buckets are 0.4% wide, so all the doubles there are fill fewer than 400,000.
 _BUCKETS_PER_LOG_UNIT = 256
 
+# A bucket with more rows than this is put in order by several tasks.
+MAX_WINDOW_ROWS = 200_000
+
 
 def _bucket() -> Column:
     return F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG_UNIT}) AS bucket")
@@ -30,6 +33,14 @@ def _sums(weights: Sequence[str]) -> list[Column]:
     return [F.sum(weight).alias(weight) for weight in weights]
 
 
+def _cumulate(df: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    """The totals from a plain window, for groups that are known to be small."""
+    whole = Window.partitionBy(*keys)
+    through = {f"{weight}_through": F.sum(weight).over(whole.orderBy(order)) for weight in weights}
+    totals = {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
+    return df.withColumns(through | totals)
+
+
 def cumulate_buckets(
     values: DataFrame, keys: Sequence[str], weights: Sequence[str], *figures: Column
 ) -> DataFrame:
@@ -40,11 +51,7 @@ def cumulate_buckets(
     buckets = values.groupBy(*keys, _bucket()).agg(
         *_sums(weights), F.min("value").alias("min"), F.max("value").alias("max"), *figures
     )
-    whole = Window.partitionBy(*keys)
-    so_far = whole.orderBy("bucket")
-    through = {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
-    totals = {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
-    return checkpoint(buckets.withColumns(through | totals))
+    return checkpoint(_cumulate(buckets, keys, "bucket", weights))
 
 
 def zoom_in(
@@ -53,7 +60,7 @@ def zoom_in(
     """One row per group and distinct ``value`` in some of the rows of ``cumulate_buckets``.
 
     The values are scanned again unless each of these buckets holds a single one, and only those
-    in the buckets are shuffled. Should nearly all crowd into one, that is slower but still spread.
+    in the buckets are shuffled. A crowded bucket is spread over the cluster by ``running_totals``.
     """
     totals = [f"{weight}_{part}" for weight in weights for part in ("through", "total")]
     settled = buckets.where("min = max").selectExpr(*keys, "min AS value", *totals)
@@ -69,7 +76,11 @@ def zoom_in(
         return settled
     inside = lookup.attach_to(values.select("*", _bucket()))
     counts = inside.groupBy(*mixed.columns, "value").agg(*_sums(weights))
-    exact = running_totals(counts, mixed.columns, weights).selectExpr(
+    if lookup.heaviest <= MAX_WINDOW_ROWS:
+        cumulated = _cumulate(counts, [*keys, "bucket"], "value", weights)
+    else:
+        cumulated = running_totals(counts, [*keys, "bucket"], weights)
+    exact = cumulated.selectExpr(
         *keys,
         "value",
         *(f"{weight}_below + {weight}_through AS {weight}_through" for weight in weights),

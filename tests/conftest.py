@@ -27,7 +27,8 @@ def table(spark):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr("claimsift.operators.ordered.MAX_WINDOW_ROWS", 0)
     with settings(spark, AS_IF_LARGE):
         yield
 

@@ -149,7 +149,8 @@ def test_values_on_and_beside_every_edge_are_binned_as_numpy_does(maps, low, hig
     maps(bins.index, "double", expected | dict.fromkeys([None, NAN, INF, low - 1]))
 
 
-def test_degenerate_ranges():
+def test_degenerate_ranges(maps):
+    maps(EqualBins.spanning(1e18, 1e18, 30).index, "double", {1e18: 29, None: None})
     assert EqualBins.spanning(None, None, 2).edges == [0.0, 0.5, 1.0]
     assert EqualBins.spanning(7.0, 7.0, 2).edges == [6.5, 7.0, 7.5]
 

@@ -44,6 +44,6 @@ def is_affirmative(verdict: Column) -> Column:
     The rule is literal: ``NY`` is affirmative, while ``y``, ``1`` and ``true`` are not.
     """
     text = verdict.cast("string")
-    # The length spares the usual one-letter verdicts a change of case, which is slow.
-    says_yes = (F.octet_length(text) >= 3) & F.lower(text).contains("yes")
+    # The length spares the usual one-letter verdicts the pattern.
+    says_yes = (F.octet_length(text) >= 3) & text.rlike("(?i)yes")
     return F.coalesce(text.contains("Y") | says_yes, F.lit(False))

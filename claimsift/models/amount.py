@@ -32,7 +32,7 @@ def _has_amount() -> Column:
 
 
 def fit_amount_model(claims: DataFrame) -> AdditiveModel:
-    """A linear model of the logarithm of the finite, positive amounts. Two scans.
+    """A linear model of the logarithm of the finite, positive amounts, fitted in one pass.
 
     Damage is a share of the vehicle's value, which makes it additive in logarithms. The estimate
     is thus a median rather than a mean, and a few mistyped amounts barely move it.

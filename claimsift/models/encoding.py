@@ -11,11 +11,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsift.errors import EmptyDataset
 from claimsift.functions.names import quoted
+from claimsift.operators.counting import tally
+from claimsift.operators.distributions import most_frequent, value_counts
+from claimsift.session import side_by_side
 
 MAX_DEVIATIONS = 4
 MAX_VALUES = 30
@@ -105,17 +108,13 @@ class Encoding:
 
     @classmethod
     def fit(cls, df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
-        """Learn scales and common values from one scan; a field that has none is left out."""
-        prepared = df.selectExpr(
-            *(f"{_if_finite(_logarithm(m), _logarithm(m))} AS {quoted(m)}" for m in measures),
-            *(f"{_plain_text(c)} AS {quoted(c)}" for c in categories),
+        """Learn scales and common values, reading each field once; one with neither is left out."""
+        logs = (_if_finite(_logarithm(name), _logarithm(name)) for name in measures)
+        scales = df.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in logs))
+        (n_rows, *fitted), leaders = side_by_side(
+            df.sparkSession, scales.first, lambda: _leading_values(df, categories)
         )
-        scales = (f"array(avg({m}), stddev_pop({m}))" for m in map(quoted, measures))
-        tops = (f"approx_top_k({c}, {round(1 / MIN_SHARE)})" for c in map(quoted, categories))
-        n_rows, fitted, frequent = prepared.selectExpr(
-            "count(*)", f"array({', '.join(scales)})", f"array({', '.join(tops)})"
-        ).first()
-        vocabularies = (_category(name, top, n_rows) for name, top in zip(categories, frequent))
+        vocabularies = (_category(name, leaders, n_rows) for name in categories)
         encoding = cls(
             [_measure(name, *scale) for name, scale in zip(measures, fitted) if None not in scale],
             [category for category in vocabularies if category.values],
@@ -147,7 +146,15 @@ def _measure(name: str, centre: float, spread: float) -> Measure:
     return Measure(name, centre, 1.0 if is_constant else spread)
 
 
-def _category(name: str, counts: Sequence[tuple[str | None, int]], n_rows: int) -> Category:
-    common = [(value, n) for value, n in counts if value is not None and n >= MIN_SHARE * n_rows]
-    common = sorted(common, key=lambda entry: (-entry[1], entry[0]))[:MAX_VALUES]
-    return Category(name, [value for value, _ in common], [n / n_rows for _, n in common])
+def _leading_values(df: DataFrame, categories: Sequence[str]) -> list[Row]:
+    """The most frequent values of each category, at most ``MAX_VALUES`` of them, in rank order."""
+    if not categories:
+        return []
+    plain = F.expr(_plain_text("value")).alias("value")
+    counts = tally(value_counts(df, categories), "column_name", plain, weight="n")
+    return sorted(most_frequent(counts, MAX_VALUES).collect(), key=lambda row: row.rank)
+
+
+def _category(name: str, leaders: Sequence[Row], n_rows: int) -> Category:
+    common = [row for row in leaders if row.column_name == name and row.n >= MIN_SHARE * n_rows]
+    return Category(name, [row.value for row in common], [row.n / n_rows for row in common])

@@ -111,7 +111,11 @@ def _assessor(encoding: Encoding, unpack: Unpack, products: np.ndarray) -> Calla
     moments = products / n_rows + np.diag(ridge)
 
     def compare(matrix: np.ndarray) -> dict[str, np.ndarray]:
-        """Assess rows that all lack the same fields."""
+        """Assess rows that all lack the same fields.
+
+        A measure's pull, divided by its own precision, is its residual in a regression on all
+        other known fields. Its blame is that residual's squared standard score.
+        """
         have = np.flatnonzero(~np.isnan(matrix[0]))
         measured = have[have < m]
         precision = np.linalg.inv(moments[np.ix_(have, have)])[:, : len(measured)]

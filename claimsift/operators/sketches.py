@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 from claimsift.functions.names import named, quoted
 from claimsift.functions.numbers import finite
 from claimsift.operators.cleaning import is_complete
-from claimsift.operators.reshape import aggregate_to_rows
+from claimsift.operators.reshape import aggregate_to_rows, spread_rows
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_SHARDS = 1000
+
+
+def _per_shard(df: DataFrame, sketch: str, count: str) -> DataFrame:
+    """``sketch<i>`` and ``count<i>`` of every column, from SQL in which ``{}`` stands for it.
+
+    A plain aggregate would leave one task to merge the sketches of all input partitions, which
+    for a large table is hundreds of gigabytes. This leaves it at most a thousand.
+    """
+    figures = []
+    for index, name in enumerate(map(quoted, df.columns)):
+        figures.append(F.expr(f"{sketch.format(name)} AS sketch{index}"))
+        figures.append(F.expr(f"{count.format(name)} AS count{index}"))
+    return df.groupBy((F.spark_partition_id() % _SHARDS).alias("shard")).agg(*figures)
+
 
 def approx_quantiles(
     df: DataFrame,
@@ -27,18 +42,25 @@ def approx_quantiles(
 ) -> DataFrame:
     """``column_name, percentile, n, value`` over each column's finite values.
 
-    The rank of ``value`` is off by at most ``rank_error * n``.
+    The rank of ``value`` is off by at most ``rank_error * n``. The sketches are randomised, and
+    sized so that this bound is more than ten standard errors away.
     """
-    shares = F.lit([percentile / 100 for percentile in percentiles])
-    accuracy = math.ceil(2 / rank_error)
     values = df.select(*(finite(named(name)).alias(name) for name in columns))
-    rows = []
-    for name in columns:
-        estimates = F.percentile_approx(named(name), shares, accuracy)
-        rows.append({"column_name": name, "n": F.count(named(name)), "estimates": estimates})
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    size = math.ceil(12 / rank_error)
+    sketch = f"kll_sketch_agg_double({{}}, {size})"
+    ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    rows = [
+        {
+            "column_name": name,
+            "n": F.sum(f"count{index}"),
+            "sketch": F.kll_merge_agg_double(f"sketch{index}", size),
+        }
+        for index, name in enumerate(columns)
+    ]
+    estimates = F.expr(f"if(n > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), NULL)")
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (
-        aggregate_to_rows(values, rows)
+        aggregate_to_rows(_per_shard(values, sketch, "count({})"), rows)
         .select("column_name", "n", F.explode(by_percentile).alias("percentile", "value"))
         .select("column_name", "percentile", "n", "value")
     )
@@ -51,15 +73,17 @@ def _fingerprint(name: str) -> Column:
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """``column_name``, its exact ``n_filled`` and an estimate ``n_distinct``, for every column."""
+    hashed = df.select(*map(_fingerprint, df.columns)).toDF(*df.columns)
+    shards = _per_shard(hashed, f"hll_sketch_agg({{}}, {_REGISTER_BITS})", "count({})")
     rows = [
         {
             "column_name": name,
-            "n_filled": F.count(named(name)),
-            "n_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(named(name), _REGISTER_BITS)),
+            "n_filled": F.expr(f"coalesce(sum(count{index}), 0)"),
+            "n_distinct": F.expr(f"hll_sketch_estimate(hll_union_agg(sketch{index}))"),
         }
-        for name in df.columns
+        for index, name in enumerate(df.columns)
     ]
-    return aggregate_to_rows(df.select(*map(_fingerprint, df.columns)).toDF(*df.columns), rows)
+    return aggregate_to_rows(shards, rows)
 
 
 def frequent_values(
@@ -75,20 +99,21 @@ def frequent_values(
     # A Misra-Gries sketch of m items miscounts by under 3.5 / m of the rows. Keeping that below
     # half the error lets a cut halfway between the two shares separate them.
     cut = share - error / 2
-    candidates, tracked = math.ceil(1 / (share - error)) + 1, math.ceil(7 / error)
-    sizes = (F.lit(candidates), F.lit(max(candidates, tracked)))
-    rows = [
-        {
-            "column_name": name,
-            "top": F.call_function("approx_top_k", named(name), *sizes).cast(
-                "array<struct<value: string, n: bigint>>"
-            ),
-            "total": F.count("*"),
-        }
-        for name in columns
-    ]
+    candidates = math.ceil(1 / (share - error)) + 1
+    tracked = max(candidates, math.ceil(7 / error))
+    shards = _per_shard(
+        df.select(*map(quoted, columns)), f"approx_top_k_accumulate({{}}, {tracked})", "count(*)"
+    )
+    rows = []
+    for index, name in enumerate(columns):
+        merged = f"approx_top_k_combine(sketch{index}, {tracked})"
+        top = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
+        entries = top.cast("array<struct<value: string, n: bigint>>")
+        rows.append({"column_name": name, "top": entries, "total": F.sum(f"count{index}")})
+    # Without a grouping key, a task that gets no sketch fails to combine them.
     return (
-        aggregate_to_rows(df, rows)
+        shards.groupBy(F.lit("all"))
+        .agg(spread_rows(rows))
         .select("column_name", F.inline("top"), "total")
         .where(F.col("value").isNotNull() & (F.col("n") >= cut * F.col("total")))
     )

@@ -36,6 +36,30 @@ def test_a_column_without_finite_values_has_no_quantiles(table):
     assert_rows(sketches.approx_quantiles(df, ["a", "b"], [50]), [("b", 50, 2, 2.0)])
 
 
+def test_sketches_of_an_empty_table(spark):
+    empty = spark.range(100).where("id % 200 = 199").selectExpr("id", "string(id) AS t")
+    assert_rows(sketches.approx_quantiles(empty, ["id"]), [])
+    assert_rows(sketches.approx_distinct(empty), [("id", 0, 0), ("t", 0, 0)])
+    assert_rows(sketches.frequent_values(empty, ["id", "t"]), [])
+
+
+def test_sketches_merge_when_some_tasks_have_none(table, as_if_large):
+    df = table("x bigint, t string, none string", [(7, "a", None)] * 2)
+    assert_rows(sketches.approx_quantiles(df, ["x"], [50]), [("x", 50, 2, 7.0)])
+    assert_rows(sketches.approx_distinct(df), [("x", 2, 1), ("t", 2, 1), ("none", 0, 0)])
+    assert_rows(sketches.frequent_values(df, df.columns), [("x", "7", 2, 2), ("t", "a", 2, 2)])
+
+
+def test_merging_with_empty_tasks_keeps_the_accuracy(spark, as_if_large):
+    n = 600_000
+    numbers = spark.range(0, n, 1, 3)
+    for row in sketches.approx_quantiles(numbers, ["id"], range(1, 100)).collect():
+        assert abs(row.value - row.percentile / 100 * n) <= 0.001 * n + 1
+    shifted = numbers.selectExpr(*(f"id + {step * n} AS c{step}" for step in range(20)))
+    errors = [row.n_distinct / n - 1 for row in sketches.approx_distinct(shifted).collect()]
+    assert np.sqrt(np.mean(np.square(errors))) <= 0.012
+
+
 def test_distinct_counts_are_close(spark, data_dir, duck):
     found = estimates.approx_distinct_counts(spark, data_dir).collect()
     assert [row.column_name for row in found] == CLAIM_SCHEMA.names

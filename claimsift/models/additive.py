@@ -41,8 +41,11 @@ class AdditiveModel:
         """
         terms = {field.name: field.terms(code) for code, field in encoding.fields.items()}
         inputs = F.expr(f"array({', '.join(term for some in terms.values() for term in some)})")
+        # Without its stated size, MLlib would first run a job just to look at one vector.
+        size = {"ml_attr": {"num_attrs": sum(map(len, terms.values()))}}
+        features = array_to_vector(inputs).alias("features", metadata=size)
         regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_LAST_STEP)
-        fitted = regression.fit(encoded.select("label", array_to_vector(inputs).alias("features")))
+        fitted = regression.fit(encoded.select("label", features))
         coefficients = iter(fitted.coefficients.toArray().tolist())
         weights = {name: [next(coefficients) for _ in terms[name]] for name in terms}
         typical = sum(field.average(weights[field.name]) for field in encoding.fields.values())

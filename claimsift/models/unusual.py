@@ -47,7 +47,7 @@ def rank_unusual(
     """
     encoding = Encoding.fit(df, measures, categories)
     encoded, unpack = encoding.encode(df), _unpacker(encoding)
-    products = _sum_products(encoded.select(*encoding.fields).dropna(), unpack)
+    products = _sum_products(encoded.select(*encoding.fields), unpack)
     finding = _assessor(encoding, unpack, products)(F.struct(*encoding.fields))
     assessed = encoded.withColumn("_finding", finding)
     return _with_rank(assessed.select(*map(quoted, keep), "_finding.*"))
@@ -72,11 +72,12 @@ def _unpacker(encoding: Encoding) -> Unpack:
 
 
 def _sum_products(codes: DataFrame, unpack: Unpack) -> np.ndarray:
-    """The matrix's transpose times itself, summed in each batch and then by Spark."""
+    """The products of the matrix's columns over its complete rows, summed batch by batch."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for matrix in map(unpack, batches):
-            sums = (matrix.T @ matrix).ravel()
+            complete = matrix[~np.isnan(matrix).any(axis=1)]
+            sums = (complete.T @ complete).ravel()
             yield pd.DataFrame({"cell": np.arange(sums.size), "n": sums})
 
     cells = tally(codes.mapInPandas(partial_sums, "cell bigint, n double"), "cell", weight="n")

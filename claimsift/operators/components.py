@@ -8,36 +8,28 @@ analysis", ICDE 2020.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.counting import tally
 from claimsift.operators.lookup import Lookup
-from claimsift.scratch import checkpoint, store, work_folder
-from claimsift.storage import child
-
-# Once contraction has left this few edges (under 1 MB), one task finishes sooner than the
-# cluster could schedule further steps.
-LEFTOVER_EDGES = 50_000
+from claimsift.scratch import checkpoint_measured
 
 
-def connected_components(edges: DataFrame, leftover_edges: int = LEFTOVER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the bigint edges ``a, b`` with a ``component``.
 
     The label is one of the component's nodes. Nodes linked only to themselves get no row.
     """
     steps: list[DataFrame] = []
-    with work_folder(edges.sparkSession, "components") as folder:
-        edges = store(_simple(edges), child(folder, "0"))
-        while edges.count() > leftover_edges:
-            ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-            leaders = Lookup(_choose_leaders(ends, seed=len(steps)), ["node"])
-            steps.append(leaders.table.drop("n"))
-            edges = store(_between_leaders(leaders.attach_to(ends)), child(folder, str(len(steps))))
-        labels = checkpoint(_label_leftover(edges))
+    edges, size = checkpoint_measured(_simple(edges), n=F.count("*"))
+    while size["n"]:
+        ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+        # A draw serves two steps: a star's hub joins its lowest leaf, which then takes in the rest.
+        leaders = Lookup(_choose_leaders(ends, seed=len(steps) // 2), ["node"])
+        steps.append(leaders.table.drop("n"))
+        edges, size = checkpoint_measured(_between_leaders(leaders.attach_to(ends)), n=F.count("*"))
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         labels = _label_followers(leaders, labels)
     return labels
@@ -75,24 +67,3 @@ def _label_followers(leaders: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "leader"))
     )
     return Lookup(per_leader, ["leader"]).attach_to(leaders).select("node", "component")
-
-
-def _label_leftover(edges: DataFrame) -> DataFrame:
-    """Union-find over the counted few edges that contraction has left."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "component": map(root, nodes)}, dtype="int64")
-
-    return edges.coalesce(1).mapInPandas(label, "node bigint, component bigint")

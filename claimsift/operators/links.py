@@ -6,18 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.names import named
-from claimsift.operators.components import LEFTOVER_EDGES, connected_components
+from claimsift.operators.components import connected_components
 from claimsift.operators.lookup import Lookup
 from claimsift.scratch import checkpoint
 
 
-def linked_groups(
-    df: DataFrame,
-    policy: str,
-    account: str,
-    affirmative: Column,
-    leftover_edges: int = LEFTOVER_EDGES,
-) -> DataFrame:
+def linked_groups(df: DataFrame, policy: str, account: str, affirmative: Column) -> DataFrame:
     """One row per policy with the group that chains of shared accounts put it in.
 
     Returns the policy, the group's least policy ``group_id``, and the group's ``n_policies``,
@@ -34,7 +28,7 @@ def linked_groups(
     paid = payments.where(F.col("account").isNotNull())
     shared = paid.groupBy("account").agg(F.count("*").alias("n"), F.min("node").alias("least"))
     edges = Lookup(shared.where("n > 1"), ["account"]).attach_to(paid)
-    components = connected_components(edges.selectExpr("least AS a", "node AS b"), leftover_edges)
+    components = connected_components(edges.selectExpr("least AS a", "node AS b"))
 
     sums = [F.sum(name).alias(name) for name in ("n_claims", "n_affirmative")]
     policies = checkpoint(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
@@ -131,3 +132,17 @@ def final_plan(df: DataFrame) -> str:
         skip_from = depth if "== Initial Plan ==" in line else None
         kept.append(line)
     return "\n".join(kept)
+
+
+def components_of(edges):
+    """The node sets of a graph's components, by flooding."""
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    while neighbours:
+        found, frontier = set(), {next(iter(neighbours))}
+        while frontier:
+            found |= frontier
+            frontier = set().union(*map(neighbours.pop, frontier)) - found
+        yield frozenset(found)

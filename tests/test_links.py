@@ -7,21 +7,7 @@ from claimsift.operators.components import connected_components
 from claimsift.operators.links import linked_groups
 from claimsift.queries import sql_parts
 from claimsift.queries.fraud import linked_policy_groups
-from tests.support import assert_rows
-
-
-def components_of(edges):
-    """The node sets of a graph's components, by flooding."""
-    neighbours = defaultdict(set)
-    for a, b in edges:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
-    while neighbours:
-        found, frontier = set(), {next(iter(neighbours))}
-        while frontier:
-            found |= frontier
-            frontier = set().union(*map(neighbours.pop, frontier)) - found
-        yield frozenset(found)
+from tests.support import assert_rows, components_of
 
 
 def groups_of(payments):
@@ -38,7 +24,7 @@ def groups_of(payments):
         yield from ((policy, *figures) for policy in policies)
 
 
-def test_contraction_alone_solves_chains_stars_and_cycles(table):
+def test_contraction_solves_chains_stars_and_cycles(table):
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(60)]
     edges += [(-(2**63), 1000 + leaf) for leaf in range(200)] + [(2**63 - 1, 1000)] * 2
@@ -46,7 +32,7 @@ def test_contraction_alone_solves_chains_stars_and_cycles(table):
     edges += [(3000, 3001), (3001, 3002), (3002, 3000)]
     graph = table("a bigint, b bigint", [*edges, (5000, 5000)])
     members = defaultdict(set)
-    for node, component in connected_components(graph, leftover_edges=0).collect():
+    for node, component in connected_components(graph).collect():
         members[component].add(node)
     assert all(label in nodes for label, nodes in members.items())
     assert set(map(frozenset, members.values())) == set(components_of(edges))
@@ -57,7 +43,7 @@ def test_groups_follow_chains_but_not_null_accounts_or_equal_numbers(table, as_i
     odd = [(1, None, True), (2, None, False), (3, 1, False), (3, 1, False), (None, 1, True)]
     payments = [*chain, *odd, (None, 500, True), (100, None, True)]
     df = table("policy bigint, account bigint, y boolean", payments)
-    groups = linked_groups(df, "policy", "account", F.col("y"), leftover_edges=8)
+    groups = linked_groups(df, "policy", "account", F.col("y"))
     assert_rows(groups, groups_of(payments))
 
 

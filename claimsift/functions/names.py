@@ -1,6 +1,6 @@
 """Referring to columns whose names come from a file's header."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,11 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """The lower-case ``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named
+from claimsift.functions.names import named, unused_name
 
 
 def row_weight(weight: str | None) -> Column:
@@ -44,4 +44,5 @@ def top_per_group(
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each group's first row in ``order``, whole; reduced before the shuffle like the above."""
     place = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    name = unused_name(df, "_place")
+    return df.withColumn(name, place).where(F.col(name) == 1).drop(name)

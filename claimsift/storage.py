@@ -26,6 +26,22 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, by which a task can open it."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file; there must be none at ``path``."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether there is a file or folder at a path or glob pattern."""
     system, location = resolve(spark, pattern)

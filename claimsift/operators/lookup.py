@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from claimsift.functions.names import named, quoted
 from claimsift.operators.reshape import union_all
 from claimsift.scratch import checkpoint_measured
+from claimsift.session import size_setting
 
 # A key is hot if it has more than one in this many rows, so fewer keys than this are hot.
 MAX_HOT_KEYS = 10_000
 
 
 class Lookup:
-    """A flat table with one row per key, stored and measured so that it can be joined safely.
+    """A table with one row per key, stored and measured so that it can be joined safely.
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the hot
     keys are: their rows stay where they lie, and the remaining rows shuffle evenly.
@@ -60,6 +60,25 @@ class Lookup:
             rows = self._join(rows, part, "left_anti")
         return union_all(matched)
 
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """All ``rows``, with the table's figures added; they are null for a key that it lacks.
+
+        The rows are scanned once, so any number of lookups can be chained. Rows of hot keys pass
+        the shuffle of a large table under a salt that scatters them.
+        """
+        figures = [name for name in self.table.columns if name not in (*self._keys, self._weight)]
+        small, *large = self._parts()
+        extended = self._join(rows, small, "left")
+        for part in large:
+            scattered = F.xxhash64(*map(quoted, rows.columns)).bitwiseOR(1)
+            salted = extended.withColumn("_salt", F.nvl2(named(self._weight), scattered, F.lit(0)))
+            cold = part.select(*map(quoted, self._keys), F.struct(*map(quoted, figures)), F.lit(0))
+            cold = cold.toDF(*self._keys, "_cold", "_salt")
+            either = {name: F.coalesce(named(name), F.col("_cold")[name]) for name in figures}
+            joined = self._join(salted, cold, "left", "_salt")
+            extended = joined.withColumns(either).drop("_salt", "_cold")
+        return extended.drop(self._weight)
+
     def exclude_from(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not in the table."""
         for part in self._parts():
@@ -67,26 +86,24 @@ class Lookup:
         return rows
 
     def _parts(self) -> list[DataFrame]:
-        if (self._size["bytes"] or 0) <= _broadcast_threshold(self.table.sparkSession):
+        threshold = size_setting(self.table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        if (self._size["bytes"] or 0) <= threshold:
             return [F.broadcast(self.table)]
         is_hot = named(self._weight) > (self._size["weight"] or 0) / MAX_HOT_KEYS
         return [F.broadcast(self.table.where(is_hot)), self.table.where(~is_hot).hint("merge")]
 
-    def _join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        aliases = {key: f"_key{index}" for index, key in enumerate(self._keys)}
+    def _join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *more: str) -> DataFrame:
+        aliases = {key: f"_key{index}" for index, key in enumerate([*self._keys, *more])}
         same_key = reduce(and_, (named(key).eqNullSafe(F.col(aliases[key])) for key in aliases))
         return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row in memory: eight bytes for each field and the null flags, plus its text."""
-    texts = (quoted(f.name) for f in table.schema if isinstance(f.dataType, StringType))
-    lengths = (f"coalesce(octet_length({name}), 0)" for name in texts)
-    return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths]))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit for broadcasts in bytes, from a setting such as ``10MB`` or ``-1``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    """About a row's size in memory: eight bytes per field and for the null flags, and its text."""
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(f"coalesce(2 * octet_length(to_json({quoted(field.name)})), 0)")
+    return F.expr(" + ".join(sizes))

@@ -1,7 +1,8 @@
 """Comparing deliveries with themselves and with each other.
 
-Rows are compared by value, with null equal to null and NaN to NaN. Copies collapse before the
-shuffle and a case's versions are counted in partial aggregates, so no case is ever gathered.
+Rows are compared by a SHA-256 of their values, with null equal to null and NaN to NaN, so that no
+wide row is shuffled. Copies collapse before the shuffle and a case's versions are counted in
+partial aggregates, so no case is ever gathered.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.digests import row_digest
 from claimsift.functions.names import named, quoted
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.ordered import cumulate_buckets, zoom_in
@@ -30,13 +32,15 @@ def repeated_cases(
     (different contents, whenever received), ``label_conflict``, ``first_received`` and
     ``last_received``.
 
-    The keys alone are counted first, so that only the few repeated cases are compared in full.
+    The keys alone are counted first, so that only the few repeated cases are compared.
     """
     sizes = df.where(named(key).isNotNull()).groupBy(quoted(key)).agg(F.count("*").alias("_size"))
     repeated = Lookup(sizes.where("_size > 1"), [key], weight="_size")
-    content = [quoted(name) for name in df.columns if name != received]
+    digest = row_digest(df, [name for name in df.columns if name != received]).alias("_digest")
+    narrow = df.where(named(key).isNotNull()).select(*map(quoted, (key, label, received)), digest)
+    content = [quoted(key), quoted(label), "_digest"]
     distinct_rows = (
-        repeated.attach_to(df.where(named(key).isNotNull()))
+        repeated.attach_to(narrow)
         .groupBy(*content, named(received).alias("_received"))
         .agg(F.count("*").alias("_rows"))
     )
@@ -78,12 +82,8 @@ def diff_cases(
     the case, or ``changed``.
     """
     content = [name for name in old.columns if name not in ignore]
-    versions = (
-        _both(old, new, content)
-        .where(named(key).isNotNull())
-        .groupBy(*map(quoted, content))
-        .agg(*_count_sides())
-    )
+    rows = _both(old, new, content).where(named(key).isNotNull())
+    versions = rows.groupBy(quoted(key), row_digest(rows, content)).agg(*_count_sides())
     n_old, n_new = F.sum("_old"), F.sum("_new")
     status = (
         F.when(n_new == 0, "only_old")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.names import quoted
 from claimsift.functions.numbers import is_finite
 from claimsift.models.additive import AdditiveModel
-from claimsift.models.encoding import Encoding
+from claimsift.models.encoding import Encoding, Regularisation
 from claimsift.models.training import TEST, TRAIN, split_by_date
 
 log = logging.getLogger(__name__)
@@ -31,14 +31,14 @@ def _has_amount() -> Column:
     return is_finite(F.col(AMOUNT)) & (F.col(AMOUNT) > 0)
 
 
-def fit_amount_model(claims: DataFrame) -> AdditiveModel:
+def fit_amount_model(claims: DataFrame, limits: Regularisation = Regularisation()) -> AdditiveModel:
     """A linear model of the logarithm of the finite, positive amounts, fitted in one pass.
 
     Damage is a share of the vehicle's value, which makes it additive in logarithms. The estimate
     is thus a median rather than a mean, and a few mistyped amounts barely move it.
     """
     costed = claims.where(_has_amount())
-    encoding = Encoding.fit(costed, MEASURES, CATEGORIES)
+    encoding = Encoding.fit(costed, MEASURES, CATEGORIES, limits)
     encoded = encoding.encode(costed).select(*encoding.fields, F.log(AMOUNT).alias("label"))
     return AdditiveModel.fit(encoded, encoding, "gaussian")
 
@@ -58,13 +58,15 @@ class AmountBacktest:
     mean_absolute_error: float | None
 
 
-def backtest_amount_model(claims: DataFrame, first_test_day: date) -> AmountBacktest:
+def backtest_amount_model(
+    claims: DataFrame, first_test_day: date, limits: Regularisation = Regularisation()
+) -> AmountBacktest:
     """Learn from the incidents before a day, and test on those from that day on."""
     split = F.col("split")
     marked = claims.withColumn(
         "split", split_by_date(_has_amount(), F.col("incident_date"), first_test_day)
     )
-    model = fit_amount_model(marked.where(split == TRAIN))
+    model = fit_amount_model(marked.where(split == TRAIN), limits)
     estimated = estimate_amounts(model, marked)
     miss = F.abs(F.col("predicted") - F.col(AMOUNT))
     (error,) = estimated.where(split == TEST).agg(F.avg(miss)).first()

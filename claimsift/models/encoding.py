@@ -11,18 +11,28 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.errors import EmptyDataset
 from claimsift.functions.names import quoted
-from claimsift.operators.counting import tally
-from claimsift.operators.distributions import most_frequent, value_counts
+from claimsift.operators.counting import overall, tally
+from claimsift.operators.distributions import value_counts
 from claimsift.session import side_by_side
 
-MAX_DEVIATIONS = 4
-MAX_VALUES = 30
-MIN_SHARE = 0.005
+
+@dataclass(frozen=True)
+class Regularisation:
+    """How much a model may read into extreme and rare values.
+
+    Attributes:
+        max_deviations: a measure further than this from the mean counts as this far, so that the
+            fitted curve is never followed far beyond the data.
+        min_share: a category's value gets a weight of its own if it has this share of the rows.
+    """
+
+    max_deviations: float = 4.0
+    min_share: float = 0.001
 
 
 def _logarithm(name: str) -> str:
@@ -45,12 +55,13 @@ class Measure:
     name: str
     centre: float
     spread: float
+    limit: float = Regularisation.max_deviations
 
     def code(self) -> Column:
         """The clipped standard score; null if the value is missing."""
         log = _logarithm(self.name)
         score = f"({log} - {self.centre!r}D) * {1 / self.spread!r}D"
-        clipped = f"greatest(least({score}, {MAX_DEVIATIONS}D), -{MAX_DEVIATIONS}D)"
+        clipped = f"greatest(least({score}, double('{self.limit}')), -double('{self.limit}'))"
         return F.expr(_if_finite(log, clipped))
 
     def terms(self, code: str) -> list[str]:
@@ -107,18 +118,21 @@ class Encoding:
     categories: list[Category]
 
     @classmethod
-    def fit(cls, df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
+    def fit(
+        cls,
+        df: DataFrame,
+        measures: Sequence[str],
+        categories: Sequence[str],
+        limits: Regularisation = Regularisation(),
+    ) -> Encoding:
         """Learn scales and common values, reading each field once; one with neither is left out."""
         logs = (_if_finite(_logarithm(name), _logarithm(name)) for name in measures)
-        scales = df.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in logs))
-        (n_rows, *fitted), leaders = side_by_side(
-            df.sparkSession, scales.first, lambda: _leading_values(df, categories)
-        )
-        vocabularies = (_category(name, leaders, n_rows) for name in categories)
-        encoding = cls(
-            [_measure(name, *scale) for name, scale in zip(measures, fitted) if None not in scale],
-            [category for category in vocabularies if category.values],
+        scales = df.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs))
+        fitted, vocabularies = side_by_side(
+            df.sparkSession, scales.first, lambda: _vocabularies(df, categories, limits.min_share)
         )
+        scaled = ((name, *scale) for name, scale in zip(measures, fitted) if None not in scale)
+        encoding = cls([_measure(*field, limits.max_deviations) for field in scaled], vocabularies)
         if not encoding.fields:
             raise EmptyDataset("there is no value to learn from")
         return encoding
@@ -141,20 +155,21 @@ class Encoding:
         return df.withColumns({code: field.code() for code, field in self.fields.items()})
 
 
-def _measure(name: str, centre: float, spread: float) -> Measure:
+def _measure(name: str, centre: float, spread: float, limit: float) -> Measure:
     is_constant = spread < 1e-9
-    return Measure(name, centre, 1.0 if is_constant else spread)
+    return Measure(name, centre, 1.0 if is_constant else spread, limit)
 
 
-def _leading_values(df: DataFrame, categories: Sequence[str]) -> list[Row]:
-    """The most frequent values of each category, at most ``MAX_VALUES`` of them, in rank order."""
+def _vocabularies(df: DataFrame, categories: Sequence[str], min_share: float) -> list[Category]:
+    """The categories that have common values, of which there are at most ``1 / min_share`` each."""
     if not categories:
         return []
     plain = F.expr(_plain_text("value")).alias("value")
     counts = tally(value_counts(df, categories), "column_name", plain, weight="n")
-    return sorted(most_frequent(counts, MAX_VALUES).collect(), key=lambda row: row.rank)
-
-
-def _category(name: str, leaders: Sequence[Row], n_rows: int) -> Category:
-    common = [row for row in leaders if row.column_name == name and row.n >= MIN_SHARE * n_rows]
-    return Category(name, [row.value for row in common], [row.n / n_rows for row in common])
+    share = F.col("n") * len(categories) / overall(counts, F.sum("n"))
+    common = counts.withColumn("share", share).where(F.col("share") >= min_share).dropna()
+    found = {name: Category(name, [], []) for name in categories}
+    for row in sorted(common.collect(), key=lambda row: (-row.n, row.value)):
+        found[row.column_name].values.append(row.value)
+        found[row.column_name].shares.append(row.share)
+    return [category for category in found.values() if category.values]

@@ -14,9 +14,10 @@ from claimsift.functions.names import named, quoted
 from claimsift.functions.numbers import percent
 from claimsift.functions.wide import unfused
 from claimsift.models.additive import AdditiveModel
-from claimsift.models.encoding import Encoding
+from claimsift.models.encoding import Encoding, Regularisation
 from claimsift.models.training import TEST, TRAIN, cached, split_by_date
 from claimsift.operators.counting import overall
+from claimsift.operators.ordered import running_totals
 from claimsift.operators.reshape import array_of_rows
 from claimsift.scratch import checkpoint
 
@@ -37,8 +38,6 @@ CATEGORIES = ("incident_type", "severity", "police_report", "car_type", "witness
 REASONS = 3
 THRESHOLD_STEPS = 20
 
-_SCORE_STEPS = 1000
-
 
 def _is_clear() -> Column:
     return F.col("fraud_reported").isin("Y", "N")
@@ -52,13 +51,13 @@ def _probability(log_odds: Column) -> Column:
     return (1 / (1 + F.exp(-log_odds))).alias("score")
 
 
-def fit_fraud_model(claims: DataFrame) -> AdditiveModel:
+def fit_fraud_model(claims: DataFrame, limits: Regularisation = Regularisation()) -> AdditiveModel:
     """A logistic model of the claims whose verdict is exactly ``Y`` or ``N``.
 
     Identifiers, sex and place of residence are not among its fields.
     """
     labelled = claims.where(_is_clear())
-    encoding = Encoding.fit(labelled, MEASURES, CATEGORIES)
+    encoding = Encoding.fit(labelled, MEASURES, CATEGORIES, limits)
     with cached(encoding.encode(labelled).select(*encoding.fields, _label())) as encoded:
         return AdditiveModel.fit(encoded, encoding, "binomial")
 
@@ -101,15 +100,14 @@ def score_reasons(
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a ``Y`` claim scores above an ``N`` one; ``None`` unless both occur.
 
-    Scores are compared in a thousand steps, so that only their counts leave the cluster.
+    It is exact, with ties counted half. The distinct scores are put in order by many tasks.
     """
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
+    counts = scored.groupBy(F.lit("score").alias("ranking"), F.col("score").alias("value")).agg(
         *(F.count_if(F.col("fraud_reported") == verdict).alias(verdict) for verdict in "YN")
     )
-    counts = steps.toArrow().sort_by("step")
-    frauds, others = (counts[verdict].to_numpy().astype(float) for verdict in "YN")
-    pairs = frauds.sum() * others.sum()
-    return float(frauds @ (others.cumsum() - others / 2) / pairs) if pairs else None
+    ranked = running_totals(counts, ["ranking"], ["N"])
+    wins, pairs = "sum(Y * (N_through - N / 2))", "double(sum(Y)) * sum(N)"
+    return ranked.selectExpr(f"try_divide({wins}, {pairs})").first()[0]
 
 
 def threshold_table(scored: DataFrame, steps: int = THRESHOLD_STEPS) -> DataFrame:
@@ -146,13 +144,15 @@ class FraudBacktest:
     area_under_roc: float | None
 
 
-def backtest_fraud_model(claims: DataFrame, first_test_day: date) -> FraudBacktest:
+def backtest_fraud_model(
+    claims: DataFrame, first_test_day: date, limits: Regularisation = Regularisation()
+) -> FraudBacktest:
     """Learn from the incidents before a day, and test on those from that day on."""
     split = F.col("split")
     marked = claims.withColumn(
         "split", split_by_date(_is_clear(), F.col("incident_date"), first_test_day)
     )
-    model = fit_fraud_model(marked.where(split == TRAIN))
+    model = fit_fraud_model(marked.where(split == TRAIN), limits)
     scored = score_claims(model, marked)
     area = area_under_roc(scored.where(split == TEST))
     log.info("Area under the ROC curve from %s on: %s", first_test_day, area)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.names import named
 from claimsift.functions.numbers import is_finite
-from claimsift.scratch import checkpoint_measured
+from claimsift.scratch import checkpoint
 
 SEGMENTS = 5
 
 _CELLS_PER_DEVIATION = 10
-_MIN_CELLS_PER_SEGMENT = 10
+_QUANTILES = [step / 10 for step in range(1, 10)]
 
 
 def segment_rows(
@@ -30,18 +30,15 @@ def segment_rows(
     are numbered in the order of their centres.
 
     All rows are first summed into cells a tenth of a deviation wide, and k-means iterates over
-    the cells' weighted means. The rows themselves are scanned three times, however long it takes
-    to converge.
+    the cells' weighted means. Cells are also cut at each measure's deciles, so that an extreme
+    value can't squeeze all others into one. The rows themselves are scanned three times, however
+    long it takes to converge.
     """
     usable = df.where(reduce(and_, (is_finite(named(name)) for name in measures)))
-    scores = _standard_scores(usable, measures)
-    if not scores:
+    if not (axes := list(_axes(usable, measures))):
         return usable.withColumn("segment", F.lit(0))
-    cells = [F.floor(score * _CELLS_PER_DEVIATION) for score in scores]
-    points, n_points = _weighted_means(usable, scores, cells)
-    if n_points < _MIN_CELLS_PER_SEGMENT * k:
-        # Extreme values have squeezed all others into a few cells, or there are few points.
-        points, _ = _weighted_means(usable, scores, scores)
+    scores, cells = zip(*axes)
+    points = _weighted_means(usable, scores, cells)
     fitted = KMeans(k=k, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     distances = F.array(*(_squared_distance(scores, centre) for centre in centres))
@@ -49,23 +46,26 @@ def segment_rows(
     return usable.withColumn("segment", nearest.cast("int"))
 
 
-def _standard_scores(df: DataFrame, measures: Sequence[str]) -> list[Column]:
+def _axes(df: DataFrame, measures: Sequence[str]) -> Iterator[tuple[Column, Column]]:
+    """The standard score and the cell of each measure that varies."""
     values = [named(name).cast("double") for name in measures]
-    scales = df.agg(
-        *(F.struct(F.min(v) < F.max(v), F.avg(v), F.stddev_samp(v)) for v in values)
-    ).first()
-    return [(v - mean) / std for v, (varies, mean, std) in zip(values, scales) if varies]
+    figures = (
+        (F.min(v) < F.max(v), F.avg(v), F.stddev_samp(v), F.percentile_approx(v, _QUANTILES, 100))
+        for v in values
+    )
+    scales = df.agg(*(F.struct(*some) for some in figures)).first()
+    for value, (varies, mean, std, deciles) in zip(values, scales):
+        if varies:
+            score, cuts = (value - mean) / std, ((value > cut).cast("int") for cut in deciles)
+            yield score, sum(cuts, F.floor(score * _CELLS_PER_DEVIATION))
 
 
-def _weighted_means(
-    df: DataFrame, scores: Sequence[Column], cells: Sequence[Column]
-) -> tuple[DataFrame, int]:
+def _weighted_means(df: DataFrame, scores: Sequence[Column], cells: Sequence[Column]) -> DataFrame:
     means = df.groupBy(*(cell.alias(f"cell{index}") for index, cell in enumerate(cells))).agg(
         array_to_vector(F.array(*map(F.avg, scores))).alias("features"),
         F.count("*").alias("weight"),
     )
-    points, size = checkpoint_measured(means.select("features", "weight"), n=F.count("*"))
-    return points, size["n"]
+    return checkpoint(means.select("features", "weight"))
 
 
 def _squared_distance(scores: Sequence[Column], centre: Sequence[float]) -> Column:

@@ -1,150 +1,204 @@
 """Ranking claims by how unlikely their combination of values is, without labels.
 
-A claim's surprise has two parts, both in natural logarithms of probability:
+A claim's surprise has three parts, all in natural logarithms of probability:
 
 * Half the squared Mahalanobis distance of its measures from those usual for its categories.
   Cosmetic damage that costs half the car's value stands out, although neither fact is rare.
+* For each of its categories, how much rarer its value is than the most common one.
 * For each two of its categories, how much rarer they are together than by chance, such as broken
   glass that writes a car off.
 
-Both follow from one matrix of sums of products, whose size depends only on the fields.
+Nothing is clipped or pooled. Values and pairs are counted in full and joined back, so a category
+may have any number of values, and every row teaches about the fields that it has.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.errors import EmptyDataset
-from claimsift.functions.names import quoted
-from claimsift.models.encoding import Encoding
+from claimsift.functions.names import named, quoted
+from claimsift.functions.numbers import finite
 from claimsift.operators.counting import tally
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.ordered import running_totals
 from claimsift.scratch import checkpoint
+from claimsift.tasks import ship_library
 
-# Turns a batch of codes into a matrix: a score per measure, an indicator per category value and
-# a last column of ones. The columns of a missing field are NaN.
-Unpack = Callable[[pd.DataFrame], np.ndarray]
-
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
 # Keeps a measure that is constant, or follows exactly from others, from dividing by zero.
 _MIN_VARIANCE = 1e-4
 
 
 def rank_unusual(
-    df: DataFrame, measures: Sequence[str], categories: Sequence[str], keep: Sequence[str]
+    df: DataFrame,
+    measures: Sequence[str],
+    categories: Sequence[str],
+    keep: Sequence[str],
+    prior_rows: int = 20,
+    outlier_score: float = 10.0,
+    passes: int = 3,
 ) -> DataFrame:
     """Every row's ``keep`` columns with its ``surprise, odd_field, usual_value`` and ``rank``.
 
     The odd field is the one behind most of the surprise. If it is a measure, its usual value is
     what the other fields suggest. Rank 1 is the most unusual, and equal surprises share a rank.
     A claim with missing fields is assessed on those it has.
+
+    Args:
+        prior_rows: a category's value needs about this many rows to say what is usual for it.
+        outlier_score: in learning, a row this many robust deviations out counts half, and one far
+            beyond hardly at all, so that it can't make itself look usual.
+        passes: the passes of expectation-maximisation that fill in missing fields.
     """
-    encoding = Encoding.fit(df, measures, categories)
-    encoded, unpack = encoding.encode(df), _unpacker(encoding)
-    products = _sum_products(encoded.select(*encoding.fields), unpack)
-    finding = _assessor(encoding, unpack, products)(F.struct(*encoding.fields))
-    assessed = encoded.withColumn("_finding", finding)
-    return _with_rank(assessed.select(*map(quoted, keep), "_finding.*"))
+    texts = (F.lower(F.trim(named(name).cast("string"))) for name in categories)
+    rows = df.select(
+        *map(quoted, keep),
+        F.array(*texts).alias("_profile"),
+        F.array(*(F.asinh(finite(named(name))) for name in measures)).alias("_logs"),
+    )
+    centres, spreads = _robust_scales(rows, len(measures))
+    scores = ((F.col("_logs")[n] - centres[n]) / spreads[n] for n in range(len(measures)))
+    rows = rows.withColumn("_scores", F.array(*scores))
+    profiles = _describe_profiles(rows, len(measures), len(categories), prior_rows)
+    encoded = (
+        Lookup(profiles, ["_profile"], weight="_n")
+        .attach_to(rows)
+        .withColumn("_vector", F.concat("_scores", "_usual", F.array(F.lit(1.0))))
+    )
+    ship_library(df.sparkSession)
+    moments = np.eye(len(measures) * (1 + len(categories)) + 1)
+    for _ in range(passes):
+        moments = _expected_moments(encoded, moments, len(measures), outlier_score)
+    names = np.array([*measures, *categories])
 
+    @F.pandas_udf("surprise double, odd_field string, usual_value double")
+    def assess(vectors: pd.Series, rarities: pd.Series) -> pd.DataFrame:
+        distance, blame, usual = _compare(np.stack(vectors), moments, len(measures))
+        rarity = np.stack(rarities)
+        blame = np.hstack([blame / 2, rarity])
+        usual = np.hstack([np.sinh(centres + spreads * usual), np.full_like(rarity, np.nan)])
+        oddest = blame.argmax(axis=1)
+        finding = {
+            "surprise": (distance / 2 + rarity.sum(axis=1)).round(3),
+            "odd_field": np.where(blame.any(axis=1), names[oddest], None),
+            "usual_value": usual[np.arange(len(usual)), oddest],
+        }
+        return pd.DataFrame(finding)
 
-def _owners(encoding: Encoding) -> np.ndarray:
-    """The index of the field behind each column of the matrix, but for the ones."""
-    widths = [1] * len(encoding.measures) + [field.n_levels for field in encoding.categories]
-    return np.repeat(np.arange(len(widths)), widths)
+    assessed = encoded.withColumn("_finding", assess("_vector", "_rarities"))
+    return _with_rank(assessed.select(*map(quoted, keep), "_finding.*"))
 
 
-def _unpacker(encoding: Encoding) -> Unpack:
-    owners, m = _owners(encoding), len(encoding.measures)
-    levels = np.array([level for field in encoding.categories for level in range(field.n_levels)])
+def _robust_scales(rows: DataFrame, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """About the median and the deviation of each measure's logarithm, from its quartiles."""
+    quartiles = (F.percentile_approx(F.col("_logs")[n], [0.25, 0.5, 0.75], 1000) for n in range(m))
+    n_rows, *found = rows.agg(F.count("*"), *quartiles).first()
+    if not n_rows:
+        raise EmptyDataset("there is no row to learn from")
+    low, middle, high = np.array([three or [0.0] * 3 for three in found]).T
+    return middle, np.where(high > low, (high - low) / _NORMAL_QUARTILE_RANGE, 1.0)
 
-    def unpack(codes: pd.DataFrame) -> np.ndarray:
-        scores, repeated = np.hsplit(codes.to_numpy(float, na_value=np.nan)[:, owners], [m])
-        indicators = np.where(np.isnan(repeated), np.nan, repeated == levels)
-        return np.hstack([scores, indicators, np.ones((len(codes), 1))])
 
-    return unpack
+def _describe_profiles(rows: DataFrame, m: int, c: int, prior_rows: int) -> DataFrame:
+    """Per combination of categories, their ``_rarities`` and the ``_usual`` scores for each.
 
+    The first ``c`` cells of a profile are its single values, and the others their pairs.
+    """
+    cells = [*((a, a) for a in range(c)), *combinations(range(c), 2)]
+    totals = (f"{kind}(_scores[{n}]) AS {kind}{n}" for n in range(m) for kind in ("sum", "count"))
+    profiles = checkpoint(
+        rows.groupBy("_profile").agg(F.count("*").alias("_n"), *map(F.expr, totals))
+    )
+    values = ", ".join(f"array(_profile[{a}], _profile[{b}])" for a, b in cells)
+    spread = profiles.selectExpr("*", f"posexplode(array({values})) AS (cell, values)")
+    trust = f"(sum(_n) - 1) / (sum(_n) + {prior_rows})"
+    means = ", ".join(f"zeroifnull(try_divide(sum(sum{n}), sum(count{n})))" for n in range(m))
+    counted = Lookup(
+        spread.groupBy("cell", "values").agg(
+            F.count("*").alias("n_profiles"),
+            F.sum("_n").cast("double").alias("n"),
+            F.expr(f"transform(array({means}), x -> nvl2(values[0], x * {trust}, NULL)) AS means"),
+        ),
+        ["cell", "values"],
+        weight="n_profiles",
+    )
+    commonest = (F.max(F.when(F.col("cell") == a, F.col("n"))) for a in range(c))
+    n_rows, *most = counted.table.agg(F.sum("n") / len(cells), *commonest).first()
+    terms = [[f"nvl2(_profile[{a}], ln({most[a]}D / cells[{a}].n), 0D)"] for a in range(c)]
+    for cell, (a, b) in enumerate(cells[c:], c):
+        gap = f"ln((cells[{a}].n * cells[{b}].n / {n_rows}D + 1) / (cells[{cell}].n + 1))"
+        for field in (a, b):
+            terms[field].append(f"nvl2(_profile[{a}] || _profile[{b}], greatest({gap} / 2, 0), 0D)")
+    entry = F.expr(f"(cell, n, if(cell < {c}, means, array()) AS means)")
+    return (
+        counted.attach_to(spread)
+        .groupBy("_profile", "_n")
+        .agg(F.sort_array(F.collect_list(entry)))
+        .toDF("_profile", "_n", "cells")
+        .selectExpr(
+            "_profile",
+            "_n",
+            "flatten(cells.means) AS _usual",
+            f"array({', '.join(map(' + '.join, terms))}) AS _rarities",
+        )
+    )
 
-def _sum_products(codes: DataFrame, unpack: Unpack) -> np.ndarray:
-    """The products of the matrix's columns over its complete rows, summed batch by batch."""
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for matrix in map(unpack, batches):
-            complete = matrix[~np.isnan(matrix).any(axis=1)]
-            sums = (complete.T @ complete).ravel()
-            yield pd.DataFrame({"cell": np.arange(sums.size), "n": sums})
+def _alike(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that lack the same columns, with the columns that they have."""
+    patterns = pd.DataFrame(np.packbits(np.isnan(matrix), axis=1))
+    for rows in patterns.groupby(list(patterns.columns)).indices.values():
+        yield rows, np.flatnonzero(~np.isnan(matrix[rows[0]]))
 
-    cells = tally(codes.mapInPandas(partial_sums, "cell bigint, n double"), "cell", weight="n")
-    sums = cells.toArrow().sort_by("cell")["n"].to_numpy()
-    if not sums.any():
-        raise EmptyDataset("no row has all the fields")
-    return sums.reshape(math.isqrt(sums.size), -1)
 
+def _expected_moments(
+    encoded: DataFrame, moments: np.ndarray, m: int, outlier_score: float
+) -> np.ndarray:
+    """The mean products of the vectors, with gaps filled as the present ``moments`` suggest."""
 
-def _pair_rarity(together: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For values of two categories, the log of how much rarer they are together than by chance.
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(moments)
+        for batch in batches:
+            matrix = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(moments))
+            weights = 1 / (1 + (np.nan_to_num(abs(matrix[:, :m])).max(axis=1) / outlier_score) ** 4)
+            for rows, have in _alike(matrix):
+                known = matrix[np.ix_(rows, have)]
+                fill = np.linalg.solve(moments[np.ix_(have, have)], moments[have])
+                sums += fill.T @ (known.T * weights[rows] @ known) @ fill
+                sums += weights[rows].sum() * (moments - moments[:, have] @ fill)
+        yield pa.record_batch({"cell": np.arange(sums.size), "n": sums.ravel()})
 
-    ``together`` holds the products of the indicators and the ones, which count rows.
-    """
-    alone, n_rows = together[-1, :-1], together[-1, -1]
-    rarity = np.log((np.outer(alone, alone) / n_rows + 1) / (together[:-1, :-1] + 1))
-    return np.maximum(rarity, 0) * (owners[:, None] != owners)
+    partial = encoded.select("_vector").mapInArrow(partial_sums, "cell bigint, n double")
+    sums = tally(partial, "cell", weight="n").toArrow().sort_by("cell")["n"].to_numpy()
+    return sums.reshape(moments.shape) / sums[-1] + _MIN_VARIANCE * np.eye(len(moments))
 
 
-def _assessor(encoding: Encoding, unpack: Unpack, products: np.ndarray) -> Callable[..., Column]:
-    """A vectorised function from a struct of codes to the finding about that row.
+def _compare(matrix: np.ndarray, moments: np.ndarray, m: int) -> tuple[np.ndarray, ...]:
+    """Each row's squared distance, and the blame and the usual score of each of its measures.
 
-    It refers to nothing else in this package, so executors don't need the package installed.
+    A measure's pull, divided by its own precision, is its residual in a regression on all other
+    known fields. Its blame is that residual's squared standard score.
     """
-    owners, m = _owners(encoding), len(encoding.measures)
-    names = np.array([field.name for field in encoding.fields.values()])
-    centres = np.array([field.centre for field in encoding.measures])
-    spreads = np.array([field.spread for field in encoding.measures])
-    rarity = _pair_rarity(products[m:, m:], owners[m:])
-    n_rows = products[-1, -1]
-    ridge = np.where(np.arange(len(products)) < m, _MIN_VARIANCE, 1 / n_rows)
-    moments = products / n_rows + np.diag(ridge)
-
-    def compare(matrix: np.ndarray) -> dict[str, np.ndarray]:
-        """Assess rows that all lack the same fields.
-
-        A measure's pull, divided by its own precision, is its residual in a regression on all
-        other known fields. Its blame is that residual's squared standard score.
-        """
-        have = np.flatnonzero(~np.isnan(matrix[0]))
-        measured = have[have < m]
-        precision = np.linalg.inv(moments[np.ix_(have, have)])[:, : len(measured)]
-        own = precision[: len(measured)]
-        pulls = matrix[:, have] @ precision
-        distance = np.sum(pulls @ np.linalg.inv(own) * pulls, axis=1)
-
-        indicators = np.nan_to_num(matrix[:, m:-1])
-        blame = (indicators @ rarity * indicators) @ np.eye(len(names))[owners[m:]]
-        surprise = (distance + blame.sum(axis=1)) / 2
-        blame[:, measured] = pulls**2 / own.diagonal()
-        usual = np.full_like(blame, np.nan)
-        usual_scores = matrix[:, measured] - pulls / own.diagonal()
-        usual[:, measured] = np.sinh(centres[measured] + spreads[measured] * usual_scores)
-        oddest = blame.argmax(axis=1)
-        return {
-            "surprise": surprise.round(3),
-            "odd_field": np.where(blame.any(axis=1), names[oddest], None),
-            "usual_value": usual[np.arange(len(usual)), oddest],
-        }
-
-    @F.pandas_udf("surprise double, odd_field string, usual_value double")
-    def assess(codes: pd.DataFrame) -> pd.DataFrame:
-        matrix = unpack(codes)
-        alike = codes.isna().groupby(list(codes.columns)).indices.values()
-        return pd.concat(pd.DataFrame(compare(matrix[rows]), rows) for rows in alike).sort_index()
-
-    return assess
+    distance, blame = np.zeros(len(matrix)), np.zeros((len(matrix), m))
+    usual = np.full_like(blame, np.nan)
+    for rows, have in _alike(matrix):
+        measured = np.ix_(rows, have[have < m])
+        precision = np.linalg.inv(moments[np.ix_(have, have)])[:, have < m]
+        own = precision[have < m]
+        pulls = matrix[np.ix_(rows, have)] @ precision
+        distance[rows] = np.sum(pulls @ np.linalg.inv(own) * pulls, axis=1)
+        blame[measured] = pulls**2 / own.diagonal()
+        usual[measured] = matrix[measured] - pulls / own.diagonal()
+    return distance, blame, usual
 
 
 def _with_rank(assessed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from claimsift.layouts import CLAIM_SCHEMA
 from claimsift.models import fraud_score
 from claimsift.models.additive import AdditiveModel
 from claimsift.models.amount import backtest_amount_model
+from claimsift.models.encoding import Encoding, Regularisation
 from claimsift.models.segments import segment_rows
 from claimsift.models.unusual import rank_unusual
 from claimsift.queries import learned
@@ -44,7 +45,7 @@ def test_the_fraud_model_is_calibrated_and_beats_severity_on_later_claims(backte
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     area = area_under_roc(test.score, test.fraud_reported == "Y")
     assert area >= severity_baseline(train, test) + 0.02
-    assert backtest.area_under_roc == pytest.approx(area, abs=0.002)
+    assert backtest.area_under_roc == pytest.approx(area, abs=1e-12)
     assert train.score.mean() == pytest.approx((train.fraud_reported == "Y").mean(), abs=0.005)
     assert scored.score.between(0, 1).all()
 
@@ -210,3 +211,36 @@ def test_mistyped_amounts_are_among_the_most_unusual_claims(spark, data_dir):
     ranks = ranked.join(mistyped, ["case_id", "total_claim_amount"], "left_semi")
     assert ranked.count() == claims.count()
     assert ranks.agg(F.max("rank")).first()[0] <= 0.02 * claims.count()
+
+
+def test_more_extreme_and_unseen_values_are_more_unusual(spark, data_dir):
+    claims = raw_claims(spark, data_dir)
+    plain = claims.dropna().where("total_claim_amount BETWEEN 1000 AND 9000").first().asDict()
+    changes = [{}, {"total_claim_amount": 1e7}, {"total_claim_amount": 1e12}, {"witnesses": 9999}]
+    changes += [{"incident_type": "meteor"}, {"incident_type": "meteor", "car_type": "sledge"}]
+    planted = claims_from(spark, (plain | c | {"case_id": -n} for n, c in enumerate(changes, 1)))
+    ranked = rank_unusual(
+        claims.union(planted), fraud_score.MEASURES, fraud_score.CATEGORIES, ["case_id"]
+    )
+    found = ranked.where("case_id < 0").orderBy(F.desc("case_id")).collect()
+    usual, large, huge, crowded, unseen, twice_unseen = (row.rank for row in found)
+    assert huge < large < usual and crowded < usual and twice_unseen < unseen < usual
+    # Only a few large claims with the wrong sign are further from their parts.
+    assert huge <= 5
+
+
+def test_claims_are_ranked_although_none_is_complete(table):
+    sizes = np.random.default_rng(1).lognormal(8, 1, 900).tolist()
+    rows = [(n, *np.roll([x, x, None], n), "kind" if n % 2 else None) for n, x in enumerate(sizes)]
+    schema = "id int, a double, b double, c double, kind string"
+    df = table(schema, [*rows, (-1, 500.0, 20_000.0, None, None)])
+    assert rank_unusual(df, list("abc"), ["kind"], ["id"]).where("rank = 1").first().id == -1
+
+
+def test_only_the_regularisation_limits_an_encoding(spark):
+    df = spark.range(1000).selectExpr("if(id = 0, 1e12, id % 2) AS x", "least(id % 101, id) AS k")
+    (common,) = Encoding.fit(df, ["x"], ["k"]).categories
+    assert len(common.values) == 101
+    loose = Encoding.fit(df, ["x"], ["k"], Regularisation(max_deviations=INF, min_share=0.01))
+    assert len(loose.categories[0].values) == 91
+    assert loose.encode(df).agg(F.max("_code0")).first()[0] > 20

@@ -1,17 +1,15 @@
-"""Expressions on the raw text of CSV lines.
+"""CSV dialects, and expressions on the raw text of their lines and records."""
 
-Spark's reader needs to know a file's width and says nothing about the lines it read. These
-expressions serve the jobs that lack the one or need the other: measuring files, comparing
-headers and keeping rejected lines.
-"""
+from __future__ import annotations
+
+import codecs
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetition is possessive, which keeps matching linear however long a note is.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_ANY_FIELD = rf'(?:"{_QUOTED_BODY}"?)?[^,]*+'
-_CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
+# The encodings that Spark reads and writes and in which a line feed is one byte, by Python's name.
+_CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
 
 
 def is_blank(line: Column) -> Column:
@@ -29,40 +27,92 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith("\N{BYTE ORDER MARK}"), F.substr(line, F.lit(2))).otherwise(line)
 
 
-def raw_fields(record: Column) -> Column:
-    """The record's fields as an array, quoted ones still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def field_value(raw_field: Column) -> Column:
-    """The text that one of ``raw_fields`` stands for; null if it is empty."""
-    body = F.regexp_extract(raw_field, rf'\A"({_QUOTED_BODY})', 1)
-    return (
-        F.when(raw_field.isin("", '"', '""'), None)
-        .when(raw_field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
-
+@dataclass(frozen=True)
+class Dialect:
+    """How a delivery is written.
 
-def header_names(record: Column) -> Column:
-    """The names in a header record, as an array; an unnamed column has the empty name."""
-    return F.transform(raw_fields(record), lambda raw: F.coalesce(field_value(raw), F.lit("")))
-
-
-def may_open_quotes(line: Column) -> Column:
-    """Whether the line's last undoubled quote follows a comma or starts the line.
-
-    If not, the line ends outside quotes however it started. Null means that it has no such
-    quote and ends as it started. This is cheaper than ``ends_in_quotes`` for both starts.
+    Attributes:
+        separator: the character between fields.
+        escape: the character that, within quotes, precedes a quote or itself. The default means
+            that quotes are doubled and backslashes are plain text.
+        encoding: UTF-8, ISO-8859-1 or US-ASCII. Bytes that aren't valid in it fail the job.
+        multiline: whether a record goes on over line ends while a quote is open.
     """
-    undoubled = F.concat(F.lit(","), F.replace(line, F.lit('""')))
-    opening = F.concat(F.lit(',"'), F.substring_index(undoubled, '"', -1))
-    return F.when(line.contains('"') & undoubled.contains('"'), undoubled.endswith(opening))
-
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is open at the end of the line, given the state at its start."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    left_open = text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_QUOTED_BODY}\z')
-    return F.when(line.contains('"'), left_open).otherwise(starts_in_quotes)
+    separator: str = ","
+    escape: str = '"'
+    encoding: str = "UTF-8"
+    multiline: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or len(self.escape) != 1:
+            raise ValueError("the separator and the escape are one character each")
+        if self.separator in f'"\r\n{self.escape}':
+            raise ValueError(f"{self.separator!r} can't separate fields")
+        if codecs.lookup(self.encoding).name not in _CHARSETS:
+            raise ValueError(f"the encoding must be one of {', '.join(_CHARSETS.values())}")
+
+    @property
+    def charset(self) -> str:
+        """The encoding as Spark spells it."""
+        return _CHARSETS[codecs.lookup(self.encoding).name]
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options under which Spark's CSV parser and writer leave text untouched."""
+        return {
+            "sep": self.separator,
+            "escape": self.escape,
+            "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+
+    def decoded(self, raw: Column) -> Column:
+        """The text that the bytes of a line stand for."""
+        if self.charset == "UTF-8":
+            return F.validate_utf8(raw)
+        return F.decode(raw.cast("binary"), self.charset)
+
+    def raw_fields(self, record: Column) -> Column:
+        """The record's fields as an array, however many; quoted ones are still in their quotes."""
+        separator = _literally(self.separator)
+        field = rf'{separator}((?:"{self._quoted_body}"?)?[^{separator}]*+)'
+        with_quotes = F.regexp_extract_all(F.concat(F.lit(self.separator), record), F.lit(field))
+        return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, separator))
+
+    def field_value(self, raw_field: Column) -> Column:
+        """The text that one of ``raw_fields`` stands for; null if it is empty."""
+        escape = _literally(self.escape)
+        body = F.regexp_extract(raw_field, rf'\A"({self._quoted_body})', 1)
+        return (
+            F.when(raw_field.isin("", '"', '""'), None)
+            .when(raw_field.startswith('"'), F.regexp_replace(body, f'{escape}(["{escape}])', "$1"))
+            .otherwise(raw_field)
+        )
+
+    def header_names(self, record: Column) -> Column:
+        """The names in a header record, as an array; an unnamed column has the empty name."""
+        return F.transform(
+            self.raw_fields(record), lambda raw: F.coalesce(self.field_value(raw), F.lit(""))
+        )
+
+    def ends_in_quotes(self, line: Column, starts_in_quotes: bool) -> Column:
+        """Whether a quoted field is open at the end of the line, given the state at its start."""
+        separator, body = _literally(self.separator), self._quoted_body
+        closed_field = rf'(?:"{body}"|(?!"))[^{separator}]*+{separator}'
+        text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+        left_open = text.rlike(rf'\A(?:{closed_field})*+"{body}\z')
+        return F.when(line.contains('"'), left_open).otherwise(starts_in_quotes)
+
+    @property
+    def _quoted_body(self) -> str:
+        """All repetition is possessive, which keeps matching linear however long a note is."""
+        escape = _literally(self.escape)
+        escaped = '""' if self.escape == '"' else f'{escape}["{escape}]?+'
+        return f'(?:[^"{escape}]++|{escaped})*+'
+
+
+def _literally(character: str) -> str:
+    """A pattern for the character, which may also stand in a class."""
+    return character if character.isalnum() else "\\" + character

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from claimsift.functions.csv_text import raw_fields
+from claimsift.functions.csv_text import Dialect
 from claimsift.functions.names import quoted
 from claimsift.functions.parsing import parse_as
 from claimsift.functions.wide import unfused
 from claimsift.operators.counting import tally
-from claimsift.sources.csv_files import DIALECT, SOURCE_FILE, read_data_lines, text_schema
+from claimsift.sources.csv_files import SOURCE_FILE, CsvFiles, text_schema
 from claimsift.sources.headers import read_by_name
 from claimsift.sources.tables import replace_table
 from claimsift.storage import require_apart
@@ -39,14 +39,14 @@ class CheckedLoad:
         return tally(records, SOURCE_FILE, "outcome", "column_name")
 
 
-def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def check_records(lines: DataFrame, schema: StructType, dialect: Dialect = Dialect()) -> DataFrame:
     """Add to each ``line`` its typed ``record``, an ``outcome`` and a ``column_name``.
 
     The outcome is the first that applies of ``too_few_fields``, ``too_many_fields``,
     ``bad_value`` and ``ok``. For a bad value, the leftmost bad column is named.
     """
     slots = [f"field{index}" for index in range(len(schema))]
-    options = DIALECT | {"columnNameOfCorruptRecord": "misfit"}
+    options = dialect.options | {"columnNameOfCorruptRecord": "misfit"}
     text = F.from_csv("line", text_schema([*slots, "misfit"]).toDDL(), options)
     values, complaints = [], []
     for slot, field in zip(slots, schema):
@@ -58,7 +58,7 @@ def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
     outcome = (
         F.when(F.col("column_name").isNotNull(), "bad_value")
         .when(fits, "ok")
-        .when(F.size(raw_fields(F.col("line"))) < len(schema), "too_few_fields")
+        .when(F.size(dialect.raw_fields(F.col("line"))) < len(schema), "too_few_fields")
         .otherwise("too_many_fields")
     )
     first_complaint = F.coalesce(*complaints, F.lit(None).cast("string"))
@@ -72,7 +72,7 @@ def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_with_quarantine(
-    spark: SparkSession, source: str, schema: StructType, target: str
+    spark: SparkSession, source: str, schema: StructType, target: str, dialect: Dialect = Dialect()
 ) -> CheckedLoad:
     """Load a dataset under a declared schema, setting bad records aside with their reason.
 
@@ -81,7 +81,7 @@ def load_with_quarantine(
     """
     require_apart(spark, [source], target)
     names = [quoted(name) for name in schema.names]
-    routed = check_records(read_data_lines(spark, source), schema).selectExpr(
+    routed = check_records(CsvFiles(spark, source, dialect).records(), schema, dialect).selectExpr(
         SOURCE_FILE,
         *(f"if(outcome = 'ok', record.{name}, NULL) AS {name}" for name in names),
         "if(outcome = 'ok', NULL, line) AS raw_line",
@@ -99,8 +99,12 @@ def load_with_quarantine(
 
 
 def combine_by_name(
-    spark: SparkSession, source: str, columns: Sequence[str], target: str
+    spark: SparkSession,
+    source: str,
+    columns: Sequence[str],
+    target: str,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Store files with differing headers as one table of ``columns``, and return a scan of it."""
     require_apart(spark, [source], target)
-    return replace_table(read_by_name(spark, source, columns), target)
+    return replace_table(read_by_name(spark, source, columns, dialect), target)

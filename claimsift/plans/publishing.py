@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.errors import VerificationFailed
+from claimsift.functions.csv_text import Dialect
 from claimsift.functions.labels import band, is_affirmative
 from claimsift.functions.names import named
 from claimsift.operators.cleaning import drop_incomplete
@@ -16,17 +17,17 @@ from claimsift.sources.csv_sinks import read_written_csv, write_csv
 from claimsift.sources.tables import replace_table
 
 
-def export_csv(df: DataFrame, target: str) -> DataFrame:
+def export_csv(df: DataFrame, target: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Export a typed table in place of an earlier export, verify it and return a scan of it.
 
     Raises:
         VerificationFailed: the files have other column names or another number of rows.
     """
     spark = df.sparkSession
-    write_csv(df, target)
-    exported = read_written_csv(spark, target, df.schema)
+    write_csv(df, target, dialect)
+    exported = read_written_csv(spark, target, df.schema, dialect)
     n_rows, n_exported, header = side_by_side(
-        spark, df.count, exported.count, lambda: read_header(spark, target)
+        spark, df.count, exported.count, lambda: read_header(spark, target, dialect)
     )
     if (n_exported, header) != (n_rows, df.columns):
         raise VerificationFailed(

@@ -1,49 +1,36 @@
-"""Reading delivered CSV files as untouched text.
+"""Reading delivered CSV files as untouched text. Every CSV job gets its records from here.
 
-A dataset is a file, a folder with its subfolders, or a glob pattern. Its files follow these rules:
+A dataset is a file, a folder with its subfolders, or a glob pattern. Whatever their ``Dialect``,
+its files follow these rules:
 
-* A line ends at a line feed; one carriage return before that belongs to no value.
-* Blank lines are skipped. The first other line of each file is its header, and the dataset's
-  header is that of its first file by name.
-* Quotes are escaped by doubling, and backslashes are plain text.
+* A line ends at a line feed. One carriage return at a record's end belongs to no value.
+* Lines of only ASCII white space are skipped. The first record of each file is its header, and
+  the dataset's header is that of its first file by name.
 * Nothing is trimmed, and only an empty field is null.
 * Fields go by position: missing ones are null and surplus ones are dropped.
 
-Here a record is one line, so large files are split among tasks. For quoted text that spans
-lines, see ``multiline``.
+Large files are split among tasks, and no result depends on where they are split.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Sequence
-from urllib.parse import urlsplit
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimsift.errors import EmptyDataset
 from claimsift.functions.csv_text import (
-    header_names,
+    Dialect,
     is_blank,
     without_byte_order_mark,
     without_closing_return,
 )
-from claimsift.functions.names import quoted
-from claimsift.functions.wide import unfused
-from claimsift.storage import input_files, matches_anything
-
-SOURCE_FILE = "source_file"
-
-DIALECT = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from claimsift.sources.blocks import SOURCE_FILE, first_of_each_block, place_in_block, read_blocks
+from claimsift.sources.multiline import stitch_records
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -51,44 +38,6 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias(SOURCE_FILE)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical ``line`` with its file, the file's ``n_bytes`` and its ``block``.
-
-    A block is the stretch of a file that one task reads, named by its first byte.
-    """
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _source_file(),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
-
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds any file besides hidden ones and markers such as ``_SUCCESS``."""
-    return matches_anything(spark, path) and bool(input_files(read_lines(spark, path)))
-
-
-def _by_name(uri: str) -> list[str | int]:
-    """A sort key under which ``9.csv`` comes before ``10.csv``."""
-    return [int(part) if i % 2 else part for i, part in enumerate(re.split(r"([0-9]+)", uri))]
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The dataset's header names, as spelt. Only the start of one file is read, as a rule."""
-    lines = read_lines(spark, path).where(~is_blank(F.col("line")))
-    names = header_names(without_byte_order_mark(without_closing_return(F.col("line"))))
-    for uri in sorted(input_files(lines), key=_by_name):
-        first = lines.where(F.col(SOURCE_FILE).endswith(urlsplit(uri).path)).select(names).first()
-        if first is not None:
-            return first[0]
-    raise EmptyDataset(f"{path} has no header")
-
-
 def column_names(header: Sequence[str]) -> list[str]:
     """The header made usable as Spark does it: unnamed and repeated columns get their index.
 
@@ -102,44 +51,73 @@ def column_names(header: Sequence[str]) -> list[str]:
     ]
 
 
-def scan_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]
-) -> DataFrame:
-    """Spark's batch or stream scan in this dialect; finish it with ``select_fields``."""
-    reader = reader.format("csv").schema(text_schema(names))
-    return reader.options(**DIALECT, header=True, recursiveFileLookup=True).load(path)
-
-
-def select_fields(scan: DataFrame, names: Sequence[str], with_file: bool) -> DataFrame:
-    """The fields of a scan without the carriage return that may close a record.
-
-    Left to itself, Spark would drop that return but also end a record at one inside a field.
-    """
-    fields = [quoted(name) for name in names]
-    values = [
-        F.expr(
-            f"CASE WHEN {following} IS NOT NULL OR NOT endswith({field}, chr(13)) THEN {field}"
-            f" WHEN {field} != chr(13) THEN substr({field}, 1, length({field}) - 1) END AS {field}"
-        )
-        for field, following in zip(fields, [*fields[1:], "NULL"])
-    ]
-    values[0] = unfused(values[0]).alias(names[0])
-    return scan.select(*values, _source_file()) if with_file else scan.select(*values)
+class CsvFiles:
+    """The files that are at ``paths`` now."""
+
+    def __init__(
+        self, spark: SparkSession, paths: str | Sequence[str], dialect: Dialect = Dialect()
+    ) -> None:
+        self._spark, self._paths, self._dialect = spark, paths, dialect
+        self._lines = read_blocks(spark, paths)
+
+    def has_records(self) -> bool:
+        """Whether any file holds more than a header. Only the starts of blocks are read."""
+        return not self._starts(2).groupBy(SOURCE_FILE).count().where("count > 1").isEmpty()
+
+    def header_lines(self) -> DataFrame:
+        """Each file that has a ``header`` line, with that line. Only block starts are read."""
+        first = self._dialect.decoded(F.min_by("line", "block"))
+        header = without_byte_order_mark(without_closing_return(first)).alias("header")
+        files = self._starts(1).groupBy(SOURCE_FILE, "n_bytes")
+        return files.agg(header, F.min("block_end").alias("header_block_end"))
+
+    def header(self) -> list[str]:
+        """The dataset's header names, as spelt."""
+        if self._opening.names is None:
+            raise EmptyDataset(f"{self._paths} has no header")
+        return self._opening.names
+
+    def records(self) -> DataFrame:
+        """The unparsed ``line`` of every data record, with its file."""
+        # With blocks this large, every header lies in the first block of its file.
+        lines = read_blocks(self._spark, self._paths, self._opening.block_bytes or 0)
+        if self._dialect.multiline:
+            records = stitch_records(lines, self._dialect)
+        else:
+            filled = lines.where(~is_blank(F.col("line"))).withColumn("place", place_in_block())
+            records = filled.where("block > 0 OR place > 0")
+        decoded = records.select(SOURCE_FILE, self._dialect.decoded(F.col("line")).alias("line"))
+        return decoded.withColumn("line", without_closing_return(F.col("line")))
+
+    def fields(self, names: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
+        """One row of text per data record, under ``names`` or else the header's names."""
+        names = names or column_names(self.header())
+        slots = ", ".join(f"field{index} string" for index in range(len(names)))
+        parsed = F.from_csv("line", slots, self._dialect.options)
+        file = [SOURCE_FILE] * with_file
+        # Behind a generator, the record isn't parsed again for each filter on one of its fields.
+        return self.records().select(F.inline_outer(F.array(parsed)), *file).toDF(*names, *file)
+
+    def _starts(self, n: int) -> DataFrame:
+        return first_of_each_block(self._lines.where(~is_blank(F.col("line"))), n)
+
+    @cached_property
+    def _opening(self) -> Row:
+        # Numbers are padded so that 9.csv comes before 10.csv.
+        padded = F.regexp_replace(SOURCE_FILE, "[0-9]+", "0" * 20 + "$0")
+        first = F.min_by("header", F.regexp_replace(padded, "0*([0-9]{20,})", "$1"))
+        names = self._dialect.header_names(first).alias("names")
+        block_bytes = F.max("header_block_end").alias("block_bytes")
+        return self.header_lines().agg(names, block_bytes).first()
+
+
+def read_header(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> list[str]:
+    """The header names of the dataset at ``path``."""
+    return CsvFiles(spark, path, dialect).header()
 
 
 def read_text_columns(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """One row of text per data record, under ``names`` or else the header's names."""
-    names = names or column_names(read_header(spark, path))
-    return select_fields(scan_csv(spark.read, path, names), names, with_file=False)
-
-
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed ``line`` of every data record, with its file.
-
-    Only the CSV source knows which line of a file is the first. It hands over whole lines when
-    its separator and its quote are made of line feeds, which no line contains.
-    """
-    records = scan_csv(spark.read.options(sep="\n\n", quote="\n"), path, ["line"])
-    return records.select(_source_file(), without_closing_return(F.col("line")).alias("line"))
+    """The fields of the dataset at ``path``, under ``names`` or else the header's names."""
+    return CsvFiles(spark, path, dialect).fields(names)

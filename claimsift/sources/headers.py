@@ -10,40 +10,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.csv_text import (
-    field_value,
-    header_names,
-    is_blank,
-    raw_fields,
-    without_byte_order_mark,
-    without_closing_return,
-)
+from claimsift.functions.csv_text import Dialect, without_byte_order_mark
 from claimsift.operators.lookup import Lookup
-from claimsift.sources.csv_files import SOURCE_FILE, read_lines
+from claimsift.sources.csv_files import SOURCE_FILE, CsvFiles
+from claimsift.storage import list_files
 
 
 def _comparable(names: Sequence[str]) -> list[str]:
     return [name.strip(" ").lower() for name in names]
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """From ``read_lines``, each file's ``n_bytes``, its ``header`` line and the ``names`` in it.
+def _names(dialect: Dialect) -> Column:
+    """The names in the column ``header``; none if that is null."""
+    names = F.transform(dialect.header_names(F.col("header")), lambda name: F.lower(F.trim(name)))
+    return F.coalesce(names, F.array())
 
-    A file of blank lines has a null header and no names.
-    """
-    first = F.min_by("line", F.when(~is_blank(F.col("line")), F.col("position")))
-    headers = (
-        lines.where(F.col("block") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(SOURCE_FILE, "n_bytes")
-        .agg(without_byte_order_mark(without_closing_return(first)).alias("header"))
-    )
-    names = F.transform(header_names(F.col("header")), lambda name: F.lower(F.trim(name)))
-    return headers.withColumn("names", F.coalesce(names, F.array()))
 
-
-def check_headers(spark: SparkSession, path: str, expected: Sequence[str]) -> DataFrame:
-    """Compare every file's header with the ``expected`` names.
+def check_headers(
+    spark: SparkSession, path: str, expected: Sequence[str], dialect: Dialect = Dialect()
+) -> DataFrame:
+    """Compare every file's header with the ``expected`` names, without reading the records.
 
     Returns ``source_file``, ``n_columns``, the sorted and ``|``-joined ``missing_names``,
     ``extra_names`` and ``repeated_names``, and ``ok`` if even the order is as expected.
@@ -55,7 +41,9 @@ def check_headers(spark: SparkSession, path: str, expected: Sequence[str]) -> Da
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(names)), "|")
 
-    headers = file_headers(read_lines(spark, path))
+    files = list_files(spark, path).toDF(SOURCE_FILE)
+    found = CsvFiles(spark, path, dialect).header_lines()
+    headers = files.join(found, SOURCE_FILE, "left").withColumn("names", _names(dialect))
     return headers.withColumn("given", F.array_remove("names", "")).select(
         SOURCE_FILE,
         F.size("names").alias("n_columns"),
@@ -66,30 +54,30 @@ def check_headers(spark: SparkSession, path: str, expected: Sequence[str]) -> Da
     )
 
 
-def read_by_name(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_by_name(
+    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = Dialect()
+) -> DataFrame:
     """``source_file`` and the text of ``columns``, each from its place in the file's own header.
 
     Of a repeated name the leftmost counts, and a name that a file lacks gives null. Lines that
     repeat their file's header, as in files pasted together, give no row. The plan is the same
     however many layouts there are.
     """
-    lines = read_lines(spark, path)
+    files = CsvFiles(spark, path, dialect)
     places = [
         (F.array_position("names", name) - 1).cast("int").alias(f"place{index}")
         for index, name in enumerate(_comparable(columns))
     ]
-    layouts = file_headers(lines).select(SOURCE_FILE, "n_bytes", "header", *places)
-    records = lines.where(~is_blank(F.col("line"))).select(
-        SOURCE_FILE, without_closing_return(F.col("line")).alias("record")
-    )
+    headers = files.header_lines().withColumn("names", _names(dialect))
+    layouts = headers.select(SOURCE_FILE, "n_bytes", "header", *places)
     values = [
-        field_value(F.get("fields", F.col(f"place{index}"))).alias(name)
+        dialect.field_value(F.get("fields", F.col(f"place{index}"))).alias(name)
         for index, name in enumerate(columns)
     ]
     return (
         Lookup(layouts, [SOURCE_FILE], weight="n_bytes")
-        .attach_to(records)
-        .where(without_byte_order_mark(F.col("record")) != F.col("header"))
-        .withColumn("fields", raw_fields(F.col("record")))
+        .attach_to(files.records())
+        .where(without_byte_order_mark(F.col("line")) != F.col("header"))
+        .withColumn("fields", dialect.raw_fields(F.col("line")))
         .select(SOURCE_FILE, *values)
     )

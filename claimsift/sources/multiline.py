@@ -1,160 +1,83 @@
-"""Reading CSV files whose quoted text spans lines.
+"""Finding the records of CSV files whose quoted text spans lines.
 
 Spark's multi-line mode gives each file to a single task, because no task can tell whether its
-first line starts inside a quote. That is the cheapest way to read ordinary files. Oversized and
-damaged ones are instead read in blocks like any text, and their lines stitched back into records.
+first line starts inside a quote. Here every block is worked through for both states that it may
+start in, and chaining one row per block then shows which was the true one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from claimsift.functions.csv_text import (
-    ends_in_quotes,
-    is_blank,
-    may_open_quotes,
-    without_closing_return,
-)
-from claimsift.functions.names import named
-from claimsift.functions.parsing import parse_as
+
+from claimsift.functions.csv_text import Dialect, is_blank
 from claimsift.operators.lookup import Lookup
-from claimsift.scratch import checkpoint
-from claimsift.sources.csv_files import (
-    DIALECT,
-    SOURCE_FILE,
-    read_lines,
-    scan_csv,
-    select_fields,
-    text_schema,
-)
-
-# Stitching costs several times the work, so it is kept for files that take a task minutes.
-MAX_UNSPLIT_BYTES = 1024**3
+from claimsift.sources.blocks import SOURCE_FILE, place_in_block
 
 _STATES = {"outside": False, "inside": True}
 
 
-def read_multiline(
-    spark: SparkSession, path: str, schema: StructType, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """One row per data record under a declared schema; a field that doesn't fit is null."""
-    text = read_multiline_text(spark, path, schema.names, max_unsplit_bytes)
-    return text.select(*(parse_as(named(f.name), f.dataType).alias(f.name) for f in schema))
-
-
-def read_multiline_text(
-    spark: SparkSession, path: str, names: Sequence[str], max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """One row of text per data record, with its file. Looks through the files first."""
-    lines = read_lines(spark, path).withColumn("position", F.monotonically_increasing_id())
-    awkward = Lookup(_awkward_files(lines, max_unsplit_bytes), [SOURCE_FILE], weight="n_bytes")
-    whole = _read_whole_files(spark, path, names, max_unsplit_bytes)
-    if awkward.is_empty:
-        return whole
-    stitched = _read_stitched(awkward.attach_to(lines.drop("n_bytes")), names)
-    return awkward.exclude_from(whole).unionByName(stitched)
+def mark_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add to ``read_blocks`` each line's ``place``, whether it is ``filled``, and how it ends."""
+    line = F.col("line")
+    ends = {f"ends_{name}": dialect.ends_in_quotes(line, is_in) for name, is_in in _STATES.items()}
+    return lines.withColumns({"place": place_in_block(), "filled": ~is_blank(line)} | ends)
 
 
-def _awkward_files(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """The files that are oversized, or that Spark's multi-line mode might misread.
+def survey_blocks(marked: DataFrame, *figures: Column) -> DataFrame:
+    """Per block, its ``n_lines``, any ``figures``, and the ``n_records`` that start in it.
 
-    It takes a line of white space before the header for the header, and adds the file's last
-    line feed to a quote that is never closed.
+    The first of those starts at the place ``first``. Only the lines' marks are shuffled.
     """
-    line, position, block = F.col("line"), F.col("position"), F.col("block")
-    marked = lines.withColumn("open", may_open_quotes(line))
-    blocks = marked.groupBy(SOURCE_FILE, "n_bytes", block).agg(
-        F.min_by(is_blank(line), F.when((block == 0) & (line != ""), position)).alias("padded"),
-        F.max_by("open", F.when(F.col("open").isNotNull(), position)).alias("open"),
-    )
-    files = blocks.groupBy(SOURCE_FILE, "n_bytes").agg(
-        F.max("padded").alias("padded"),
-        F.max_by("open", F.when(F.col("open").isNotNull(), block)).alias("open"),
+    summary = [F.count("*").alias("n_lines"), *figures]
+    for state in _STATES:
+        starts = F.col(f"starts_{state}")
+        opens_record = F.col("filled") & ~starts
+        summary.append(F.max_by(_by_state(starts, "ends"), "place").alias(f"ends_{state}"))
+        summary.append(F.count_if(opens_record).alias(f"records_{state}"))
+        summary.append(F.min(F.when(opens_record, F.col("place"))).alias(f"first_{state}"))
+    in_block = Window.partitionBy(SOURCE_FILE, "block").orderBy("place")
+    blocks = _chain_states(marked, in_block).groupBy(SOURCE_FILE, "block").agg(*summary)
+    true_start = F.col("starts_outside")
+    return _chain_states(blocks, Window.partitionBy(SOURCE_FILE).orderBy("block")).withColumns(
+        {"n_records": _by_state(true_start, "records"), "first": _by_state(true_start, "first")}
     )
-    return files.where(f"n_bytes > {max_bytes} OR padded OR open").select(SOURCE_FILE, "n_bytes")
 
 
-def _read_whole_files(
-    spark: SparkSession, path: str, names: Sequence[str], max_bytes: int
-) -> DataFrame:
-    """Spark's own reader, less the rows that it makes of white space between records.
+def stitch_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The ``line`` of text and the file of each record but the first in each file's first block.
 
-    Such a row has too few fields, provided that two are expected, so its raw text is at hand.
+    Lines are shuffled once, each to the block in which its record starts.
     """
-    expected = names if len(names) > 1 else [*names, "_second"]
-    reader = spark.read.options(multiLine=True, columnNameOfCorruptRecord="_misfit")
-    scan = scan_csv(reader, path, [*expected, "_misfit"])
-    is_padding = is_blank(named(names[0])) & is_blank(F.col("_misfit"))
-    records = scan.where(F.col("_metadata.file_size") <= max_bytes).where(
-        ~F.coalesce(is_padding, F.lit(False))
+    marked = mark_lines(lines, dialect)
+    earlier = Window.partitionBy(SOURCE_FILE).orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    last_opener = F.max(F.when(F.col("n_records") > 0, F.col("block"))).over(earlier)
+    blocks = survey_blocks(marked).select(
+        SOURCE_FILE, "block", "n_lines", "first", last_opener.alias("last_opener")
     )
-    return select_fields(records, names, with_file=True)
-
-
-def _read_stitched(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    records = (
-        _number_records(lines)
-        .where(F.col("record") > 1)
-        .groupBy(SOURCE_FILE, "record")
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
+    homed = (
+        Lookup(blocks, [SOURCE_FILE, "block"], weight="n_lines")
+        .attach_to(marked)
+        .withColumn("home", F.expr("if(place >= first, block, last_opener)"))
     )
-    fields = F.from_csv(
-        without_closing_return(F.col("text")),
-        text_schema(names).toDDL(),
-        DIALECT | {"multiLine": "true"},
+    at_home = Window.partitionBy(SOURCE_FILE, "home").orderBy("block", "place")
+    continues = F.col("starts_outside")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
+    return (
+        _chain_states(homed, at_home)
+        .where(F.col("filled") | continues)
+        .withColumn("record", F.count_if(~continues).over(at_home))
+        .where("home > 0 OR record > 1")
+        .groupBy(SOURCE_FILE, "home", "record")
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
-    return records.select(fields.alias("fields"), SOURCE_FILE).select("fields.*", SOURCE_FILE)
 
 
 def _by_state(inside: Column, prefix: str) -> Column:
     return F.when(inside, F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its ``record`` in the file, and drop those between records.
-
-    Every block is worked through for both states that it may start in. Chaining one row per
-    block then shows which was the true one, so no task sees more than a block of lines. The lines
-    are stored in between, since Spark may cut other blocks when it scans a file again.
-    """
-    in_block = Window.partitionBy(SOURCE_FILE, "block").orderBy("position")
-    in_file = Window.partitionBy(SOURCE_FILE).orderBy("block")
-    line = F.col("line")
-    filled = ~is_blank(line)
-    ends, begun, summary = {}, {}, [F.count("*").alias("n")]
-    for state, inside in _STATES.items():
-        starts = F.col(f"starts_{state}")
-        ends[f"ends_{state}"] = ends_in_quotes(line, inside)
-        begun[f"records_{state}"] = F.count_if(filled & ~starts).over(in_block)
-        summary.append(F.max_by(_by_state(starts, "ends"), "position").alias(f"ends_{state}"))
-        summary.append(F.max(f"records_{state}").alias(f"records_{state}"))
-    lines = checkpoint(_chain_states(lines.withColumns(ends), in_block).withColumns(begun))
-
-    blocks = _chain_states(lines.groupBy(SOURCE_FILE, "block").agg(*summary), in_file)
-    records = _by_state(F.col("starts_outside"), "records")
-    openings = blocks.select(
-        SOURCE_FILE,
-        "block",
-        "n",
-        F.col("starts_outside").alias("opens_in_quotes"),
-        (F.sum(records).over(in_file) - records).alias("earlier"),
-    )
-
-    true_start = F.col("opens_in_quotes")
-    record = F.col("earlier") + _by_state(true_start, "records")
-    return (
-        Lookup(openings, [SOURCE_FILE, "block"])
-        .attach_to(lines)
-        .where(filled | _by_state(true_start, "starts"))
-        .select(SOURCE_FILE, "block", "position", line, record.alias("record"))
-    )
-
-
 def _chain_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """Work out whether each of consecutive pieces of text starts inside quotes.
 

@@ -6,9 +6,9 @@ import json
 import os
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +48,15 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    strings = getattr(df.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    # The files are URIs, in which spaces are escaped.
-    return strings.join(" ", df._jdf.inputFiles()).split()
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` of each file with any bytes at a path or pattern; none of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("_metadata.file_path AS uri")
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any file besides hidden ones and markers such as ``_SUCCESS``."""
+    return matches_anything(spark, path) and len(list_files(spark, path)._jdf.inputFiles()) > 0
 
 
 def require_apart(spark: SparkSession, sources: Iterable[str], target: str) -> None:
@@ -72,16 +76,51 @@ def require_apart(spark: SparkSession, sources: Iterable[str], target: str) -> N
 
 def require_replaceable(df: DataFrame, target: str) -> None:
     """Refuse a ``target`` that holds a file which ``df`` reads, or the working or home folder."""
-    system, location = resolve(df.sparkSession, target)
-    written = _canonical(system, location)
+    spark = df.sparkSession
+    system, location = resolve(spark, target)
+    _require_expendable(system, location)
+    # The names are searched in the JVM, where Spark holds them anyway.
+    scala = spark._jvm.scala
+    inputs = scala.Predef.genericWrapArray(df._jdf.inputFiles())
+    names = spark._jvm.java.util.TreeSet(scala.jdk.javaapi.CollectionConverters.asJava(inputs))
+    for path in (target, _canonical(system, location)):
+        uri = system.makeQualified(resolve(spark, path)[1]).toUri().toString().replace(":///", ":/")
+        for name in (uri, uri.replace(":/", ":///", 1)):
+            if names.contains(name) or (names.ceiling(f"{name}/") or "").startswith(f"{name}/"):
+                raise OverlappingLocations(f"output {target} holds input files")
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """The path of a draft that takes the place of ``target`` if the block ends well.
+
+    Until then the target is untouched, and a draft that fails is removed. The old version is not
+    deleted: it stays beside the target, as ``.<name>.<id>/previous``.
+    """
+    system, location = resolve(spark, target)
+    _require_expendable(system, location)
+    location = system.makeQualified(location)
+    work = location.getParent().suffix(f"/.{location.getName()}.{uuid.uuid4().hex}")
+    draft, previous = work.suffix("/draft"), work.suffix("/previous")
+    system.mkdirs(work)
+    try:
+        yield draft.toString()
+        if system.exists(location) and not system.rename(location, previous):
+            raise ConflictingWrite(f"the old version of {target} could not be set aside")
+        if not system.rename(draft, location):
+            raise ConflictingWrite(f"the new version could not be moved to {target}")
+    finally:
+        if system.exists(previous) and not system.exists(location):
+            system.rename(previous, location)
+        system.delete(draft, True)
+        if not system.exists(previous):
+            system.delete(work, False)
+
+
+def _require_expendable(system: Any, location: Any) -> None:
     for folder in (system.getWorkingDirectory(), system.getHomeDirectory()):
-        if _canonical(system, folder).startswith(written):
-            raise OverlappingLocations(f"output {target} would replace {folder.toString()}")
-    spellings = {system.makeQualified(location).toString() + "/", written}
-    prefixes = tuple(spelling.replace(":///", ":/") for spelling in spellings)
-    for uri in input_files(df):
-        if (unquote(uri).replace(":///", ":/") + "/").startswith(prefixes):
-            raise OverlappingLocations(f"output {target} holds input {uri}")
+        if _canonical(system, folder).startswith(_canonical(system, location)):
+            raise OverlappingLocations(f"output {location} would replace {folder}")
 
 
 def _canonical(system: Any, location: Any) -> str:

@@ -1,7 +1,8 @@
-"""Streams that append arriving rows to Parquet tables. They keep no state and don't shuffle."""
+"""Streams that append arriving rows to Parquet tables. They keep no state."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimsift.functions.csv_text import Dialect
 from claimsift.operators.cleaning import critical_columns, first_missing, is_complete
 from claimsift.operators.reshape import union_labelled
-from claimsift.sources.csv_files import SOURCE_FILE, scan_csv, select_fields, text_schema
-from claimsift.storage import require_apart
-from claimsift.streaming.runner import file_stream, start_appending
+from claimsift.sources.csv_files import SOURCE_FILE, CsvFiles, text_schema
+from claimsift.storage import child, require_apart
+from claimsift.streaming.runner import arriving_files, start_appending, start_batches
 
 
 def land_arriving_files(
-    spark: SparkSession, inbox: str, names: Sequence[str], target: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    names: Sequence[str],
+    target: str,
+    every: str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> StreamingQuery:
-    """Append each record of the CSV files that arrive in ``inbox``, as text, with its file."""
+    """Append each record of the CSV files that arrive in ``inbox``, as text, with its file.
+
+    The stream only tracks the files, which are read like any delivery. Each batch fills a partition
+    ``batch`` of its own, so one that is replayed after a failure replaces itself.
+    """
     require_apart(spark, [inbox], target)
-    records = select_fields(scan_csv(file_stream(spark), inbox, names), names, with_file=True)
-    return start_appending(records, target, every)
+
+    def land(files: DataFrame, batch: int) -> None:
+        # A backslash keeps a name from being read as a pattern.
+        if paths := [re.sub(r"[][*?{}\\]", r"\\\g<0>", row.path) for row in files.collect()]:
+            records = CsvFiles(spark, paths, dialect).fields(names, with_file=True)
+            records.write.parquet(child(target, f"batch={batch}"), mode="overwrite")
+
+    return start_batches(arriving_files(spark, inbox), land, target, every)
 
 
 def landed_files(spark: SparkSession, names: Sequence[str], target: str) -> DataFrame:

@@ -18,6 +18,11 @@ from claimsift.storage import child
 
 # A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
 MAX_BATCH_BYTES = 256 * 1024**3
+MAX_BATCH_FILES = 2_000
+
+# Spark skips a file that is dated this long before the newest one, and remembers the names of all
+# younger files. The default loses no delivery; shorten it if deliveries are never that late.
+MAX_FILE_AGE_SETTING = "spark.claimsift.streaming.maxFileAge"
 
 # No key is ever forgotten, so state goes to disk rather than the executors' heaps.
 _STATE_SETTINGS = {
@@ -29,20 +34,24 @@ _STATE_SETTINGS = {
 }
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
-    """A reader of arriving files. They must appear whole, as by a rename.
+def _file_stream(spark: SparkSession, **options: int) -> DataStreamReader:
+    """A reader of arriving files. They must appear whole, as by a rename."""
+    age = spark.conf.get(MAX_FILE_AGE_SETTING, "36500d")
+    return spark.readStream.options(maxFileAge=age, recursiveFileLookup=True, **options)
 
-    By default Spark would silently skip a file that is dated a week before the newest one.
-    """
-    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``path`` of each file arriving in ``inbox``, at most ``MAX_BATCH_FILES`` a batch."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = _file_stream(spark, maxFilesPerTrigger=MAX_BATCH_FILES).schema(schema)
+    return reader.format("binaryFile").load(inbox).select("path")
 
 
 def parquet_stream(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox`` or its subfolders."""
-    reader = file_stream(spark, max_batch_bytes).schema(schema)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return _file_stream(spark, maxBytesPerTrigger=max_batch_bytes).schema(schema).parquet(inbox)
 
 
 def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -56,6 +65,13 @@ def start_appending(rows: DataFrame, target: str, every: str | None) -> Streamin
     return _start(rows.writeStream.format("parquet").option("path", target), target, every)
 
 
+def start_batches(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], target: str, every: str | None
+) -> StreamingQuery:
+    """Hand ``apply`` each batch with its number; after a failure, the same batch comes again."""
+    return _start(rows.writeStream.foreachBatch(apply), target, every)
+
+
 def start_updating(
     aggregate: DataFrame, apply: Callable[[DataFrame], None], target: str, every: str | None
 ) -> StreamingQuery:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -23,6 +24,15 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Made-up CSV lines whose carriage returns and control characters are data, with their fields.
+CONTROL_LINES = {
+    '"x\r",,z': ("x\r", None, "z"),
+    "q\r,,z": ("q\r", None, "z"),
+    '1,2,"y\r"': ("1", "2", "y\r"),
+    "1,2,y\r\r": ("1", "2", "y\r"),
+    "\x1a": ("\x1a", None, None),
+}
+
 _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -146,3 +156,18 @@ def components_of(edges):
             found |= frontier
             frontier = set().union(*map(neighbours.pop, frontier)) - found
         yield frozenset(found)
+
+
+def work_done(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, int]:
+    """The rows that Spark reads from files for an action, and the bytes that it shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)

@@ -5,13 +5,14 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.errors import EmptyDataset, NoUsableSource
+from claimsift.errors import SPARK_ERRORS, EmptyDataset, NoUsableSource
+from claimsift.functions.csv_text import Dialect
 from claimsift.session import settings
-from claimsift.sources.csv_files import read_data_lines, read_header, read_text_columns
+from claimsift.sources.csv_files import CsvFiles, read_header, read_text_columns
 from claimsift.sources.file_stats import file_stats
 from claimsift.sources.headers import check_headers, read_by_name
 from claimsift.sources.locate import locate
-from tests.support import assert_rows, write_files
+from tests.support import CONTROL_LINES, assert_rows, write_files
 
 AWKWARD_LINES = {
     ' a , ,"x, ""y"""': (" a ", " ", 'x, "y"'),
@@ -27,7 +28,7 @@ AWKWARD_LINES = {
     "x,short\r": ("x", "short", None),
     "x,y,\r": ("x", "y", None),
     "\0x,y,z": ("\0x", "y", "z"),
-}
+} | CONTROL_LINES
 
 
 def by_file_name(df):
@@ -46,10 +47,10 @@ def test_fields_are_untouched_however_files_are_split(spark, awkward, block_byte
         records = read_text_columns(spark, awkward)
         assert records.columns == ["a", "b", "c"]
         assert_rows(records, AWKWARD_LINES.values())
-        lines = read_data_lines(spark, awkward).select("line")
+        lines = CsvFiles(spark, awkward).records().select("line")
         assert_rows(lines, [(line.removesuffix("\r"),) for line in AWKWARD_LINES])
         stats = by_file_name(file_stats(spark, awkward)).drop("n_bytes")
-        assert_rows(stats, [("1.csv", 40, 3, 13), ("2.csv", 1, 3, 0)])
+        assert_rows(stats, [("1.csv", 55, 3, 18), ("2.csv", 1, 3, 0)])
 
 
 def test_the_header_is_that_of_the_first_file_that_has_one(spark, tmp_path):
@@ -75,9 +76,9 @@ def test_lines_and_records_are_counted_apart(spark, tmp_path):
     notes = '\ufeff"a,b",é\r\n1,"x\n\ny"\n\n2,z\n'
     path = write_files(tmp_path, {"1.csv": notes, "2.csv": "\n \n"})
     blank = ("2.csv", 3, 2, 0, 0)
-    size = len(notes.encode())
+    size, spanning = len(notes.encode()), Dialect(multiline=True)
     assert_rows(by_file_name(file_stats(spark, path)), [("1.csv", size, 6, 2, 3), blank])
-    assert_rows(by_file_name(file_stats(spark, path, True)), [("1.csv", size, 6, 2, 2), blank])
+    assert_rows(by_file_name(file_stats(spark, path, spanning)), [("1.csv", size, 6, 2, 2), blank])
 
 
 @pytest.fixture
@@ -146,3 +147,38 @@ def test_columns_are_matched_by_name(spark, brokers, as_if_large):
             + [("marked.csv", "2", " 40"), ("marked.csv", "3", None), ("extra.csv", "5", None)]
             + [("swapped.csv", "4", '5,"0"'), ("swapped.csv", None, "6")],
         )
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_header_is_found_behind_blocks_of_blank_lines(spark, tmp_path, multiline):
+    path = write_files(tmp_path, {"1.csv": " \n" * 100 + "id,age\n" + "1,30\n" * 50})
+    dialect = Dialect(multiline=multiline)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        records = read_text_columns(spark, path, dialect=dialect)
+        assert_rows(read_by_name(spark, path, ["age"], dialect).select("age"), [("30",)] * 50)
+        assert check_headers(spark, path, ["id", "age"]).first().ok
+        assert file_stats(spark, path, dialect).first()[2:] == (151, 2, 50)
+    assert_rows(records.select("id", "age"), [("1", "30")] * 50)
+
+
+def test_a_declared_dialect(spark, tmp_path):
+    text = '"a;\\"";é\n"x\\\\";"1,\\"\n;"\nc:\\d;\n'
+    (tmp_path / "1.csv").write_bytes(text.encode("latin-1"))
+    path, dialect = str(tmp_path), Dialect(";", "\\", "latin-1", multiline=True)
+    expected = [("x\\", '1,"\n;'), ("c:\\d", None)]
+    assert read_header(spark, path, dialect) == ['a;"', "é"]
+    assert_rows(read_text_columns(spark, path, dialect=dialect), expected)
+    assert_rows(read_by_name(spark, path, ['a;"', "É"], dialect).drop("source_file"), expected)
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "US-ASCII"])
+def test_undecodable_bytes_fail(spark, tmp_path, encoding):
+    (tmp_path / "1.csv").write_bytes(b"a\ncaf\xe9\n")
+    with pytest.raises(SPARK_ERRORS, match="INVALID_UTF8|MALFORMED_CHARACTER"):
+        read_text_columns(spark, str(tmp_path), dialect=Dialect(encoding=encoding)).collect()
+
+
+@pytest.mark.parametrize("options", [{"separator": '"'}, {"escape": ""}, {"encoding": "UTF-16"}])
+def test_impossible_dialects_are_refused(options):
+    with pytest.raises(ValueError):
+        Dialect(**options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from claimsift.functions.bins import EqualBins
-from claimsift.functions.csv_text import ends_in_quotes, field_value, may_open_quotes, raw_fields
+from claimsift.functions.csv_text import Dialect
 from claimsift.functions.labels import Bands, band, is_affirmative
 from claimsift.functions.names import named
 from claimsift.functions.numbers import finite, money_in_text, number_in_text
@@ -117,16 +117,14 @@ def ends_inside(line, inside):
 def test_open_quotes_in_every_short_line(table, maps, inside):
     lines = ("".join(signs) for size in range(8) for signs in product('a,"', repeat=size))
     expected = {line: ends_inside(line, inside) for line in lines}
-    maps(lambda line: ends_in_quotes(line, inside), "string", expected)
-    hints = table("line string", zip(expected)).select("line", may_open_quotes(F.col("line")))
-    for line, may_open in hints.collect():
-        assert may_open or expected[line] == (inside and may_open is None)
+    maps(lambda line: Dialect().ends_in_quotes(line, inside), "string", expected)
 
 
 def test_very_long_quoted_text_is_matched_whole(maps):
     text = 'a",' * 100_000
     record = '1,"' + text.replace('"', '""') + '",2'
-    maps(lambda line: field_value(raw_fields(line)[1]), "string", {record: text})
+    usual = Dialect()
+    maps(lambda line: usual.field_value(usual.raw_fields(line)[1]), "string", {record: text})
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -135,7 +133,7 @@ def test_fields_survive_a_csv_writer(spark, records):
     out = io.StringIO()
     csv.writer(out, lineterminator="\n").writerows(records)
     lines = small_table(spark, [(line,) for line in out.getvalue().splitlines()], "line string")
-    fields = lines.select(F.transform(raw_fields(F.col("line")), field_value))
+    fields = lines.select(F.transform(Dialect().raw_fields(F.col("line")), Dialect().field_value))
     assert_rows(fields, [([value or None for value in record],) for record in records])
 
 

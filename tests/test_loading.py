@@ -14,9 +14,12 @@ REJECTED = [
     ("1, 1.5,2024-01-02,a", "bad_value", "x.y"),
     ("1,1.5,2023-02-30,a", "bad_value", "day"),
     ("1,1.5,2023-02-30,a", "bad_value", "day"),
+    ("\x1a", "too_few_fields", None),
+    ("1\r,,,z", "bad_value", "n"),
+    ('"1\r",,,z', "bad_value", "n"),
     ("n,x.y,day,note", "bad_value", "n"),
 ]
-VALID = ['+1,NaN,2024-02-29,"a, ""b"""', ",,,", '"2",1e3,,"cut, off']
+VALID = ['+1,NaN,2024-02-29,"a, ""b"""', ",,,", '"2",1e3,,"cut, off', '3,,,"y\r"']
 
 
 def test_every_record_ends_up_in_exactly_one_table(spark, tmp_path):
@@ -30,7 +33,8 @@ def test_every_record_ends_up_in_exactly_one_table(spark, tmp_path):
     assert_rows(load.quarantine.drop("source_file"), REJECTED)
     assert_rows(
         load.accepted.drop("source_file"),
-        [(1, NAN, date(2024, 2, 29), 'a, "b"'), (None,) * 4, (2, 1000.0, None, "cut, off")],
+        [(1, NAN, date(2024, 2, 29), 'a, "b"'), (None,) * 4, (2, 1000.0, None, "cut, off")]
+        + [(3, None, None, "y\r")],
     )
     assert sum(row.n for row in load.outcome_counts().collect()) == len(VALID) + len(REJECTED)
 

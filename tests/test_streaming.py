@@ -1,5 +1,6 @@
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from claimsift.sources import keyed_table
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.streaming import intake, running_reports
 from claimsift.streaming.runner import parquet_stream
-from tests.support import NAN, assert_rows, claims_from, write_files
+from tests.support import CONTROL_LINES, NAN, assert_rows, claims_from, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -47,6 +48,16 @@ def test_each_file_lands_once_across_restarts(spark, tmp_path, target):
     assert_rows(intake.landed_files(spark, names, target).drop("source_file"), [(2, 1), (2, 1)])
 
 
+def test_control_characters_land_unchanged_and_once_despite_a_replay(spark, tmp_path, target):
+    inbox = write_files(tmp_path / "inbox", {"a [1]*.csv": "\n".join(["a,b,c", *CONTROL_LINES])})
+    intake.land_arriving_files(spark, inbox, list("abc"), target).awaitTermination()
+    # Without its commit mark, the batch is run again as after a crash.
+    for mark in Path(target, "_checkpoint", "commits").iterdir():
+        mark.unlink()
+    intake.land_arriving_files(spark, inbox, list("abc"), target).awaitTermination()
+    assert_rows(spark.read.parquet(target).select(*"abc"), CONTROL_LINES.values())
+
+
 def test_a_file_that_arrives_with_an_old_date_still_lands(spark, tmp_path, target):
     inbox = write_files(tmp_path / "inbox", {"new.csv": "id\n1\n"})
     intake.land_arriving_files(spark, inbox, ["id"], target).awaitTermination()

@@ -1,11 +1,13 @@
+import hashlib
 from pathlib import Path
 
 import pytest
 
 from claimsift.errors import EmptyDataset, NoUsableSource, OverlappingLocations, VerificationFailed
+from claimsift.plans.exact_copy import land_exact_copy
 from claimsift.plans.landing import land
 from claimsift.sources.csv_files import read_header, read_text_columns
-from tests.support import assert_rows, write_files
+from tests.support import CONTROL_LINES, assert_rows, write_files
 
 # A made-up delivery with every kind of awkward name and value.
 DELIVERY = ' a ,"b,c",,A,a\n x ,"q""\\",é,,?\n\n1\n1\n,,,,\n1,2,3,4,5,6\n'
@@ -75,8 +77,10 @@ def test_a_stopped_landing_is_simply_run_again(spark, source, target, step):
         if reached == step:
             raise KeyboardInterrupt
 
+    before = contents(Path(target).parent)
     with pytest.raises(KeyboardInterrupt):
         land(spark, [source], target, on_step=stop)
+    assert contents(Path(target).parent) == before
     # Made up for the test: what a writer leaves behind when it is killed.
     debris = {"_temporary/0/task_0_0000_m_000000/part-0.csv": DELIVERY, "part-1.csv": DELIVERY[:20]}
     write_files(Path(target), debris)
@@ -85,10 +89,50 @@ def test_a_stopped_landing_is_simply_run_again(spark, source, target, step):
     assert not Path(target, "_temporary").exists()
 
 
-def test_a_copy_that_differs_is_an_error(spark, source, target):
+@pytest.mark.parametrize("old, new", [(b"?", b"!"), (b"?\n", b"?\n1\n"), (b",,?", b",?,")])
+def test_a_copy_that_differs_leaves_the_old_version(spark, tmp_path, source, target, old, new):
     def tamper(step):
         if step == "verifying":
-            write_files(Path(target), {"stray.csv": "h\n1\n"})
+            (part,) = tmp_path.glob(".target.*/draft/*.csv")
+            part.write_bytes(part.read_bytes().replace(old, new))
+            part.with_name(f".{part.name}.crc").unlink()
 
+    before = contents(tmp_path)
     with pytest.raises(VerificationFailed):
         land(spark, [source], target, on_step=tamper)
+    assert contents(tmp_path) == before
+
+
+def test_returns_and_control_characters_land_unchanged(spark, tmp_path, target):
+    source = write_files(tmp_path / "source", {"1.csv": "\n".join(["a,b,c", *CONTROL_LINES])})
+    assert land(spark, [source], target).ok
+    assert_rows(read_text_columns(spark, target), CONTROL_LINES.values())
+    assert [p.read_text() for p in tmp_path.glob(".target.*/previous/old.csv")] == ["old\n1\n"]
+
+
+def test_an_exact_copy_keeps_every_byte_and_name(spark, tmp_path, target):
+    files = {"a b%20é/1.csv": b'\xef\xbb\xbf"x\n\n\xe9"\r\n', "empty": b"", "2.gz": b"x\n" * 10**6}
+    files["twin.csv"] = files["2.gz"]
+    source = write_files(tmp_path / "source", dict.fromkeys([*files, "_SUCCESS"], ""))
+    for name, content in files.items():
+        Path(source, name).write_bytes(content)
+    assert_rows(
+        land_exact_copy(spark, source, target),
+        [(n, len(c), c.count(b"\n"), hashlib.sha256(c).hexdigest()) for n, c in files.items()],
+    )
+    assert contents(target) == {Path(target, name): content for name, content in files.items()}
+
+
+@pytest.mark.parametrize("change", [{"1.csv": DELIVERY.replace("?", "!")}, {"2.csv": ""}])
+def test_an_exact_copy_that_fails_leaves_the_old_version(spark, tmp_path, source, target, change):
+    def tamper(draft):
+        write_files(Path(draft.removeprefix("file:")), change)
+
+    before = contents(tmp_path)
+    with pytest.raises(VerificationFailed):
+        land_exact_copy(spark, source, target, tamper)
+    with pytest.raises(NoUsableSource):
+        land_exact_copy(spark, str(tmp_path / "absent"), target)
+    with pytest.raises(OverlappingLocations):
+        land_exact_copy(spark, f"{target}/deep", target)
+    assert contents(tmp_path) == before

@@ -1,7 +1,8 @@
 """Adding a new delivery to what is stored, without redoing the old ones.
 
 A delivery has a name. It is recorded in the same step that makes its rows visible, so offering it
-again changes nothing, and a run that stopped midway is simply repeated.
+again changes nothing, and a run that stopped midway is simply repeated. Other rows under a name
+that is taken are refused.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from claimsift.operators.cleaning import drop_incomplete
 from claimsift.operators.counting import first_per_group
 from claimsift.operators.moments import column_moments, deviation, pool_moments
 from claimsift.operators.roles import Roles, required
-from claimsift.sources.keyed_table import KeyedTable
+from claimsift.sources.keyed_table import Delivery, KeyedTable
 from claimsift.sources.tables import replace_table
 from claimsift.storage import child, require_apart
 
@@ -24,6 +25,11 @@ from claimsift.storage import child, require_apart
 PRECEDENCE = ("received_at", "total_claim_amount", "fraud_reported")
 
 
+def set_aside(rows: DataFrame, name: str, quarantine: str) -> None:
+    """Store the unusable rows of a delivery in its own folder under ``quarantine``."""
+    replace_table(rows, child(quarantine, f"source={quote(name, safe='')}"))
+
+
 def merge_claims(delivery: DataFrame, name: str, target: str, quarantine: str) -> DataFrame:
     """Merge a delivery into the table of current claims at ``target``, and return that table.
 
@@ -36,9 +42,8 @@ def merge_claims(delivery: DataFrame, name: str, target: str, quarantine: str) -
     require_apart(delivery.sparkSession, [target], quarantine)
     rows = delivery.withColumn("source", F.lit(name))
     table = KeyedTable.open_or_create(target, like=rows, keys=["case_id"])
-    if not table.has_delivery(name):
-        unnumbered = delivery.where(F.col("case_id").isNull())
-        replace_table(unnumbered, child(quarantine, f"source={quote(name, safe='')}"))
+    if not table.has_delivery(identity := Delivery.of(delivery, name)):
+        set_aside(delivery.where(F.col("case_id").isNull()), name, quarantine)
         newest = first_per_group(
             rows.where(F.col("case_id").isNotNull()),
             ["case_id"],
@@ -46,7 +51,7 @@ def merge_claims(delivery: DataFrame, name: str, target: str, quarantine: str) -
         )
         known = table.read().select("case_id", F.col("received_at").alias("_stored_at"))
         wins = F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at"))
-        table.upsert(newest.join(known, "case_id", "left").where(wins).drop("_stored_at"), name)
+        table.upsert(newest.join(known, "case_id", "left").where(wins).drop("_stored_at"), identity)
     return table.read()
 
 
@@ -61,6 +66,6 @@ def refresh_profile(
     picked = required(columns or Roles.of(delivery).numeric, "numeric")
     added = column_moments(drop_incomplete(delivery), picked)
     table = KeyedTable.open_or_create(state, like=added, keys=["column_name"])
-    if not table.has_delivery(name):
-        table.replace(pool_moments(table.read().unionByName(added), ["column_name"]), name)
+    if not table.has_delivery(identity := Delivery.of(delivery, name)):
+        table.replace(pool_moments(table.read().unionByName(added), ["column_name"]), identity)
     return table.read().select("column_name", "n", "mean", deviation().alias("std"), "min", "max")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift.errors import ConflictingWrite, NoUsableSource
+from claimsift.functions.digests import table_checksum
 from claimsift.functions.names import quoted
 from claimsift.operators.counting import first_per_group
 from claimsift.operators.reshape import union_all
@@ -28,6 +29,19 @@ from claimsift.storage import Journal, child, resolve
 MAX_FOLDERS = 16
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The name under which rows are offered to a table, and a checksum of those rows."""
+
+    name: str
+    checksum: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> Delivery:
+        """Scans the rows, now."""
+        return cls(name, table_checksum(rows.select(*map(quoted, sorted(rows.columns)))))
+
+
 @dataclass(frozen=True)
 class _State:
     """A record of the journal. The ``folders`` are oldest first, each unique in the keys."""
@@ -36,6 +50,7 @@ class _State:
     schema: dict[str, Any]
     folders: list[str] = field(default_factory=list)
     deliveries: list[str] = field(default_factory=list)
+    checksums: dict[str, str] = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -62,11 +77,18 @@ class KeyedTable:
         _, state = self._state()
         return self._newest(state, state.folders)
 
-    def has_delivery(self, name: str) -> bool:
-        """Whether a write under this name has completed."""
-        return name in self._state()[1].deliveries
+    def has_delivery(self, delivery: Delivery) -> bool:
+        """Whether this delivery's write has completed.
+
+        Raises:
+            ConflictingWrite: other rows were delivered under the same name.
+        """
+        _, state = self._state()
+        if state.checksums.get(delivery.name, delivery.checksum) != delivery.checksum:
+            raise ConflictingWrite(f"{self._path} has another delivery named {delivery.name!r}")
+        return delivery.name in state.deliveries
 
-    def upsert(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add or replace ``rows``, which must be unique in the keys."""
         number, state = self._state()
         folders = [*state.folders, self._write(state, rows)]
@@ -74,7 +96,7 @@ class KeyedTable:
             folders = self._fold(state, folders)
         self._commit(number, state, folders, delivery)
 
-    def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         number, state = self._state()
         self._commit(number, state, [self._write(state, rows)], delivery)
@@ -91,9 +113,13 @@ class KeyedTable:
             raise NoUsableSource(f"there is no keyed table at {self._path}")
         return number, _State(**record)
 
-    def _commit(self, number: int, state: _State, folders: list[str], delivery: str | None) -> None:
-        deliveries = state.deliveries if delivery is None else [*state.deliveries, delivery]
-        self._journal.append(asdict(replace(state, folders=folders, deliveries=deliveries)), number)
+    def _commit(
+        self, number: int, state: _State, folders: list[str], delivery: Delivery | None
+    ) -> None:
+        if delivery is not None:
+            state.deliveries.append(delivery.name)
+            state.checksums[delivery.name] = delivery.checksum
+        self._journal.append(asdict(replace(state, folders=folders)), number)
 
     def _folder(self, name: str) -> str:
         return child(self._path, "data", name)

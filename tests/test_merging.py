@@ -91,3 +91,15 @@ def test_a_table_refuses_other_keys_and_columns(spark, table, tmp_path):
         KeyedTable.open_or_create(str(tmp_path), table("k int, v int"), ["v"])
     with pytest.raises(ConflictingWrite):
         stored.upsert(table("k int, v string"))
+
+
+def test_other_rows_under_a_used_name_are_refused(spark, tmp_path):
+    places = str(tmp_path / "current"), str(tmp_path / "quarantine")
+    first, other = (delivery_of(spark, [(1, 1, 1.0), (2, 1, amount)]) for amount in (2.0, 3.0))
+    merge_claims(first, "monday", *places)
+    assert merge_claims(first.orderBy("case_id", ascending=False), "monday", *places).count() == 2
+    with pytest.raises(ConflictingWrite, match="monday"):
+        merge_claims(other, "monday", *places)
+    refresh_profile(first, "monday", str(tmp_path / "state"))
+    with pytest.raises(ConflictingWrite, match="monday"):
+        refresh_profile(other, "monday", str(tmp_path / "state"))

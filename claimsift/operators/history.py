@@ -9,6 +9,7 @@ from claimsift.functions.names import named, quoted
 from claimsift.functions.numbers import finite, percent
 from claimsift.operators.cleaning import is_complete
 from claimsift.operators.lookup import Lookup
+from claimsift.scratch import checkpoint_measured
 
 HISTORY_DAYS = 365
 
@@ -51,21 +52,46 @@ def with_claim_history(
     return Lookup(history, [policy, day], weight="_n").attach_to(dated).drop("_n")
 
 
-def reporting_triangle(df: DataFrame, day: str, received: str, amount: str) -> DataFrame:
+def reporting_triangle(
+    df: DataFrame, day: str, received: str, amount: str, mature_months: int = 24
+) -> DataFrame:
     """Claims by ``incident_month`` and the calendar months until receipt, ``months_late``.
 
-    Each occurring cell has its ``n`` claims, their finite ``total_amount``, and ``pct_reported``:
-    the share of the month's known claims that had come in by then. Old months thus show how much
-    is still missing from recent ones. Claims received before their incident are left out.
+    Each occurring cell has its ``n`` claims and their finite ``total_amount``. By the chain-ladder
+    method, older months show by what factor a month's claims grow in each further month, until it
+    is ``mature_months`` old. That gives the month's ``n_outstanding``, the claims still to be
+    expected after the last month of receipt, and ``pct_complete``, the share of all its claims,
+    known and outstanding, that had come in by the cell. Claims received before their incident are
+    left out.
     """
     incident, receipt = named(day), named(received).cast("date")
     month = F.trunc(incident, "month")
     delay = F.months_between(F.trunc(receipt, "month"), month).cast("int")
-    cells = (
+    cells, seen = checkpoint_measured(
         df.where(incident <= receipt)
         .groupBy(month.alias("incident_month"), delay.alias("months_late"))
-        .agg(F.count("*").alias("n"), F.sum(finite(named(amount))).alias("total_amount"))
+        .agg(F.count("*").alias("n"), F.sum(finite(named(amount))).alias("total_amount")),
+        last_month=F.max(F.add_months("incident_month", "months_late")).cast("string"),
+    )
+    age = F.months_between(F.lit(seen["last_month"]).cast("date"), "incident_month").cast("int")
+    cells = cells.withColumn("age", age)
+
+    growth = F.try_divide(F.sum("n"), F.expr("sum(n) FILTER (WHERE months_late < step)"))
+    to_come = (
+        cells.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(mature_months))))
+        .where("step BETWEEN months_late AND age")
+        .groupBy("step")
+        .agg(growth.alias("growth"))
+        .dropna()
+        .select(F.expr("explode(sequence(0, step - 1)) AS age"), "growth")
+        .groupBy("age")
+        .agg(F.product("growth").alias("growth"))
     )
     whole = Window.partitionBy("incident_month")
-    so_far = F.sum("n").over(whole.orderBy("months_late"))
-    return cells.withColumn("pct_reported", percent(so_far, F.sum("n").over(whole)))
+    known = F.sum("n").over(whole)
+    expected = known * F.coalesce("growth", F.lit(1.0))
+    return cells.join(to_come, "age", "left").select(
+        *cells.drop("age").columns,
+        percent(F.sum("n").over(whole.orderBy("months_late")), expected).alias("pct_complete"),
+        (expected - known).alias("n_outstanding"),
+    )

@@ -22,12 +22,8 @@ SELECT count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE claims))::INT AS n_co
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three whole claims: those with the lowest case numbers, so every run shows the same."""
-    claims = raw_claims(spark, data_dir)
-    return sampling.preview(claims, order_by=claims.columns)
-
-
-PREVIEW_ROWS_SQL = "SELECT * FROM claims ORDER BY ALL NULLS LAST LIMIT 3"
+    """Any three whole claims; reading stops as soon as they are found."""
+    return sampling.preview(raw_claims(spark, data_dir))
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:

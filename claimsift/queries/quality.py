@@ -110,12 +110,22 @@ def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORTING_DELAYS_SQL = """
-SELECT *, 100 * sum(n) OVER (PARTITION BY incident_month ORDER BY months_late)
-    / sum(n) OVER (PARTITION BY incident_month) AS pct_reported
-FROM (SELECT date_trunc('month', incident_date)::DATE AS incident_month,
-          date_diff('month', incident_date, received_at)::INT AS months_late, count(*) AS n,
-          sum(total_claim_amount) FILTER (isfinite(total_claim_amount)) AS total_amount
-      FROM claims WHERE incident_date <= received_at::DATE GROUP BY 1, 2)
+WITH cells AS (
+    SELECT date_trunc('month', incident_date)::DATE AS incident_month,
+        date_diff('month', incident_date, received_at)::INT AS months_late, count(*) AS n,
+        sum(total_claim_amount) FILTER (isfinite(total_claim_amount)) AS total_amount,
+        date_diff('month', min(incident_date), max(max(received_at)) OVER ()) AS age
+    FROM claims WHERE incident_date <= received_at::DATE GROUP BY 1, 2),
+steps AS (
+    SELECT step, sum(n) / sum(n) FILTER (months_late < step) AS growth
+    FROM cells JOIN range(1, 25) AS r(step) ON step BETWEEN months_late AND age GROUP BY 1),
+months AS (
+    SELECT *, known * coalesce((SELECT product(growth) FROM steps WHERE step > age), 1) AS expected
+    FROM (SELECT incident_month, age, sum(n) AS known FROM cells GROUP BY 1, 2))
+SELECT incident_month, months_late, n, total_amount,
+    100 * sum(n) OVER (PARTITION BY incident_month ORDER BY months_late) / expected AS pct_complete,
+    expected - known AS n_outstanding
+FROM cells JOIN months USING (incident_month)
 """
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.plans import repairing
 from claimsift.plans.merging import PRECEDENCE, merge_claims, refresh_profile
 from claimsift.plans.publishing import export_csv, publish_cleaned
+from claimsift.plans.versioning import add_to_history
 from claimsift.queries import sql_parts as sql
 from claimsift.queries.inputs import claim_updates, cleaned_claims, raw_claims
 from claimsift.scratch import new_folder
@@ -77,3 +79,60 @@ def refresh_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESHED_PROFILE_SQL = sql.numeric_profile(
     f"(SELECT * FROM (FROM claims UNION ALL FROM claim_updates) WHERE {sql.COMPLETE})", sql.NUMERIC
 )
+
+
+def repair_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims without copies, with unified spellings and with missing measures filled in."""
+    locations = new_folder(spark, "repaired-claims"), new_folder(spark, "change-log")
+    repaired = repairing.repair(raw_claims(spark, data_dir), *locations).repaired
+    return repaired.select("case_id", *repairing.CATEGORIES, *repairing.MEASURES, "n_changed")
+
+
+_RESPELT = ", ".join(
+    f"(SELECT usual FROM spellings WHERE column_name = '{name}' AND value = {name}) AS new_{name}"
+    for name in repairing.CATEGORIES
+)
+_FILLED = ", ".join(
+    f"""if(isfinite({name}::DOUBLE), {name}, median({name}::DOUBLE)
+        FILTER (isfinite({name}::DOUBLE)) OVER (PARTITION BY new_incident_type)) AS new_{name}"""
+    for name in repairing.MEASURES
+)
+_REPAIRED = (*repairing.CATEGORIES, *repairing.MEASURES)
+
+REPAIRED_CLAIMS_SQL = f"""
+WITH kept AS MATERIALIZED (SELECT DISTINCT * FROM claims),
+spellings AS MATERIALIZED (
+    SELECT column_name, value, first(value) OVER (
+        PARTITION BY column_name, lower(nfc_normalize(trim(value, ' ')))
+        ORDER BY count(*) DESC, value) AS usual
+    FROM {sql.stacked("kept", repairing.CATEGORIES, "VARCHAR")}
+    WHERE trim(value, ' ') NOT IN ('', '?', 'NA') GROUP BY 1, 2)
+SELECT case_id, {", ".join(f"new_{name} AS {name}" for name in _REPAIRED)},
+    {" + ".join(f"(new_{name} IS DISTINCT FROM r.{name})::INT" for name in _REPAIRED)} AS n_changed
+FROM (SELECT *, {_FILLED} FROM (SELECT *, {_RESPELT} FROM kept)) AS r
+"""
+
+
+def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each case's amount and verdict over both deliveries, with its period."""
+    locations = new_folder(spark, "claim-history"), new_folder(spark, "unplaced-claims")
+    add_to_history(raw_claims(spark, data_dir), "claims", *locations)
+    return add_to_history(claim_updates(spark, data_dir), "claim_updates", *locations)
+
+
+CLAIM_VERSIONS_SQL = """
+WITH moments AS (
+    SELECT case_id, received_at, total_claim_amount, fraud_reported
+    FROM (SELECT *, 1 AS delivery FROM claims UNION ALL SELECT *, 2 FROM claim_updates)
+    WHERE case_id IS NOT NULL AND received_at IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY case_id, received_at ORDER BY delivery DESC,
+        total_claim_amount DESC NULLS LAST, fraud_reported DESC NULLS LAST)),
+starts AS (
+    FROM moments WINDOW w AS (PARTITION BY case_id ORDER BY received_at)
+    QUALIFY row_number() OVER w = 1
+        OR total_claim_amount IS DISTINCT FROM lag(total_claim_amount) OVER w
+        OR fraud_reported IS DISTINCT FROM lag(fraud_reported) OVER w)
+SELECT case_id, (row_number() OVER v)::INT AS version, received_at AS valid_from,
+    lead(received_at) OVER v AS valid_to, total_claim_amount, fraud_reported
+FROM starts WINDOW v AS (PARTITION BY case_id ORDER BY received_at)
+"""

@@ -4,8 +4,15 @@ import re
 
 import pytest
 
+from claimsift.functions.csv_text import Dialect
+from claimsift.operators import deliveries
+from claimsift.operators.describe import describe_columns
 from claimsift.queries import cleaning, demographics, estimates, fraud, quality, reports, statistics
-from tests.support import final_plan
+from claimsift.queries.exploration import preview_rows
+from claimsift.sources.csv_files import read_text_columns
+from claimsift.sources.file_stats import file_stats
+from claimsift.sources.headers import check_headers
+from tests.support import final_plan, work_done, write_files
 
 
 @pytest.mark.parametrize(
@@ -47,3 +54,46 @@ def test_a_built_report_needs_only_two_more_scans(spark, data_dir):
     plan = final_plan(reports.full_report(spark, data_dir))
     assert plan.count("FileScan") == 2
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+@pytest.fixture
+def notes(spark):
+    """Made-up cases whose notes are 1 KB each, all different and hard to compress."""
+    note = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '-', n), 256)), '') AS note"
+    columns = ["id % 4900 AS case_id", "id AS received_at", "'N' AS fraud_reported", note]
+    return spark.range(5_000).selectExpr(*columns)
+
+
+@pytest.fixture
+def long_file(tmp_path):
+    return write_files(tmp_path, {"1.csv": "a,b\n" + "1,2\n" * 50_000})
+
+
+def test_the_summary_is_one_ungrouped_aggregate(spark, data_dir, notes):
+    plan = final_plan(statistics.describe_summary(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+    assert work_done(spark, describe_columns(notes).collect)[1] < 50_000
+
+
+def test_notes_stay_out_of_the_shuffles_that_compare_cases(spark, notes, as_if_large):
+    assert work_done(spark, lambda: deliveries.repeated_cases(notes).collect())[1] < 500_000
+    assert work_done(spark, deliveries.diff_cases(notes, notes).collect)[1] < 1_000_000
+
+
+def test_headers_and_previews_read_little(spark, data_dir, long_file):
+    assert work_done(spark, lambda: check_headers(spark, long_file, ["a"]).collect())[0] < 10
+    shown = preview_rows(spark, data_dir)
+    assert work_done(spark, shown.collect)[0] <= 4_096
+    assert (shown.count(), len(shown.columns)) == (3, 25)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_measuring_reads_each_file_once(spark, long_file, multiline):
+    dialect = Dialect(multiline=multiline)
+    assert work_done(spark, lambda: file_stats(spark, long_file, dialect).collect())[0] == 50_001
+
+
+def test_records_are_parsed_once_in_the_jvm_without_a_shuffle(spark, long_file):
+    plan = final_plan(read_text_columns(spark, long_file).where("a IS NULL AND b IS NULL"))
+    assert plan.count("FileScan") == plan.count("from_csv") == 1
+    assert not re.search("Python|Arrow|Exchange", plan)

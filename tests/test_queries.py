@@ -19,7 +19,6 @@ STATEMENTS = {
     reports.full_report: reports.FULL_REPORT_SQL,
     reports.full_report_other_layouts: reports.FULL_REPORT_OTHER_LAYOUTS_SQL,
     exploration.table_shape: exploration.TABLE_SHAPE_SQL,
-    exploration.preview_rows: exploration.PREVIEW_ROWS_SQL,
     exploration.column_roles: exploration.COLUMN_ROLES_SQL,
     exploration.select_by_name: exploration.SELECT_BY_NAME_SQL,
     exploration.select_by_keyword: exploration.SELECT_BY_KEYWORD_SQL,
@@ -68,6 +67,8 @@ STATEMENTS = {
     stored.publish_cleaned_claims: stored.PUBLISHED_CLAIMS_SQL,
     stored.upsert_claim_updates: stored.CURRENT_CLAIMS_SQL,
     stored.refresh_numeric_profile: stored.REFRESHED_PROFILE_SQL,
+    stored.repair_claims: stored.REPAIRED_CLAIMS_SQL,
+    stored.claim_version_history: stored.CLAIM_VERSIONS_SQL,
 }
 
 

@@ -53,3 +53,9 @@ def test_a_report_as_text(table):
     lines = format_report(table(schema, genders + shape)).splitlines()
     assert lines[:5] == ["Table", "  n_rows 1,234", "", "Gender (sex)", "  g00 100 " + "#" * 40]
     assert lines[-2].startswith("  g39") and lines[-1] == "  ... and rarer values"
+
+
+def test_a_census_of_many_cells_gives_the_same_report(ten_claims, monkeypatch, as_if_large):
+    expected = numbers_of(build_report(ten_claims))
+    monkeypatch.setattr("claimsift.plans.report.FEW_CELLS", 0)
+    assert numbers_of(build_report(ten_claims)) == pytest.approx(expected)

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +14,21 @@ from pyspark.sql.types import StructType
 
 from claimsift.display import format_report
 from claimsift.errors import SPARK_ERRORS, ClaimsiftError, VerificationFailed
+from claimsift.functions.csv_text import Dialect
 from claimsift.layouts import BROKER_COLUMNS, CLAIM_SCHEMA, MOTOR_FILE_SCHEMA
 from claimsift.models.fraud_score import fit_fraud_model
 from claimsift.operators.counting import tally
-from claimsift.plans import landing, loading, merging, profiling, publishing, scoring
+from claimsift.plans import (
+    exact_copy,
+    landing,
+    loading,
+    merging,
+    profiling,
+    publishing,
+    repairing,
+    scoring,
+    versioning,
+)
 from claimsift.queries.catalog import all_queries
 from claimsift.scratch import checkpoint
 from claimsift.session import start_session
@@ -65,12 +77,19 @@ def _await(*queries: StreamingQuery) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Copy the first CSV dataset that exists over the target, and verify the copy."""
-    _deliver(landing.land(spark, args.candidates, args.target).receipt())
+    _deliver(landing.land(spark, args.candidates, args.target, args.dialect).receipt())
+
+
+def land_exact(spark: SparkSession, args: Namespace) -> None:
+    """Copy any files byte for byte, and replace the target once the copy is verified."""
+    _deliver(exact_copy.land_exact_copy(spark, args.source, args.target), args.output)
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Load, clean and profile the first CSV dataset that has records, and save the results."""
-    result = profiling.profile_dataset(spark, args.candidates, args.output, args.null_values)
+    result = profiling.profile_dataset(
+        spark, args.candidates, args.output, args.null_values, args.dialect
+    )
     print(format_report(result.report))
 
 
@@ -79,7 +98,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     datasets = {path.rstrip("/").rpartition("/")[2]: path for path in args.datasets}
     if len(datasets) < len(args.datasets):
         raise ClaimsiftError("the datasets' paths must end in different names")
-    outcomes = list(profiling.summarize_each(spark, datasets, args.output))
+    outcomes = list(profiling.summarize_each(spark, datasets, args.output, args.dialect))
     _deliver(profiling.outcome_table(spark, outcomes))
     if failed := [outcome.name for outcome in outcomes if outcome.exit_code]:
         raise ClaimsiftError(f"no summary of {', '.join(failed)}")
@@ -87,17 +106,19 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 
 def measure(spark: SparkSession, args: Namespace) -> None:
     """Count the bytes, lines, columns and records of each CSV file."""
-    _deliver(file_stats(spark, args.source, args.multiline), args.output)
+    _deliver(file_stats(spark, args.source, args.dialect), args.output)
 
 
 def strays(spark: SparkSession, args: Namespace) -> None:
     """List the values that make a CSV column of numbers, dates or booleans load as text."""
-    _deliver(stray_values(read_text_columns(spark, args.source)), args.output)
+    text = read_text_columns(spark, args.source, dialect=args.dialect)
+    _deliver(stray_values(text, args.suspects), args.output)
 
 
 def check_headers(spark: SparkSession, args: Namespace) -> None:
     """List the CSV files whose header isn't the expected one, and fail if there are any."""
-    misfits = checkpoint(headers.check_headers(spark, args.source, args.columns).where("NOT ok"))
+    checked = headers.check_headers(spark, args.source, args.columns, args.dialect)
+    misfits = checkpoint(checked.where("NOT ok"))
     _deliver(misfits, args.output)
     if not misfits.isEmpty():
         raise VerificationFailed(f"{misfits.count()} files have another header")
@@ -105,19 +126,19 @@ def check_headers(spark: SparkSession, args: Namespace) -> None:
 
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Store CSV files with differing headers as one table, matching columns by name."""
-    loading.combine_by_name(spark, args.source, args.columns, args.target)
+    loading.combine_by_name(spark, args.source, args.columns, args.target, args.dialect)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store CSV files as a typed table, with bad records in a quarantine."""
     schema = _schema(args, MOTOR_FILE_SCHEMA)
-    counts = loading.load_with_quarantine(spark, args.source, schema, args.target).outcome_counts()
-    _deliver(tally(counts, "outcome", "column_name", weight="n"))
+    loaded = loading.load_with_quarantine(spark, args.source, schema, args.target, args.dialect)
+    _deliver(tally(loaded.outcome_counts(), "outcome", "column_name", weight="n"))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export a Parquet table as CSV that loads again without loss."""
-    publishing.export_csv(spark.read.parquet(args.table), args.target)
+    publishing.export_csv(spark.read.parquet(args.table), args.target, args.dialect)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +151,23 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merging.merge_claims(spark.read.parquet(args.table), args.name, args.target, args.quarantine)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Store claims without copies, stray spellings or missing measures, and a log of changes."""
+    repairing.repair(spark.read.parquet(args.table), args.target, args.change_log)
+
+
+def record_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a named Parquet delivery to the history of each case's amount and verdict."""
+    delivery = spark.read.parquet(args.table)
+    versioning.add_to_history(delivery, args.name, args.target, args.quarantine)
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Read the versions that record-history keeps: all, or those current at a past moment."""
+    found = versioning.versions(KeyedTable(spark, args.table))
+    _deliver(versioning.as_of(found, args.as_of) if args.as_of else found, args.output)
+
+
 def refresh_profile(spark: SparkSession, args: Namespace) -> None:
     """Add a named Parquet delivery to a saved numeric profile, and show the profile."""
     _deliver(merging.refresh_profile(spark.read.parquet(args.table), args.name, args.target))
@@ -149,7 +187,9 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def stream_land(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV files that arrive in a folder to a table, each exactly once."""
     names = _schema(args, MOTOR_FILE_SCHEMA).names
-    _await(intake.land_arriving_files(spark, args.inbox, names, args.target, args.every))
+    _await(
+        intake.land_arriving_files(spark, args.inbox, names, args.target, args.every, args.dialect)
+    )
 
 
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +212,12 @@ def current(spark: SparkSession, args: Namespace) -> None:
     _deliver(KeyedTable(spark, args.table).read(), args.output)
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the superseded folders of a stored table, one per line, for a retention job."""
+    for folder in KeyedTable(spark, args.table).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Answer a ready-made question about a folder of Parquet tables."""
     _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
@@ -194,17 +240,21 @@ def build_parser() -> ArgumentParser:
                 sub.add_argument(name.rstrip("."), nargs="+" if name.endswith("...") else None)
         return sub
 
-    command(land, "candidates...", "--target")
+    lander = command(land, "candidates...", "--target")
+    copying = command(land_exact, "source", "--target")
     profiler = command(profile, "candidates...", "--output")
-    command(summarize, "datasets...", "--output")
+    summarizer = command(summarize, "datasets...", "--output")
     measuring = command(measure, "source")
     typing = command(strays, "source")
     checking = command(check_headers, "source")
     combining = command(combine, "source", "--target")
     typed_load = command(load, "source", "--target")
-    command(export, "table", "--target")
+    exporting = command(export, "table", "--target")
     command(publish, "table", "--target")
     command(merge, "table", "--name", "--target", "--quarantine")
+    command(repair, "table", "--target", "--change-log")
+    command(record_history, "table", "--name", "--target", "--quarantine")
+    recalling = command(history, "table")
     command(refresh_profile, "table", "--name", "--target")
     command(train, "table", "--model")
     command(score, "table", "--known", "--model", "--target")
@@ -214,16 +264,25 @@ def build_parser() -> ArgumentParser:
         command(stream_report, "inbox", "--target"),
     )
     reading = command(current, "table")
+    command(unused_folders, "table")
     asking = command(query)
 
     profiler.add_argument("--null-values", nargs="+", default=(), help="more spellings of null")
-    measuring.add_argument("--multiline", action="store_true", help="quoted text may span lines")
+    typing.add_argument("--suspects", nargs="+", default=(), help="columns not meant to be text")
+    recalling.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2024-06-30T12:00")
     streams[-1].add_argument("--report", required=True, choices=RUNNING_REPORTS)
     asking.add_argument("name", choices=all_queries(), metavar="name")
     asking.add_argument("data_dir")
     asking.formatter_class = RawDescriptionHelpFormatter
     asking.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items())
-    for sub in (measuring, typing, checking, reading, asking):
+    inspecting = (measuring, typing, checking)
+    converting = (lander, combining, typed_load, exporting, streams[0])
+    for sub in (*inspecting, *converting, profiler, summarizer):
+        sub.add_argument("--separator", default=",", help="the character between fields")
+        sub.add_argument("--escape", default='"', help="the character before a quote within quotes")
+        sub.add_argument("--encoding", default="UTF-8", help="UTF-8, ISO-8859-1 or US-ASCII")
+        sub.add_argument("--multiline", action="store_true", help="quoted text may span lines")
+    for sub in (*inspecting, copying, recalling, reading, asking):
         sub.add_argument("--output", help="write all rows to this new Parquet table")
     for sub in (checking, combining):
         sub.add_argument("--columns", nargs="+", default=BROKER_COLUMNS, help="expected names")
@@ -236,7 +295,13 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "separator" in args:
+        try:
+            args.dialect = Dialect(args.separator, args.escape, args.encoding, args.multiline)
+        except (ValueError, LookupError) as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsift").setLevel(logging.INFO)
     try:

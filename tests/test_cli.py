@@ -1,10 +1,12 @@
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from claimsift.cli import main
+from claimsift.queries import sql_parts
 from claimsift.queries.catalog import all_queries
 from tests.support import assert_rows, claims_from, write_files
 
@@ -99,3 +101,27 @@ def test_the_module_lists_every_query_without_starting_spark():
         check=True,
     )
     assert all(f"{name}: " in listing.stdout for name in all_queries())
+
+
+@pytest.mark.parametrize("dialect", ["", "--separator ; --escape \\ --encoding latin-1"])
+def test_an_export_is_landed_and_profiled_whole(spark, run, data_dir, duck, dialect):
+    assert run(f"export {data_dir}/claims.parquet --target @sent {dialect}") == 0
+    assert run(f"land @sent --target @landed --multiline {dialect}") == 0
+    assert run(f"profile @landed --output @results --multiline {dialect}") == 0
+    figures = "count(*), sum(case_id), sum(age), count(received_at)"
+    expected = duck.sql(f"SELECT {figures} FROM {sql_parts.CLEANED}").fetchall()
+    assert_rows(spark.sql(f"SELECT {figures} FROM insurance_data"), expected)
+
+
+def test_repair_history_and_copy_commands(run, stored, tmp_path, spark, capsys):
+    rows = [{"case_id": 1, "received_at": datetime(2024, 1, day)} for day in (1, 1, 3)]
+    claims_from(spark, rows).write.parquet(str(tmp_path / "in"))
+    assert run("land-exact @in --target @copy") == 0
+    assert run("repair @copy --target @repaired --change-log @changes") == 0
+    assert run("record-history @repaired --name first --target @past --quarantine @odd") == 0
+    assert run("history @past --as-of 2024-01-02 --output @then") == 0
+    assert (stored("repaired").count(), stored("then").count()) == (2, 1)
+    (tmp_path / "past/data/abandoned").mkdir()
+    capsys.readouterr()
+    assert run("unused-folders @past") == 0
+    assert capsys.readouterr().out == f"{tmp_path}/past/data/abandoned\n"

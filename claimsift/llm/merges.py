@@ -140,7 +140,7 @@ class MergeTable:
         return apart
 
     def merge(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Exactly merged slots: in each step, every unfinished word makes its first-ranked merge."""
+        """Exactly merged slots: in each step, every unfinished word makes its next merge."""
         slots, tokens, origin = symbols.copy(), symbols.copy(), np.arange(len(symbols))
         ranks = self._rank_of_pair.get(tokens, np.roll(tokens, -1))
         while len(sizes):

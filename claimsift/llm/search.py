@@ -90,7 +90,7 @@ def search(
     bm25: Bm25 = Bm25(),
     block_words: int = QUERY_BLOCK_WORDS,
 ) -> DataFrame:
-    """For each ``query_id`` and ``text``, the best ``k`` documents: ``rank``, ``doc_id``, ``score``.
+    """Per ``query_id`` and ``text``, the best ``k`` documents: ``rank``, ``doc_id``, ``score``.
 
     Each distinct word of a query counts once, with the weight ``ln(1 + (N - n + 0.5) / (n + 0.5))``
     if ``n`` of ``N`` documents have it. Scores are rounded to six decimals, and ties go to the

@@ -62,7 +62,8 @@ def test_a_wrapper_with_a_suspect_name_stays():
 
 def test_blocks_spaces_and_references():
     page = (
-        "<article><header><h1>A &amp; B</h1></header><div><p>un<b>bro</b>ken \n\t <a href=x>link</a>"
+        "<article><header><h1>A &amp; B</h1></header><div>"
+        "<p>un<b>bro</b>ken \n\t <a href=x>link</a>"
         f"<p>&lt;p&gt; &#233;&#x1F600;<br>next<ul><li>one<li>two</ul>{PARAGRAPHS}{LINKS}tail</div>"
     )
     blocks = ["A & B", "unbroken link", "<p> é😀", "next", "one", "two", *STORY, "tail"]

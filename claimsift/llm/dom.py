@@ -14,9 +14,9 @@ CONTAINERS = frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form
     header hgroup main menu nav ol section table tbody td tfoot thead tr ul""".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = frozenset("address caption dd dt figcaption hr legend li p pre summary th".split())
-_BLOCKS = CONTAINERS | HEADINGS | _TEXT_BLOCKS
+_BLOCKS = CONTAINERS | _HEADINGS | _TEXT_BLOCKS
 # Elements without an end tag, and those whose content isn't prose that a reader sees.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(

@@ -6,7 +6,8 @@ is the threshold that other content must reach. See Sun, Song and Liao, "DOM bas
 extraction via text density", SIGIR 2011.
 
 Density can't tell an article from a wordy notice or a reader's comment, so elements that declare
-themselves as such by tag, role, class or id are left out before it is computed.
+themselves as such by tag, role, class or id are left out before it is computed. Likewise, a core
+that lies within an ``article`` element stands for that whole element.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from claimsift.llm.batches import annotate
 from claimsift.llm.corpus import text_or_empty
-from claimsift.llm.dom import CONTAINERS, HEADINGS, Element, Page, parse_page
+from claimsift.llm.dom import CONTAINERS, Element, Page, parse_page
 
 # Tags, ARIA roles and words of a class or id that mark the surroundings of an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -34,6 +35,8 @@ _SURROUNDING_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A box that doesn't look like the core is content only with this share of the core's density sum.
+_MIN_SHARE_OF_CORE = 0.2
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -56,9 +59,10 @@ def main_text(html: str) -> str:
     """The article of one page."""
     page = parse_page(html)
     _measure(page, page.elements)
+    page_density = composite_density(page.elements[0], page.elements[0])
     elements = list(_without_surroundings(page.elements))
     _measure(page, elements)
-    content = _select(elements)
+    content = _select(elements, page_density)
     runs = groupby((run for run in page.runs if run.element in content), lambda run: run.block)
     blocks = (" ".join("".join(run.text for run in block).split()) for _, block in runs)
     return "\n".join(filter(None, blocks))
@@ -107,7 +111,7 @@ def _is_surrounding(element: Element, body: Element) -> bool:
     if element.tag in _SURROUNDING_TAGS or attributes.get("role") in _SURROUNDING_ROLES:
         return True
     # Some sites wrap the whole article in a form, or in a class such as "with-sidebar".
-    if element.has_title and 2 * element.chars > body.chars:
+    if element.has_title and (element.article is element or 2 * element.chars > body.chars):
         return False
     names = f"{element.tag} {attributes.get('class') or ''} {attributes.get('id') or ''}"
     words = {word.lower() for word in _NAME_WORD.findall(names)}
@@ -115,43 +119,66 @@ def _is_surrounding(element: Element, body: Element) -> bool:
     return is_page_header or element.tag == "form" or not words.isdisjoint(_SURROUNDING_WORDS)
 
 
-def _select(elements: list[Element]) -> set[Element]:
-    """The elements whose text is content; ``elements`` are in page order, the body first."""
+def _select(elements: list[Element], page_density: float) -> set[Element]:
+    """The elements whose text is content; ``elements`` are in page order, the body first.
+
+    ``page_density`` is the density that the body had with its surroundings.
+    """
     body = elements[0]
     density = {element: composite_density(element, body) for element in elements}
-    density_sum = dict.fromkeys(elements, 0.0)
+    sums = _density_sums(elements, density)
+    densest = _densest_boxes(elements, sums)
+    core = densest[body]
+    path = set(core.path_to_body())
+    threshold = min(page_density, *map(density.get, path))
+
+    def continues_core(box: Element) -> bool:
+        looks = [(element.tag, element.attributes.get("class")) for element in (box, core)]
+        return looks[0] == looks[1] != ("div", None) or sums[box] >= _MIN_SHARE_OF_CORE * sums[core]
+
+    scope = core.article or body
+    reached, marked = {scope}, {core, scope} if scope.tag == "article" else {core}
+    for element in elements:
+        if element.parent in reached and density[element] >= threshold:
+            reached.add(element)
+            if element not in densest and element.parent in path:
+                marked.add(element)
+            elif element in densest and continues_core(densest[element]):
+                marked.add(densest[element])
+        # A headline is too short to be dense.
+        if element.tag == "h1" and (element.article is scope or element.parent in path):
+            marked.add(element)
+
+    content = set()
+    for element in elements:
+        if (element in marked or element.parent in content) and not _is_link_list(element):
+            content.add(element)
+    return content
+
+
+def _density_sums(elements: list[Element], density: dict[Element, float]) -> dict[Element, float]:
+    """The sum of each element's children's densities; loose text counts like one more paragraph."""
+    sums = dict.fromkeys(elements, 0.0)
     loose_chars = {element: element.chars for element in elements}
     for element in elements[1:]:
-        density_sum[element.parent] += density[element]
+        sums[element.parent] += density[element]
         loose_chars[element.parent] -= element.chars
+    for element, chars in loose_chars.items():
+        paragraph = Element("p", chars=chars, link_chars=chars * element.in_link)
+        sums[element] += composite_density(paragraph, elements[0])
+    return sums
+
 
+def _densest_boxes(elements: list[Element], sums: dict[Element, float]) -> dict[Element, Element]:
+    """For each element that is or holds a container, the first one with the greatest sum."""
     densest: dict[Element, Element] = {}
     for element in reversed(elements):
         if element.tag in CONTAINERS:
-            # Text that lies directly in a container counts like a paragraph of it.
-            chars = loose_chars[element]
-            paragraph = Element("p", chars=chars, link_chars=chars * element.in_link)
-            density_sum[element] += composite_density(paragraph, body)
-            densest[element] = max(element, densest.get(element, element), key=density_sum.get)
+            densest[element] = max(element, densest.get(element, element), key=sums.get)
         if element in densest and element.parent:
             rival = densest.get(element.parent, densest[element])
-            densest[element.parent] = max(densest[element], rival, key=density_sum.get)
-
-    core = densest[body]
-    threshold = min(density[element] for element in core.path_to_body())
-    scope = core.article or body
-    reached, marked, content = {scope}, {core}, set()
-    for element in elements:
-        if element.parent in reached and density[element] >= threshold:
-            reached.add(element)
-            marked.add(densest.get(element, element))
-        is_headline = element.tag in HEADINGS and element.article is scope
-        if element is core or (
-            (element in marked or element.parent in content or is_headline)
-            and not _is_link_list(element)
-        ):
-            content.add(element)
-    return set() if _is_link_list(core) else content
+            densest[element.parent] = max(densest[element], rival, key=sums.get)
+    return densest
 
 
 def _is_link_list(element: Element) -> bool:

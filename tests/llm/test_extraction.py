@@ -35,6 +35,15 @@ def test_a_second_dense_box_passes_the_threshold():
     assert main_text(page).split("\n") == [*STORY, STORY[0]]
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+def test_an_article_in_uneven_sections_stays_whole(wrapper):
+    short = "A closing remark of a single sentence, which is much shorter than the rest."
+    sections = f"<section>{PARAGRAPHS}</section><section><h2>Last</h2><p>{short}</section>"
+    page = f"<nav>{LINKS}</nav><{wrapper}><h1>Title</h1>{sections}</{wrapper}>"
+    advert = "<div>Buy the best goods in town at the lowest prices ever.</div>"
+    assert main_text(advert + page).split("\n") == ["Title", *STORY, "Last", short]
+
+
 @pytest.mark.parametrize(
     "noise",
     [
@@ -58,6 +67,7 @@ def test_surroundings_go_even_if_longer_than_the_article(noise):
 def test_a_wrapper_with_a_suspect_name_stays():
     page = f"<form><div class='with-sidebar'><h1>Title</h1>{PARAGRAPHS}</div></form>"
     assert main_text(page).split("\n") == ["Title", *STORY]
+    assert main_text(f"<article class=no-comments><h1>Hi</article><aside>{PARAGRAPHS}") == "Hi"
 
 
 def test_blocks_spaces_and_references():

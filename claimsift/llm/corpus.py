@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift import storage
 from claimsift.functions.names import named
+from claimsift.session import estimated_bytes
+from claimsift.sources.tables import load_table
 
 # Spark gives no task less of a file than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -14,10 +15,9 @@ _SMALLEST_SPLIT = 4 << 20
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table of texts; one too small to give each core a split is dealt out to them."""
-    table = spark.read.parquet(storage.child(data_dir, f"{name}.parquet"))
+    table = load_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return table.repartition(cores) if size < cores * _SMALLEST_SPLIT else table
+    return table.repartition(cores) if estimated_bytes(table) < cores * _SMALLEST_SPLIT else table
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -92,6 +92,7 @@ def find_contamination(
 
     If the benchmark's windows measure at most ``max_broadcast_bytes``, they are broadcast and only
     hits are shuffled. Otherwise both joins are shuffled, salted against much-copied passages.
+    Items shorter than a window cost a further scan for each power of two among their lengths.
     """
     windows, size = checkpoint_measured(
         _item_windows(benchmark, window_words),

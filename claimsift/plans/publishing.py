@@ -13,27 +13,30 @@ from claimsift.operators.cleaning import drop_incomplete
 from claimsift.operators.roles import Roles, required
 from claimsift.session import side_by_side
 from claimsift.sources.csv_files import read_header
-from claimsift.sources.csv_sinks import read_written_csv, write_csv
+from claimsift.sources.csv_sinks import read_written_csv, write_new_csv
 from claimsift.sources.tables import replace_table
+from claimsift.storage import replacing, require_replaceable
 
 
 def export_csv(df: DataFrame, target: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """Export a typed table in place of an earlier export, verify it and return a scan of it.
+    """Export a typed table, verify it, put it in place of an earlier export and return a scan.
 
     Raises:
         VerificationFailed: the files have other column names or another number of rows.
     """
     spark = df.sparkSession
-    write_csv(df, target, dialect)
-    exported = read_written_csv(spark, target, df.schema, dialect)
-    n_rows, n_exported, header = side_by_side(
-        spark, df.count, exported.count, lambda: read_header(spark, target, dialect)
-    )
-    if (n_exported, header) != (n_rows, df.columns):
-        raise VerificationFailed(
-            f"{target} has {n_exported} rows under {header}, not {n_rows} under {df.columns}"
+    require_replaceable(df, target)
+    with replacing(spark, target) as draft:
+        write_new_csv(df, draft, dialect)
+        exported = read_written_csv(spark, draft, df.schema, dialect)
+        n_rows, n_exported, header = side_by_side(
+            spark, df.count, exported.count, lambda: read_header(spark, draft, dialect)
         )
-    return exported
+        if (n_exported, header) != (n_rows, df.columns):
+            raise VerificationFailed(
+                f"the export has {n_exported} rows under {header}, not {n_rows} under {df.columns}"
+            )
+    return read_written_csv(spark, target, df.schema, dialect)
 
 
 def publish_cleaned(claims: DataFrame, target: str, day: str = "incident_date") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.storage import child, require_replaceable
+from claimsift.storage import child, replacing, require_replaceable
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +15,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` in place of the whole table at ``path`` and return a scan of what is stored."""
     require_replaceable(df, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    with replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,6 +14,7 @@ from claimsift.functions.csv_text import Dialect
 from claimsift.operators.cleaning import critical_columns, first_missing, is_complete
 from claimsift.operators.reshape import union_labelled
 from claimsift.sources.csv_files import SOURCE_FILE, CsvFiles, text_schema
+from claimsift.sources.tables import replace_table
 from claimsift.storage import child, require_apart
 from claimsift.streaming.runner import arriving_files, start_appending, start_batches
 
@@ -29,7 +30,7 @@ def land_arriving_files(
     """Append each record of the CSV files that arrive in ``inbox``, as text, with its file.
 
     The stream only tracks the files, which are read like any delivery. Each batch fills a partition
-    ``batch`` of its own, so one that is replayed after a failure replaces itself.
+    ``batch`` of its own, which appears whole, and is replaced if a failure has it run again.
     """
     require_apart(spark, [inbox], target)
 
@@ -37,7 +38,7 @@ def land_arriving_files(
         # A backslash keeps a name from being read as a pattern.
         if paths := [re.sub(r"[][*?{}\\]", r"\\\g<0>", row.path) for row in files.collect()]:
             records = CsvFiles(spark, paths, dialect).fields(names, with_file=True)
-            records.write.parquet(child(target, f"batch={batch}"), mode="overwrite")
+            replace_table(records, child(target, f"batch={batch}"))
 
     return start_batches(arriving_files(spark, inbox), land, target, every)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,8 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session that names none gets a temporary folder. A cluster must name one, since
-    its machines don't share their temporary folders.
+    A local session that names none gets a temporary folder, which lasts as long as the program. A
+    cluster must name one, since its machines don't share their temporary folders.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise NoSharedFolder(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-        folder = "file:" + tempfile.mkdtemp(prefix="claimsift-")
+        own = tempfile.mkdtemp(prefix="claimsift-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        folder = f"file:{own}"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

@@ -37,11 +37,11 @@ _SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A local session that keeps all its files in ``folder``.
+    """The running session, or a local one that keeps all its files in ``folder``.
 
     Its time zone has daylight saving, so that any conversion of zoneless times shows.
     """
-    spark = (
+    spark = SparkSession.getActiveSession() or (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")

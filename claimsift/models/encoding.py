@@ -20,6 +20,8 @@ from claimsift.operators.counting import overall, tally
 from claimsift.operators.distributions import value_counts
 from claimsift.session import side_by_side
 
+_ROUNDING_NOISE = 1e-9
+
 
 @dataclass(frozen=True)
 class Regularisation:
@@ -69,14 +71,10 @@ class Measure:
         return [f"coalesce({code}, 0D)", f"coalesce({code} * {code} - 1, 0D)"]
 
     def effect(self, code: str, weights: Sequence[float]) -> str:
-        """SQL for the weighted terms, less their ``average``."""
+        """SQL for the weighted terms."""
         slope, curve = weights
         return f"coalesce(({curve!r}D * {code} + {slope!r}D) * {code} - {curve!r}D, 0D)"
 
-    def average(self, weights: Sequence[float]) -> float:
-        """What the weighted terms come to for a typical training row."""
-        return 0.0
-
 
 @dataclass(frozen=True)
 class Category:
@@ -86,29 +84,25 @@ class Category:
     values: list[str]
     shares: list[float]
 
-    @property
-    def n_levels(self) -> int:
-        """The number of different codes."""
-        return len(self.values) + 1
-
     def code(self) -> Column:
         """The value's place among the common ones from 1, 0 for another, null if it is missing."""
         known = F.lit(self.values).cast("array<string>")
         return F.array_position(known, F.expr(_plain_text(self.name)))
 
     def terms(self, code: str) -> list[str]:
-        """SQL for an indicator per common value."""
-        return [f"double({code} <=> {place})" for place in range(1, self.n_levels)]
+        """SQL for an indicator per common value, less that value's share.
+
+        A value that all rows have is thus exactly zero. Any other constant would derail the solver,
+        which divides each term by its deviation.
+        """
+        return [f"double({code} <=> {n}) - {share!r}D" for n, share in enumerate(self.shares, 1)]
 
     def effect(self, code: str, weights: Sequence[float]) -> str:
-        """SQL for the weighted terms, less their ``average``."""
-        effects = (f"{weight - self.average(weights)!r}D" for weight in (0.0, *weights))
+        """SQL for the weighted terms."""
+        average = sum(share * weight for share, weight in zip(self.shares, weights))
+        effects = (f"{weight - average!r}D" for weight in (0.0, *weights))
         return f"get(array({', '.join(effects)}), coalesce({code}, 0))"
 
-    def average(self, weights: Sequence[float]) -> float:
-        """What the weighted terms come to for a typical training row."""
-        return sum(share * weight for share, weight in zip(self.shares, weights))
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -131,8 +125,12 @@ class Encoding:
         fitted, vocabularies = side_by_side(
             df.sparkSession, scales.first, lambda: _vocabularies(df, categories, limits.min_share)
         )
-        scaled = ((name, *scale) for name, scale in zip(measures, fitted) if None not in scale)
-        encoding = cls([_measure(*field, limits.max_deviations) for field in scaled], vocabularies)
+        varying = [
+            Measure(name, centre, spread, limits.max_deviations)
+            for name, (centre, spread) in zip(measures, fitted)
+            if (spread or 0) > _ROUNDING_NOISE
+        ]
+        encoding = cls(varying, vocabularies)
         if not encoding.fields:
             raise EmptyDataset("there is no value to learn from")
         return encoding
@@ -155,11 +153,6 @@ class Encoding:
         return df.withColumns({code: field.code() for code, field in self.fields.items()})
 
 
-def _measure(name: str, centre: float, spread: float, limit: float) -> Measure:
-    is_constant = spread < 1e-9
-    return Measure(name, centre, 1.0 if is_constant else spread, limit)
-
-
 def _vocabularies(df: DataFrame, categories: Sequence[str], min_share: float) -> list[Category]:
     """The categories that have common values, of which there are at most ``1 / min_share`` each."""
     if not categories:

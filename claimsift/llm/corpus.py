@@ -21,8 +21,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(named(column).cast("string"), F.lit(""))
+    """A text column in which null reads as the empty text, and invalid UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(named(column).cast("string")), F.lit(""))
 
 
 def document_key() -> Column:

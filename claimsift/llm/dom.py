@@ -33,6 +33,7 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _FRAME = frozenset(["html", "head", "body"])
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,8 +80,9 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any text as HTML: open elements end with their parent, and stray end tags are void."""
     builder = _TreeBuilder()
-    # HTML reads a marked section as a comment, while the standard parser raises on some.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on huge references and on some marked sections, which HTML reads
+    # as U+FFFD and as comments.
+    builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
     builder.close()
     return builder.page
 

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import unused_name
+from claimsift.functions.names import quoted, unused_name
 from claimsift.llm.batches import annotate, bounded_slices, offsets_of
 from claimsift.llm.characters import code_points, matching
 from claimsift.llm.corpus import text_or_empty
@@ -185,7 +185,7 @@ def identify_language(
     return annotate(
         docs,
         text_or_empty(),
-        f"{language} string, {score} double",
+        f"{quoted(language)} string, {quoted(score)} double",
         lambda texts: shared.value.predict(texts.to_pylist()),
     )
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import unused_name
+from claimsift.functions.names import quoted, unused_name
 from claimsift.llm.batches import annotate, lists_of, offsets_of
 from claimsift.llm.characters import code_points, matching
 from claimsift.llm.corpus import text_or_empty
@@ -145,7 +145,8 @@ def score_quality(
         good = model.good_probabilities(line_features(counts), chains)
         return chains.per_document(chains.share * good).clip(0, 1), lists_of(good, chains.offsets)
 
-    return annotate(docs, text_or_empty(), f"{score} double, {line_scores} array<double>", scores)
+    columns = f"{quoted(score)} double, {quoted(line_scores)} array<double>"
+    return annotate(docs, text_or_empty(), columns, scores)
 
 
 def keep_good(docs: DataFrame, model: LineCrf, min_quality: float = MIN_QUALITY) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from claimsift import storage, task_files
 from claimsift.errors import ConflictingWrite
 from claimsift.llm.batches import PIECE_SIZE, pools
-from claimsift.llm.corpus import text_or_empty
 from claimsift.scratch import checkpoint
 from claimsift.tasks import map_rows
 
@@ -76,15 +75,15 @@ def write_archive(
             yield name, n_records, n_bytes
 
     rows = pages.select(
-        F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
-        text_or_empty("html").cast("binary").alias("html"),
+        F.coalesce(F.col("url").cast("binary"), F.lit(b"about:blank")).alias("url"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"),
     )
     return checkpoint(map_rows(rows, write, "file string, n_records bigint, n_bytes bigint"))
 
 
-def _member(url: str, html: bytes, date: str, place: str) -> bytes:
+def _member(url: bytes, html: bytes, date: str, place: str) -> bytes:
     digest = hashlib.sha256(html).hexdigest()
-    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {date} {digest} {place}")
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{url!r} {date} {digest} {place}")
     header = (
         "WARC/1.1",
         "WARC-Type: resource",

@@ -101,6 +101,11 @@ def test_odd_rows(odd_docs, table, byte_tokenizer):
     assert_rows(decode_ids(lists, byte_tokenizer).select("decoded"), [("",), ("",), ("ab",)])
 
 
+def test_invalid_bytes_read_as_the_replacement_character(spark, byte_tokenizer):
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    assert round_trip(broken, byte_tokenizer).first().decoded == "a\ufffdb"
+
+
 def test_digests_of_the_documents(spark, data_dir, duck):
     library, expected = tokenizers_of(WORDS)[1], []
     for doc_id, text in duck.sql("SELECT doc_id, text FROM documents").fetchall():

@@ -83,6 +83,7 @@ def test_blocks_spaces_and_references():
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<p><b>word" * 20_000) == "\n".join(["word"] * 20_000)
+    assert main_text("<p>a&#" + "9" * 5_000 + ";b") == "a\ufffdb"
 
 
 MARKUP = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <tr> <![ ]]> <!-- <svg/> &# x < > <nav>"

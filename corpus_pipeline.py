@@ -19,7 +19,8 @@ from claimsift.llm import bpe, decontamination, language, quality, queries, simh
 from claimsift.llm.corpus import corpus_table
 from claimsift.scratch import new_folder, store
 from claimsift.session import start_session
-from claimsift.storage import child
+from claimsift.sources.tables import load_table, replace_table
+from claimsift.storage import child, matches_anything
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have 5% or more of their words in benchmark passages; null texts stay."""
-    benchmark = spark.read.parquet(child(sf_dir, "benchmark.parquet"))
-    return decontamination.drop_contaminated(docs, benchmark)
+    return decontamination.drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,16 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's documents, and return the encoded ones that are left.
 
-    Each stage's result is written as a Parquet table of its name below ``output``, which must be
-    new and defaults to a place in the shared folder.
+    Each stage's result is written as a Parquet table of its name below ``output``, which defaults
+    to a place in the shared folder. It must be new, unless a run that stopped there is to
+    ``resume`` after its last finished stage.
     """
     output = output or new_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), child(output, name))
+        path = child(output, name)
+        if not resume:
+            docs = store(stage(spark, docs, sf_dir), path)
+        elif matches_anything(spark, child(path, "_SUCCESS")):
+            docs = spark.read.parquet(path)
+        else:
+            docs = replace_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -75,5 +84,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of the Parquet tables")
     parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on with a run that stopped")
     arguments = parser.parse_args()
-    run(start_session("corpus pipeline"), arguments.tables, arguments.output)
+    run(start_session("corpus pipeline"), arguments.tables, arguments.output, arguments.resume)

@@ -35,6 +35,14 @@ def test_each_stage_drops_its_planted_case_and_keeps_the_rest(
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_a_resumed_run_redoes_only_unfinished_stages(spark, data_dir, docs_of, tmp_path):
+    for name in STAGE_NAMES:
+        docs_of([name]).write.parquet(str(tmp_path / name))
+    (tmp_path / STAGE_NAMES[-1] / "_SUCCESS").unlink()
+    (row,) = corpus_pipeline.run(spark, data_dir, str(tmp_path), resume=True).collect()
+    assert row.text == STAGE_NAMES[-2] and row.n_tokens > 0
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=STAGE_NAMES)
 def test_odd_rows(spark, data_dir, odd_docs, name, stage):
     result = stage(spark, odd_docs, data_dir)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+import regex
+
 # HTML elements by how they are laid out: boxes around other blocks, and blocks of text.
 CONTAINERS = frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form
@@ -33,8 +34,24 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _FRAME = frozenset(["html", "head", "body"])
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Whatever starts like markup matches, if need be to the end of the page. That keeps the scan
+# linear, where the standard library's parser takes quadratic time on unfinished tags.
+_MARKUP = regex.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    regex.VERBOSE | regex.DOTALL,
+)
+_ATTRIBUTE = regex.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?|"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Within these elements, nothing but their own end tag is markup.
+_RAW_TEXT_END = {
+    tag: regex.compile(rf"</{tag}\b|\Z", regex.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_HUGE_REFERENCE = regex.compile(r"&#[0-9]{100,};?")
+_HIDING_STYLE = regex.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", regex.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True, repr=False)
@@ -43,7 +60,7 @@ class Element:
 
     tag: str
     parent: Element | None = None
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     article: Element | None = None
     block_tag: str = "body"
     in_link: bool = False
@@ -80,22 +97,31 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any text as HTML: open elements end with their parent, and stray end tags are void."""
     builder = _TreeBuilder()
-    # The standard parser raises on huge references and on some marked sections, which HTML reads
-    # as U+FFFD and as comments.
-    builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
-    builder.close()
+    # Python refuses to read numbers this long.
+    html, place = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        (closing, tag, attributes), place = markup.groups(""), markup.end()
+        tag = tag.lower()
+        if closing:
+            builder.close(tag)
+        elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
+            pairs = _ATTRIBUTE.findall(attributes) if attributes else ()
+            builder.open(tag, {name.lower(): value for name, value in pairs})
+            if tag in _RAW_TEXT_END:
+                place = _RAW_TEXT_END[tag].search(html, place).start()
+    builder.add_text(html[place:])
     return builder.page
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self._current = Element("body")
         self._open: Counter[str] = Counter()
         self._block = 0
         self.page = Page([self._current], [])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         self._block += tag in _BLOCKS or tag == "br"
         if tag in _FRAME:
             return
@@ -105,12 +131,13 @@ class _TreeBuilder(HTMLParser):
             self._end("a")
         while self._current.block_tag in _ENDS.get(tag, ()):
             self._end(self._current.block_tag)
-        parent, attributes = self._current, dict(attrs)
+        parent = self._current
         element = Element(tag, parent, attributes)
         element.article = element if tag in ("article", "main") else parent.article
         element.block_tag = tag if tag in _BLOCKS else parent.block_tag
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        style = attributes.get("style")
+        hidden = "hidden" in attributes or (style and _HIDING_STYLE.search(style))
         element.unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
         if not element.unseen:
             self.page.elements.append(element)
@@ -118,14 +145,14 @@ class _TreeBuilder(HTMLParser):
             self._current = element
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         self._block += tag in _BLOCKS
         if self._open[tag]:
             self._end(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.unseen:
-            self.page.runs.append(TextRun(self._current, self._block, data))
+    def add_text(self, text: str) -> None:
+        if text and not self._current.unseen:
+            self.page.runs.append(TextRun(self._current, self._block, unescape(text)))
 
     def _end(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open within it."""

@@ -113,7 +113,7 @@ def _is_surrounding(element: Element, body: Element) -> bool:
     # Some sites wrap the whole article in a form, or in a class such as "with-sidebar".
     if element.has_title and (element.article is element or 2 * element.chars > body.chars):
         return False
-    names = f"{element.tag} {attributes.get('class') or ''} {attributes.get('id') or ''}"
+    names = f"{element.tag} {attributes.get('class', '')} {attributes.get('id', '')}"
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     is_page_header = "header" in words and element.article is None
     return is_page_header or element.tag == "form" or not words.isdisjoint(_SURROUNDING_WORDS)

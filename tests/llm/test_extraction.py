@@ -86,6 +86,16 @@ def test_deep_and_long_pages():
     assert main_text("<p>a&#" + "9" * 5_000 + ";b") == "a\ufffdb"
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a b="', "</", "<?", "<![", "<script>"])
+def test_endless_unfinished_markup_is_passed_over_at_once(unfinished):
+    assert main_text("<p>1 < 2" + unfinished * 200_000) == "1 < 2"
+
+
+def test_quotes_and_case_in_tags():
+    page = "<P TITLE='a>b' x=\"<\">one<svg/> two<DIV Class = ad>no</DIV><SCRIPT>a<b</Script >three"
+    assert main_text(page) == "one two\nthree"
+
+
 MARKUP = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <tr> <![ ]]> <!-- <svg/> &# x < > <nav>"
 
 

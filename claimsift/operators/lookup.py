@@ -37,7 +37,7 @@ class Lookup:
         self.table, self._size = checkpoint_measured(
             table,
             keys=F.count("*"),
-            bytes=F.sum(_row_bytes(table)),
+            bytes=F.sum(row_bytes(table)),
             weight=F.sum(named(weight)),
             heaviest=F.max(named(weight)),
         )
@@ -98,7 +98,7 @@ class Lookup:
         return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
     """About a row's size in memory: eight bytes per field and for the null flags, and its text."""
     sizes = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.names import unused_name
 from claimsift.llm.corpus import document_key, text_or_empty
+from claimsift.operators.lookup import row_bytes
 from claimsift.operators.reshape import union_all
 from claimsift.scratch import checkpoint_measured, new_folder, store
 
@@ -45,14 +46,19 @@ class Winnowing:
 
     span: int
 
+    @property
+    def max_lead(self) -> int:
+        """How many words of a span may come before its fingerprint."""
+        return max(self.span - _GRAM_WORDS, 0)
+
     def choices(self, texts: DataFrame) -> DataFrame:
         """A row for the span at each ``start``, with its ``fingerprint`` and that one's ``place``.
 
         Of equal hashes the first is chosen. ``is_new`` says that the previous span chose another.
         """
-        k = min(_GRAM_WORDS, self.span)
+        k = self.span - self.max_lead
         gram = ", ".join(f"words[i + {n}]" for n in range(k))
-        hashes = [F.get("grams", F.col("start") + n) for n in range(self.span - k + 1)]
+        hashes = [F.get("grams", F.col("start") + n) for n in range(self.max_lead + 1)]
         lowest = F.least(*hashes, hashes[0])
         lead = F.coalesce(*(F.when(h == F.col("fingerprint"), n) for n, h in enumerate(hashes)))
         shared = F.least(F.lit(None), F.lit(None), *hashes[:-1])
@@ -90,22 +96,18 @@ def find_contamination(
     id like any other. An item without an id hits words but isn't listed; a repeated one counts
     once. Other columns are ignored. No documents give no rows, and no items no hits.
 
-    If the benchmark's windows measure at most ``max_broadcast_bytes``, they are broadcast and only
-    hits are shuffled. Otherwise both joins are shuffled, salted against much-copied passages.
+    The benchmark's fingerprints, and its much larger windows, are each broadcast if they measure
+    at most ``max_broadcast_bytes``, and otherwise joined by a shuffle that is salted against
+    much-copied passages. As long as the fingerprints fit, only hits are shuffled.
     Items shorter than a window cost a further scan for each power of two among their lengths.
     """
-    windows, size = checkpoint_measured(
-        _item_windows(benchmark, window_words),
-        bytes=F.sum(F.octet_length("passage") + F.coalesce(F.length("item_id"), F.lit(0)) + 64),
-        spans=F.collect_set("span"),
+    windows, seen = checkpoint_measured(
+        _item_windows(benchmark, window_words), spans=F.collect_set("span")
     )
-    small = (size["bytes"] or 0) <= max_broadcast_bytes
     blocks = _blocks(docs, window_words)
     hits = union_all(
-        [
-            _hits(blocks, windows.where(F.col("span") == span), Winnowing(span), small)
-            for span in sorted(size["spans"] or [window_words])
-        ]
+        _hits(blocks, windows.where(F.col("span") == span), span, window_words, max_broadcast_bytes)
+        for span in sorted(seen["spans"] or [window_words])
     )
     found = hits.groupBy("document", "n_words").agg(
         F.collect_set("hit").alias("hits"), F.collect_set("item_id").alias("item_ids")
@@ -164,60 +166,59 @@ def _blocks(docs: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _hits(blocks: DataFrame, windows: DataFrame, winnowing: Winnowing, small: bool) -> DataFrame:
+def _hits(
+    blocks: DataFrame, windows: DataFrame, span: int, window_words: int, max_bytes: int
+) -> DataFrame:
     """Each occurrence ``hit`` of a window with its ``item_id``, and a row for every document.
 
     Keeping each document's first fingerprint through the joins saves a second scan for those
     without hits. To have one, a short block is padded with empty words, which match nothing.
     """
-    openings = windows.select(
-        F.size("words").alias("length"), F.slice("words", 1, winnowing.span).alias("words")
-    )
+    winnowing, length = Winnowing(span), F.size("words").alias("length")
     anchors = (
-        winnowing.choices(openings)
-        .select("fingerprint", F.col("place").alias("lead"), "length")
-        .distinct()
+        winnowing.choices(windows.select(length, F.slice("words", 1, span).alias("words")))
+        .groupBy("fingerprint", "length")
+        .agg(F.min("place").alias("least_lead"), F.max("place").alias("most_lead"))
     )
-    padding = F.array_repeat(F.lit(""), winnowing.span - F.size("words"))
-    padded = F.when(F.size("words") < winnowing.span, F.concat("words", padding))
-    is_first = (F.col("block") == 0) & (F.col("start") == 0)
+    padding = F.array_repeat(F.lit(""), span - F.size("words"))
+    padded = F.when(F.size("words") < span, F.concat("words", padding)).otherwise(F.col("words"))
+    # Only the words that a hit can be extended to go with a fingerprint.
+    reach = F.greatest(F.col("place") - winnowing.max_lead, F.lit(0))
     fingerprints = (
-        winnowing.choices(blocks.withColumn("words", F.coalesce(padded, "words")))
+        winnowing.choices(blocks.withColumn("words", padded))
         .where("is_new")
-        .withColumn("is_first", is_first)
-    )
-    # Only the words that a hit can be extended to go with a fingerprint.
-    reach = F.greatest(F.col("place") - winnowing.span, F.lit(0))
-    nearby = fingerprints.select(
-        "document",
-        "n_words",
-        "is_first",
-        "fingerprint",
-        (F.col("block").cast("bigint") * _BLOCK_WORDS + reach).alias("offset"),
-        (F.col("place") - reach).alias("place"),
-        F.slice("words", reach + 1, 3 * winnowing.span).alias("words"),
+        .select(
+            "document",
+            "n_words",
+            "fingerprint",
+            ((F.col("block") == 0) & (F.col("start") == 0)).alias("is_first"),
+            (F.col("block").cast("bigint") * _BLOCK_WORDS + reach).alias("offset"),
+            (F.col("place") - reach).alias("place"),
+            F.slice("words", reach + 1, winnowing.max_lead + window_words).alias("words"),
+        )
     )
     start = F.col("place") - F.col("lead")
     passage = F.when(start >= 0, F.array_join(F.slice("words", start + 1, F.col("length")), " "))
     extended = (
-        _look_up(nearby, anchors, "fingerprint", small)
-        .where(F.col("is_first") | F.col("lead").isNotNull())
+        _look_up(fingerprints, anchors, "fingerprint", max_bytes)
+        .where(F.col("is_first") | F.isnotnull("length"))
+        .withColumn("lead", F.explode_outer(F.sequence("least_lead", "most_lead")))
         .withColumns({"passage": passage, "start": F.col("offset") + start})
         .select("document", "n_words", "is_first", "passage", "start")
     )
-    passages = windows.select("passage", "item_id", F.size("words").alias("length")).distinct()
+    passages, is_window = windows.select("passage", "item_id", length), F.isnotnull("length")
     hit = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-    is_window = F.col("length").isNotNull()
     return (
-        _look_up(extended, passages, "passage", small)
+        _look_up(extended, passages.distinct(), "passage", max_bytes)
         .where(F.col("is_first") | is_window)
         .select("document", "n_words", F.when(is_window, hit).alias("hit"), "item_id")
     )
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, small: bool) -> DataFrame:
+def _look_up(rows: DataFrame, table: DataFrame, key: str, max_bytes: int) -> DataFrame:
     """A left join in which no key, not even null, brings the rows of all documents together."""
-    if small:
+    table, size = checkpoint_measured(table, bytes=F.sum(row_bytes(table)))
+    if (size["bytes"] or 0) <= max_bytes:
         return rows.join(F.broadcast(table), key, "left")
     spread = F.xxhash64("document")
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, F.lit(_SALTS)))

@@ -132,10 +132,11 @@ def link_fingerprints(
         .mapInArrow(_bucket_entries, "bucket int, fingerprint bigint")
         .withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells)))
     )
-    n_blocks = F.ceil(F.col("n") / block_rows)
+    cells = tally(entries, "cell").withColumn("n_blocks", F.ceil(F.col("n") / block_rows))
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
     tiles = (
-        Lookup(tally(entries, "cell"), ["cell"])
-        .attach_to(entries)
+        Lookup(cells.where(n_blocks > 1), ["cell"])
+        .extend(entries)
         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .where((n_blocks == 1) | (F.col("block") != F.col("partner")))

@@ -188,7 +188,7 @@ def _spanning_forest(tile: pa.Table, max_distance: int) -> pa.Table:
 
 
 def _equal_key_pairs(keys: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """A sort-merge self-join, delivered in rounds that are never larger than its input."""
+    """A sort-merge self-join, delivered in batches that are never larger than its input."""
     order = np.argsort(keys)
     keys, owners = np.append(keys[order], -1), owners[order]
     places, gap = np.arange(len(owners)), 1

@@ -7,7 +7,7 @@ bounds to the pivot's own block, and only pivots that pass it are looked up in t
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011.
 
 Moving cursors one posting at a time would be slow in Python, so each of these steps is taken for
-all pivots at once, and the threshold rises between rounds of look-ups.
+all pivots at once, and the threshold rises between batches of look-ups.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SCORE_DECIMALS = 6
 _LONG_LIST = 12
 # The unread lists get this much of the threshold; with all of it, most documents would be pivots.
 _UNREAD_SHARE = 0.6
-_ROUND_PIVOTS = 64
+_FIRST_BATCH = 64
 _SLACK = 2 * 10.0**-SCORE_DECIMALS
 
 
@@ -68,7 +68,7 @@ class ScoredLists:
 
         pivots = np.flatnonzero(known > max(threshold - self._list_max[unread].sum(), 0))
         limits = known[pivots] + self._block_max[unread].sum(axis=0)[pivots // BLOCK_DOCS]
-        docs, scores, batch = pivots[:0], limits[:0], max(k, _ROUND_PIVOTS)
+        docs, scores, batch = pivots[:0], limits[:0], max(k, _FIRST_BATCH)
         while (hopeful := limits > threshold).any():
             pivots, limits = pivots[hopeful], limits[hopeful]
             best = np.argpartition(limits, -min(batch, len(limits)))[-batch:]

@@ -24,7 +24,7 @@ def mark_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return lines.withColumns({"place": place_in_block(), "filled": ~is_blank(line)} | ends)
 
 
-def survey_blocks(marked: DataFrame, *figures: Column) -> DataFrame:
+def chain_blocks(marked: DataFrame, *figures: Column) -> DataFrame:
     """Per block, its ``n_lines``, any ``figures``, and the ``n_records`` that start in it.
 
     The first of those starts at the place ``first``. Only the lines' marks are shuffled.
@@ -53,7 +53,7 @@ def stitch_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     earlier = Window.partitionBy(SOURCE_FILE).orderBy("block")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     last_opener = F.max(F.when(F.col("n_records") > 0, F.col("block"))).over(earlier)
-    blocks = survey_blocks(marked).select(
+    blocks = chain_blocks(marked).select(
         SOURCE_FILE, "block", "n_lines", "first", last_opener.alias("last_opener")
     )
     homed = (

@@ -35,7 +35,7 @@ from claimsift.operators.lookup import Lookup
 from claimsift.scratch import checkpoint_measured, new_folder, store
 from claimsift.tasks import arrow_schema, ship_library
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 QUERY_BLOCK_WORDS = 1 << 20
 
 # A shard is one row. Its postings are 32-bit positions in doc_ids, word after word; counts says
@@ -141,9 +141,15 @@ def _query_blocks(
     folder = new_folder(index.sparkSession, "queries")
     asked = store(listed.select("query_id", F.explode("words").alias("word")), f"{folder}/words")
 
-    frequencies = index.select(F.inline(F.arrays_zip("words", "n_docs"))).toDF("word", "n_docs")
-    frequencies = frequencies.groupBy("word").agg(F.sum("n_docs").alias("n_docs"))
-    weights = tally(asked, "word").join(frequencies, "word")
+    # Once stored, the words have a known size; few enough are broadcast and spare the shuffle.
+    wanted = store(tally(asked, "word"), f"{folder}/wanted")
+    weights = (
+        index.select(F.inline(F.arrays_zip("words", "n_docs")))
+        .toDF("word", "n_docs")
+        .join(wanted, "word")
+        .groupBy("word", "n")
+        .agg(F.sum("n_docs").alias("n_docs"))
+    )
     weighted = Lookup(weights.withColumn("weight", _weight(n_documents)), ["word"]).attach_to(asked)
     per_query, size = checkpoint_measured(
         weighted.groupBy("query_id").agg(F.collect_set(F.struct("word", "weight")).alias("terms")),
@@ -200,20 +206,30 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     """The distinct words, and in order of text: which word is in which text, how often."""
     vocabularies, columns, n_entries = [], [], 0
     for rows in bounded_slices(sizes_of(texts), PIECE_SIZE):
-        split = pc.split_pattern_regex(pc.utf8_lower(texts[rows]), r"[^\p{L}\p{N}]+")
-        tokens = split.flatten()
-        is_word = sizes_of(tokens) > 0
-        coded = tokens.filter(is_word).dictionary_encode()
-        doc = np.repeat(np.arange(rows.start, rows.stop), sizes_of(split))[is_word]
-        pairs, count = np.unique(doc << 32 | coded.indices.to_numpy(), return_counts=True)
+        # The pattern is slow, so it sees only the distinct chunks between white space.
+        chunks = pc.ascii_split_whitespace(texts[rows])
+        coded = chunks.flatten().dictionary_encode()
+        vocabulary, chunk_words = _split_words(coded.dictionary)
+        found = chunk_words.take(coded.indices)
+        doc = np.arange(rows.start, rows.stop).repeat(sizes_of(chunks)).repeat(sizes_of(found))
+        pairs, count = np.unique(doc << 32 | found.flatten().to_numpy(), return_counts=True)
         columns.append(np.array([(pairs & 0xFFFFFFFF) + n_entries, pairs >> 32, count], np.int32))
-        vocabularies.append(coded.dictionary)
-        n_entries += len(coded.dictionary)
+        vocabularies.append(vocabulary)
+        n_entries += len(vocabulary)
     united = pa.concat_arrays(vocabularies).dictionary_encode()
     entry, doc, count = np.hstack(columns)
     return united.dictionary, united.indices.to_numpy()[entry], doc, count
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each text's words as positions among them."""
+    split = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+")
+    is_word = sizes_of(split.flatten()) > 0
+    coded = split.flatten().filter(is_word).dictionary_encode()
+    offsets = offsets_of(is_word)[offsets_of(sizes_of(split))]
+    return coded.dictionary, lists_of(coded.indices, offsets)
+
+
 def _cell(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A column whose one row lists all ``values``."""
     return lists_of(values, np.array([0, len(values)]))

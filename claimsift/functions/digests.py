@@ -25,9 +25,13 @@ def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(row, EXACT_TIME_FORMATS), 256))
 
 
-def table_checksum(df: DataFrame) -> str:
-    """A checksum of all fields and of how often each row occurs, whatever the rows' order."""
+def checksum_of(columns: Sequence[str]) -> Column:
+    """An aggregate of all fields and of how often each row occurs, whatever the rows' order."""
     # The hash passes over nulls, so each field is followed by whether it is one.
-    fields = ", ".join(f"{name}, isnull({name})" for name in map(quoted, df.columns))
-    n_rows, total = df.selectExpr("count(*)", f"sum(xxhash64({fields})::decimal(38, 0))").first()
-    return f"{n_rows}:{total or 0}"
+    fields = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return F.expr(f"concat_ws(':', count(*), sum(xxhash64({fields})::decimal(38, 0))) AS checksum")
+
+
+def table_checksum(df: DataFrame) -> str:
+    """The ``checksum_of`` all columns; this scans the table, now."""
+    return df.agg(checksum_of(df.columns)).first()[0]

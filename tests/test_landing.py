@@ -3,7 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from claimsift.errors import EmptyDataset, NoUsableSource, OverlappingLocations, VerificationFailed
+from claimsift.errors import (
+    SPARK_ERRORS,
+    EmptyDataset,
+    NoUsableSource,
+    OverlappingLocations,
+    VerificationFailed,
+)
+from claimsift.functions.csv_text import Dialect
 from claimsift.plans.exact_copy import land_exact_copy
 from claimsift.plans.landing import land
 from claimsift.sources.csv_files import read_header, read_text_columns
@@ -55,6 +62,22 @@ def test_small_deliveries_land_in_new_folders(spark, tmp_path, text, records):
     assert_rows(read_text_columns(spark, target), records)
 
 
+@pytest.mark.parametrize("records", [[], [("1", "x\n\ny", "é")]])
+def test_a_declared_dialect_is_kept(spark, tmp_path, target, records):
+    dialect, source = Dialect(";", encoding="latin-1", multiline=True), tmp_path / "1.csv"
+    source.write_bytes(b"a;b;c\n" + b'1;"x\n\ny";\xe9\n' * len(records))
+    land(spark, [str(source)], target, dialect)
+    assert_rows(read_text_columns(spark, target, dialect=dialect), records)
+
+
+def test_undecodable_bytes_are_not_landed(spark, tmp_path, target):
+    (tmp_path / "1.csv").write_bytes(b"a\ncaf\xe9\n")
+    before = contents(target)
+    with pytest.raises(SPARK_ERRORS, match="UTF8|TASK_WRITE_FAILED"):
+        land(spark, [str(tmp_path / "1.csv")], target)
+    assert contents(target) == before
+
+
 def test_a_bad_source_leaves_the_target_alone(spark, tmp_path, target):
     before = contents(target)
     with pytest.raises(NoUsableSource):

@@ -31,7 +31,9 @@ def number_in_text(text: Column) -> Column:
     of words, and because the cast alone would read ``12f`` as 12.
     """
     spells_number = text.rlike(rf"\A\s*+(?:{NUMBER_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))\s*+\z")
-    return F.when(spells_number, text.try_cast("double"))
+    # Only NaN and infinity start with a letter, which spares most words the pattern.
+    may_spell = (text < "A") | (F.ascii(text).isin(*b"INin") & (F.octet_length(text) > 2))
+    return F.when(may_spell & spells_number, text.try_cast("double"))
 
 
 def money_in_text(text: Column) -> Column:

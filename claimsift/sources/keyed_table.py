@@ -8,6 +8,7 @@ table's journal lists it: a write that stops midway changes nothing and can simp
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,9 @@ from claimsift.storage import Journal, child, resolve
 # An upsert that makes this many folders folds them together.
 MAX_FOLDERS = 16
 
+# How long a superseded folder stays for the readers that may still be using it.
+GRACE_SECONDS = 24 * 3600
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -54,12 +58,18 @@ class _State:
 
 
 class KeyedTable:
-    """The table at ``path``. Null is a key like any other. Nothing is ever deleted from storage."""
+    """The table at ``path``. Null is a key like any other.
+
+    A writer that lives long, such as a stream, removes the folders that it wrote itself once they
+    have been superseded for ``GRACE_SECONDS``. It never deletes anything else.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
         self._journal = Journal(spark, child(path, "_journal"))
+        # The folders written through this object, with the time at which each was superseded.
+        self._own: dict[str, float | None] = {}
 
     @classmethod
     def open_or_create(cls, path: str, like: DataFrame, keys: Sequence[str]) -> KeyedTable:
@@ -120,6 +130,16 @@ class KeyedTable:
             state.deliveries.append(delivery.name)
             state.checksums[delivery.name] = delivery.checksum
         self._journal.append(asdict(replace(state, folders=folders)), number)
+        self._remove_expired(self._own.keys() - set(folders))
+
+    def _remove_expired(self, superseded: set[str]) -> None:
+        now = time.monotonic()
+        for name in superseded:
+            self._own[name] = self._own[name] or now
+            if now - self._own[name] > GRACE_SECONDS:
+                system, location = resolve(self._spark, self._folder(name))
+                system.delete(location, True)
+                del self._own[name]
 
     def _folder(self, name: str) -> str:
         return child(self._path, "data", name)
@@ -130,6 +150,7 @@ class KeyedTable:
             raise ConflictingWrite(f"{self._path} has columns {expected}, not {dict(rows.dtypes)}")
         name = uuid.uuid4().hex
         rows.write.parquet(self._folder(name))
+        self._own[name] = None
         return name
 
     def _newest(self, state: _State, folders: Sequence[str]) -> DataFrame:

@@ -83,6 +83,18 @@ def test_folding_keeps_the_newest_rows_and_earlier_readers(spark, table, tmp_pat
     assert earlier.where("v = 0").count() == 5000
 
 
+def test_a_writer_removes_only_its_own_long_superseded_folders(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "GRACE_SECONDS", 0)
+    rows = table("k int", [(1,)])
+    KeyedTable.open_or_create(str(tmp_path), rows, ["k"]).replace(rows)
+    (foreign,) = (tmp_path / "data").iterdir()
+    writer = KeyedTable.open_or_create(str(tmp_path), rows, ["k"])
+    for _ in range(5):
+        writer.replace(writer.read().selectExpr("k + 1 AS k"))
+    assert foreign.exists() and len(writer.unused_folders()) == 2
+    assert_rows(writer.read(), [(6,)])
+
+
 def test_a_table_refuses_other_keys_and_columns(spark, table, tmp_path):
     with pytest.raises(NoUsableSource):
         KeyedTable(spark, str(tmp_path)).read()

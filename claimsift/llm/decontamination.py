@@ -59,9 +59,9 @@ class Winnowing:
         k = self.span - self.max_lead
         gram = ", ".join(f"words[i + {n}]" for n in range(k))
         hashes = [F.get("grams", F.col("start") + n) for n in range(self.max_lead + 1)]
-        lowest = F.least(*hashes, hashes[0])
+        lowest, shared = _least(hashes), _least(hashes[:-1])
         lead = F.coalesce(*(F.when(h == F.col("fingerprint"), n) for n, h in enumerate(hashes)))
-        shared = F.least(F.lit(None), F.lit(None), *hashes[:-1])
+        # The choice changes if the gram that left was the lowest, or the one that came in is.
         changes = (F.get("grams", F.col("start") - 1) <= shared) | (hashes[-1] < shared)
         # Computing the grams in a generator keeps them from being inlined into each use.
         grams = F.expr(
@@ -137,6 +137,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
     return docs.join(stored, document_key() == F.col(key), "left_anti")
 
 
+def _least(values: list[Column]) -> Column:
+    """Like ``least``, which needs two arguments, for any number of them."""
+    return F.least(F.lit(None), F.lit(None), *values)
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each window, with the ``span`` by which it is sought: its length, or a power of two below."""
     cut = F.expr(

@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,13 +132,14 @@ def fit_language_model(
     if 8 * width * n_languages > MAX_MODEL_BYTES:
         raise ValueError(f"{n_languages} languages are too many for {width} buckets")
     cells = counts.toArrow()
-    languages, row = np.unique(cells["lang"].to_numpy(), return_inverse=True)
+    languages = cells["lang"].unique().sort()
+    row = pc.index_in(cells["lang"], languages).to_numpy()
     matrix = np.zeros((n_languages, width + 1))
     matrix[row, cells["bucket"].to_numpy()] = cells["n"].to_numpy()
     texts, smoothed = matrix[:, width], matrix[:, :width] + smoothing
     return LanguageModel(
         ngrams,
-        tuple(languages),
+        tuple(languages.to_pylist()),
         np.log(texts / texts.sum()),
         np.log(smoothed / smoothed.sum(axis=1, keepdims=True)),
     )

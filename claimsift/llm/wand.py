@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from claimsift.llm.batches import offsets_of
+from claimsift.llm.batches import offsets_of, ranges
 
 BLOCK_DOCS = 16
 SCORE_DECIMALS = 6
@@ -38,30 +38,30 @@ class ScoredLists:
         self, doc_ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, scores: np.ndarray
     ) -> None:
         self._doc_ids, self.n_scored = doc_ids, 0
-        offsets = offsets_of(sizes).tolist()
-        self._docs = [docs[a:b] for a, b in zip(offsets, offsets[1:])]
-        self._scores = [scores[a:b] for a, b in zip(offsets, offsets[1:])]
+        self._sizes, self._starts, self._docs, self._scores = sizes, offsets_of(sizes), docs, scores
 
-        long = np.flatnonzero(sizes >= max(len(doc_ids) / _LONG_LIST, BLOCK_DOCS))
-        long = sorted(long, key=lambda term: self._scores[term].max())
+        is_long = sizes >= max(len(doc_ids) / _LONG_LIST, BLOCK_DOCS)
+        postings = {term: slice(*self._starts[term : term + 2]) for term in np.flatnonzero(is_long)}
+        long = sorted(postings, key=lambda term: scores[postings[term]].max())
         n_blocks = -(-len(doc_ids) // BLOCK_DOCS)
         self._row = np.full(len(sizes), -1)
         self._table = np.zeros((len(long), n_blocks * BLOCK_DOCS))
         for row, term in enumerate(long):
             self._row[term] = row
-            self._table[row, self._docs[term]] = self._scores[term]
+            self._table[row, docs[postings[term]]] = scores[postings[term]]
         self._block_max = self._table.reshape(len(long), n_blocks, BLOCK_DOCS).max(axis=2)
         self._list_max = self._block_max.max(axis=1)
 
     def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and rounded scores of the best ``k`` documents that are in a list of ``terms``."""
         rows = self._row[terms]
-        known = self._read_short(terms[rows < 0].tolist())
+        known = self._read_short(terms[rows < 0])
         unread = np.sort(rows[rows >= 0])
         unread = self._read_long(known, unread, max(len(unread) - 1, 0))
 
         # The best documents so far give a first threshold, by which the lists are divided.
-        leaders = np.argpartition(known, -min(k, len(known)))[-k:]
+        floor = _kth_best(known.reshape(BLOCK_DOCS, -1).max(axis=0), k)
+        leaders = np.flatnonzero(known > max(floor, 0))
         threshold = _kth_best(self._complete(known, unread, leaders), k)
         bounds = np.cumsum(self._list_max[unread])
         unread = self._read_long(known, unread, np.searchsorted(bounds, _UNREAD_SHARE * threshold))
@@ -81,12 +81,10 @@ class ScoredLists:
         order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 
-    def _read_short(self, terms: list[int]) -> np.ndarray:
+    def _read_short(self, terms: np.ndarray) -> np.ndarray:
         """Each document's score from the lists of ``terms``."""
-        if not terms:
-            return np.zeros(self._table.shape[1])
-        docs = np.concatenate([self._docs[term] for term in terms])
-        scores = np.concatenate([self._scores[term] for term in terms])
+        places = ranges(self._starts[terms], self._sizes[terms])
+        docs, scores = self._docs.take(places), self._scores.take(places)
         return np.bincount(docs, scores, self._table.shape[1]).astype(float, copy=False)
 
     def _read_long(self, known: np.ndarray, rows: np.ndarray, n_left: int) -> np.ndarray:

@@ -15,9 +15,9 @@ CONTAINERS = frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form
     header hgroup main menu nav ol section table tbody td tfoot thead tr ul""".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = frozenset("address caption dd dt figcaption hr legend li p pre summary th".split())
-_BLOCKS = CONTAINERS | _HEADINGS | _TEXT_BLOCKS
+_BLOCKS = CONTAINERS | HEADINGS | _TEXT_BLOCKS
 # Elements without an end tag, and those whose content isn't prose that a reader sees.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
@@ -56,21 +56,28 @@ _HIDING_STYLE = regex.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", reg
 
 @dataclass(eq=False, slots=True, repr=False)
 class Element:
-    """A node with its nearest ``article``, and room for counts of what lies below it."""
+    """A node with its nearest ``article`` and container ``box``, and room for what lies below."""
 
     tag: str
     parent: Element | None = None
     attributes: dict[str, str] = field(default_factory=dict)
     article: Element | None = None
+    box: Element | None = None
     block_tag: str = "body"
     in_link: bool = False
     unseen: bool = False
     has_title: bool = False
+    first_run: TextRun | None = None
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
 
+    @property
+    def look(self) -> tuple[str, str | None]:
+        """The tag and class, which elements that serve the same purpose share."""
+        return self.tag, self.attributes.get("class")
+
     def path_to_body(self) -> Iterator[Element]:
         """This element and then its ancestors."""
         element = self
@@ -134,6 +141,7 @@ class _TreeBuilder:
         parent = self._current
         element = Element(tag, parent, attributes)
         element.article = element if tag in ("article", "main") else parent.article
+        element.box = element if tag in CONTAINERS else parent.box
         element.block_tag = tag if tag in _BLOCKS else parent.block_tag
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         style = attributes.get("style")

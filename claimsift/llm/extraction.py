@@ -5,16 +5,16 @@ densities sum highest is the core of the article, and the lowest density on its
 is the threshold that other content must reach. See Sun, Song and Liao, "DOM based content
 extraction via text density", SIGIR 2011.
 
-Density can't tell an article from a wordy notice or a reader's comment, so elements that declare
-themselves as such by tag, role, class or id are left out before it is computed. Likewise, a core
-that lies within an ``article`` element stands for that whole element.
+Density can't tell an article from a wordy notice or a reader's comment, so the ``surroundings``
+that show themselves as such are left out before it is computed. Markup also bounds the choice: a
+core within an ``article`` element stands for that whole element, and outside the box that holds
+both core and headline, only boxes that look like the core go on with it.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -23,20 +23,13 @@ from pyspark.sql import DataFrame
 from claimsift.llm.batches import annotate
 from claimsift.llm.corpus import text_or_empty
 from claimsift.llm.dom import CONTAINERS, Element, Page, parse_page
+from claimsift.llm.surroundings import without_surroundings
 
-# Tags, ARIA roles and words of a class or id that mark the surroundings of an article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
-_SURROUNDING_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_SURROUNDING_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A box that doesn't look like the core is content only with this share of the core's density sum.
 _MIN_SHARE_OF_CORE = 0.2
+# Prose under a headline is the core if it has this share of the greatest density sum.
+_MIN_SHARE_AT_HEADLINE = 0.05
+_PARAGRAPH_CHARS = 100
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -60,7 +53,7 @@ def main_text(html: str) -> str:
     page = parse_page(html)
     _measure(page, page.elements)
     page_density = composite_density(page.elements[0], page.elements[0])
-    elements = list(_without_surroundings(page.elements))
+    elements = without_surroundings(page)
     _measure(page, elements)
     content = _select(elements, page_density)
     runs = groupby((run for run in page.runs if run.element in content), lambda run: run.block)
@@ -88,6 +81,9 @@ def _measure(page: Page, elements: list[Element]) -> None:
         chars = len(run.text.strip())
         run.element.chars += chars
         run.element.link_chars += chars * run.element.in_link
+        opened = run.element
+        while chars and opened and not opened.first_run:
+            opened.first_run, opened = run, opened.parent
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.chars += element.chars
@@ -97,28 +93,6 @@ def _measure(page: Page, elements: list[Element]) -> None:
         parent.has_title |= element.has_title or element.tag in ("h1", "main")
 
 
-def _without_surroundings(elements: list[Element]) -> Iterator[Element]:
-    body, kept = elements[0], {elements[0]}
-    yield body
-    for element in elements[1:]:
-        if element.parent in kept and not _is_surrounding(element, body):
-            kept.add(element)
-            yield element
-
-
-def _is_surrounding(element: Element, body: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in _SURROUNDING_TAGS or attributes.get("role") in _SURROUNDING_ROLES:
-        return True
-    # Some sites wrap the whole article in a form, or in a class such as "with-sidebar".
-    if element.has_title and (element.article is element or 2 * element.chars > body.chars):
-        return False
-    names = f"{element.tag} {attributes.get('class', '')} {attributes.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    is_page_header = "header" in words and element.article is None
-    return is_page_header or element.tag == "form" or not words.isdisjoint(_SURROUNDING_WORDS)
-
-
 def _select(elements: list[Element], page_density: float) -> set[Element]:
     """The elements whose text is content; ``elements`` are in page order, the body first.
 
@@ -128,26 +102,27 @@ def _select(elements: list[Element], page_density: float) -> set[Element]:
     density = {element: composite_density(element, body) for element in elements}
     sums = _density_sums(elements, density)
     densest = _densest_boxes(elements, sums)
-    core = densest[body]
+    headlines = _headlines(elements)
+    core = _core(elements, headlines, sums, densest)
     path = set(core.path_to_body())
     threshold = min(page_density, *map(density.get, path))
+    story = _story(elements, headlines, core)
 
     def continues_core(box: Element) -> bool:
-        looks = [(element.tag, element.attributes.get("class")) for element in (box, core)]
-        return looks[0] == looks[1] != ("div", None) or sums[box] >= _MIN_SHARE_OF_CORE * sums[core]
+        is_alike = box.look == core.look and ("class" in box.attributes or box.tag == "section")
+        return is_alike or (box in story and sums[box] >= _MIN_SHARE_OF_CORE * sums[core])
 
     scope = core.article or body
     reached, marked = {scope}, {core, scope} if scope.tag == "article" else {core}
     for element in elements:
         if element.parent in reached and density[element] >= threshold:
             reached.add(element)
-            if element not in densest and element.parent in path:
+            if element not in densest and element.parent in path and element in story:
                 marked.add(element)
             elif element in densest and continues_core(densest[element]):
                 marked.add(densest[element])
-        # A headline is too short to be dense.
-        if element.tag == "h1" and (element.article is scope or element.parent in path):
-            marked.add(element)
+    # A headline is too short to be dense.
+    marked.update(h for h in headlines if h in story and (h.article is scope or h.parent in path))
 
     content = set()
     for element in elements:
@@ -156,6 +131,44 @@ def _select(elements: list[Element], page_density: float) -> set[Element]:
     return content
 
 
+def _headlines(elements: list[Element]) -> list[Element]:
+    """The ``h1`` elements, or failing these the page's only ``h2``."""
+    first, second = ([e for e in elements if e.tag == tag and e.chars] for tag in ("h1", "h2"))
+    return first or (second if len(second) == 1 else [])
+
+
+def _core(
+    elements: list[Element],
+    headlines: list[Element],
+    sums: dict[Element, float],
+    densest: dict[Element, Element],
+) -> Element:
+    """The box with the greatest sum, unless it merely outweighs a short article by many parts."""
+    paragraphs = Counter(e.parent for e in elements if e.tag == "p" and e.chars >= _PARAGRAPH_CHARS)
+    core, headed = densest[elements[0]], []
+    for headline in headlines:
+        article = headline.article
+        if article and article.tag == "article" and article.chars > 2 * headline.chars:
+            headed += [] if headline.link_chars else [densest[article]]
+        elif headline.box and paragraphs[headline.box] > 1 >= paragraphs[core]:
+            headed.append(densest[headline.box])
+    rival = max(headed, key=sums.get, default=core)
+    return rival if sums[rival] >= _MIN_SHARE_AT_HEADLINE * sums[core] else core
+
+
+def _story(elements: list[Element], headlines: list[Element], core: Element) -> set[Element]:
+    """The smallest subtree with both the core and a headline; all elements if there is none."""
+    headed = {elements[0], *headlines}
+    for element in reversed(elements):
+        if element in headed:
+            headed.add(element.parent)
+    story = {next(box for box in core.path_to_body() if box in headed)}
+    for element in elements:
+        if element.parent in story:
+            story.add(element)
+    return story
+
+
 def _density_sums(elements: list[Element], density: dict[Element, float]) -> dict[Element, float]:
     """The sum of each element's children's densities; loose text counts like one more paragraph."""
     sums = dict.fromkeys(elements, 0.0)
@@ -182,5 +195,6 @@ def _densest_boxes(elements: list[Element], sums: dict[Element, float]) -> dict[
 
 
 def _is_link_list(element: Element) -> bool:
-    mostly_links = element.links > 1 and element.link_chars >= 0.8 * element.chars
-    return element.tag in CONTAINERS and mostly_links
+    # A lone link is an advert or a teaser in a box of its own, but data in a table or list.
+    has_links = element.links > (element.tag != "div")
+    return element.tag in CONTAINERS and has_links and element.link_chars >= 0.8 * element.chars

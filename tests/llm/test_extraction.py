@@ -70,6 +70,60 @@ def test_a_wrapper_with_a_suspect_name_stays():
     assert main_text(f"<article class=no-comments><h1>Hi</article><aside>{PARAGRAPHS}") == "Hi"
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", "<div class='page has-sidebar'>{}</div>"])
+def test_a_wrapper_stays_without_a_headline_too(wrapper):
+    assert main_text(wrapper.format(f"{LINKS}<div>{PARAGRAPHS}</div>")).split("\n") == STORY
+
+
+REMARK = "<p>" + "What a fine story this is, says a reader. " * 4 + "</p>"
+THREADS = [
+    f"<div><h3>12 comments</h3>{REMARK * 12}</div>",
+    "<div><h3>Your say</h3>" + f"<div><a href=/u>Reader</a> wrote:{REMARK}</div>" * 20 + "</div>",
+    "<ol>" + f"<li><time>Today</time>{REMARK}" * 20 + "</ol>",
+    f"<article><footer>A reader</footer>{REMARK}</article>" * 3,
+]
+ADVERTS = [
+    "<div><small>Advertisement</small><p>The best goods in town.</p></div>",
+    "<div><a href=/shop>Buy the best goods in town</a></div>",
+]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize("noise", THREADS + ADVERTS, ids=range(6))
+def test_nameless_comments_and_adverts_go(wrapper, noise):
+    for inside, outside in (noise, ""), ("", noise):
+        page = f"{LINKS}<{wrapper}><h1>Title</h1>{PARAGRAPHS}{inside}</{wrapper}>{outside}"
+        assert main_text(page).split("\n") == ["Title", *STORY]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_many_small_boxes_do_not_outweigh_the_prose_under_the_headline(wrapper):
+    crowd = f"<div>{REMARK}</div>" * 20
+    page = f"<main><{wrapper}><h1>Title</h1>{PARAGRAPHS}</{wrapper}><div>{crowd}</div></main>"
+    assert main_text(page).split("\n") == ["Title", *STORY]
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("box", ["<div>{}</div>", "<table><tr><td>{}</table>"])
+def test_nameless_notices_outside_the_headed_box_go(box, heading):
+    notice = box.format("<p>" + "This site stores small files on your device. " * 4)
+    article = box.format(f"<{heading}>Title</{heading}>{PARAGRAPHS}")
+    assert main_text(notice + LINKS + article + notice).split("\n") == ["Title", *STORY]
+
+
+def test_a_long_introduction_does_not_displace_the_body():
+    introduction = f"<div><h1>Title</h1>{PARAGRAPHS}</div>"
+    page = f"{LINKS}<div>{introduction}<div>{PARAGRAPHS * 2}</div></div>"
+    assert main_text(page).split("\n") == ["Title", *STORY * 3]
+
+
+def test_posts_without_an_article_and_parts_with_linked_headings_stay():
+    posts = "".join(f"<div><time>Today</time><p>{text}</p></div>" for text in STORY)
+    assert main_text(f"<main><h1>Title</h1>{posts}</main>").split("\n")[2::2] == STORY
+    parts = "".join(f"<div><h2><a href=/x>Part</a></h2><p>{text}</p></div>" for text in STORY)
+    assert main_text(f"<article><p>Lead</p>{parts}</article>").split("\n")[2::2] == STORY
+
+
 def test_blocks_spaces_and_references():
     page = (
         "<article><header><h1>A &amp; B</h1></header><div>"

@@ -27,6 +27,7 @@ from claimsift.llm.corpus import text_or_empty
 from claimsift.operators.counting import tally
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.ordered import running_totals
+from claimsift.operators.reshape import union_all
 from claimsift.tasks import map_rows
 
 WINDOW_COLUMNS = (
@@ -89,7 +90,14 @@ def format_conversations(
     last; ties go by role and then text, and repeated rows are repeated turns. Other columns are
     ignored. An empty table gives no windows.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    return _format(union_all(_stretches(turns, budget)), tokenizer, budget, learn_end)
+
+
+def _format(
+    stretches: DataFrame, tokenizer: BpeTokenizer, budget: Budget, learn_end: bool
+) -> DataFrame:
+    """The windows of all stretches; those of one stretch leave one task, in order."""
+    shared = stretches.sparkSession.sparkContext.broadcast(tokenizer)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         (start,) = _tokenised([template.START], shared.value)
@@ -103,20 +111,19 @@ def format_conversations(
                 place = (conv_id, first + new.start - n_earlier, len(repeated))
                 yield *place, *window, len(window[-1]) > budget.max_tokens
 
-    stretches = (
-        _stretches(turns, budget)
-        .repartition("conv_id", "stretch")
+    ordered = (
+        stretches.repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", "position", "value")
         .select("conv_id", "stretch", "position", "value.role", "value.text")
     )
-    return map_rows(stretches, windows, WINDOW_COLUMNS)
+    return map_rows(ordered, windows, WINDOW_COLUMNS)
 
 
-def _stretches(turns: DataFrame, budget: Budget) -> DataFrame:
+def _stretches(turns: DataFrame, budget: Budget) -> list[DataFrame]:
     """Each turn ``value`` in its ``stretch``, and in the later ones that may repeat it.
 
-    Only conversations longer than a stretch need their turns' ``position``, which is counted over
-    many tasks. All others lie in stretch 0, where their order follows from the values.
+    The first table has the conversations that fit into stretch 0, where their order follows from
+    the values. A second has the longer ones, if any, with each ``position`` counted by many tasks.
     """
     size, history = budget.stretch_turns, budget.history_turns
     texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
@@ -125,7 +132,7 @@ def _stretches(turns: DataFrame, budget: Budget) -> DataFrame:
     long = Lookup(tally(rows, "conv_id").where(F.col("n") > size), ["conv_id"])
     at_start = ["conv_id", "value", "0L AS stretch", "0L AS position"]
     if long.is_empty:
-        return rows.selectExpr(*at_start)
+        return [rows.selectExpr(*at_start)]
 
     copies = tally(long.attach_to(rows), "conv_id", "value")
     numbered = running_totals(copies, ["conv_id"], ["n"]).selectExpr(
@@ -142,7 +149,7 @@ def _stretches(turns: DataFrame, budget: Budget) -> DataFrame:
     dealt = numbered.selectExpr(
         "*", f"explode(sequence(first div {size}, {reach} div {size})) AS stretch"
     ).selectExpr("conv_id", "value", "stretch", f"explode({positions}) AS position")
-    return long.exclude_from(rows).selectExpr(*at_start).unionByName(dealt)
+    return [long.exclude_from(rows).selectExpr(*at_start), dealt]
 
 
 def _tokenised(texts: Sequence[str], tokenizer: BpeTokenizer) -> list[_Part]:
@@ -206,15 +213,28 @@ def read_back(windows: DataFrame) -> DataFrame:
     ``formatted_chars``, ``n_windows`` and ``n_tokens`` measure the output. A digest has to be taken
     in order, so a conversation streams through one task, a window at a time.
     """
-    ordered = (
-        windows.withColumn("n_tokens", F.size("input_ids"))
-        .select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", "n_tokens")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
-    )
+    ordered = _legible(windows).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return map_rows(ordered, _transcripts, _TRANSCRIPT_COLUMNS)
 
 
+def round_trip(
+    turns: DataFrame, tokenizer: BpeTokenizer, budget: Budget = Budget(), learn_end: bool = False
+) -> DataFrame:
+    """``format_conversations`` and then ``read_back``, with half the shuffling.
+
+    A conversation of one stretch is read back by the task that formatted it. Only the windows of
+    longer ones have to be brought together first.
+    """
+    whole, *cut = (_format(t, tokenizer, budget, learn_end) for t in _stretches(turns, budget))
+    in_place = map_rows(_legible(whole), _transcripts, _TRANSCRIPT_COLUMNS)
+    return union_all([in_place, *map(read_back, cut)])
+
+
+def _legible(windows: DataFrame) -> DataFrame:
+    n_tokens = F.size("input_ids").alias("n_tokens")
+    return windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", n_tokens)
+
+
 def _transcripts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     rows = (row for piece in pools(batches, "text", PIECE_SIZE) for row in piece.to_pylist())
     for conv_id, windows in groupby(rows, itemgetter("conv_id")):

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimsift.llm import chat_template as template
-from claimsift.llm.chat import Budget, format_conversations, read_back
+from claimsift.llm.chat import Budget, format_conversations, read_back, round_trip
 from claimsift.sources.tables import load_table
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = [*template.CONTROL_STRINGS, *"\\[]<>/ ", "INST]", "/s>", "s>", "user"]
@@ -90,6 +90,17 @@ def test_odd_rows(table, byte_tokenizer):
     assert read_back(format_conversations(turns.limit(0), byte_tokenizer)).isEmpty()
 
 
+def test_the_round_trip_equals_its_two_steps(table, byte_tokenizer):
+    roles, budget = ["user", "assistant"], Budget(60, stretch_turns=8)
+    lengths = {None: 3, 1: 1, 2: 8, 3: 9, 4: 40}
+    rows = [(c, n, roles[n % 2], f"{c} says {n}") for c in lengths for n in range(lengths[c])]
+    turns = table(TURNS, [*rows[::-1], *[(5, None, None, None)] * 2])
+    expected = rows_of(read_back(format_conversations(turns, byte_tokenizer, budget)))
+    assert_rows(round_trip(turns, byte_tokenizer, budget), expected)
+    assert round_trip(turns.limit(0), byte_tokenizer).isEmpty()
+    assert final_plan(round_trip(turns, byte_tokenizer)).count("Exchange") == 1
+
+
 def test_the_conversations_read_back(spark, data_dir, duck, byte_tokenizer):
     turns = load_table(spark, data_dir, "conversations")
     rows = duck.sql("SELECT conv_id, turn, role, text FROM conversations ORDER BY ALL").fetchall()

@@ -2,13 +2,14 @@
 
 The field labels every line good or bad, looking at its neighbours too. A document's quality is
 the expected share of its characters that lie in good lines. Scoring needs no shuffle, and the
-model is a few dozen numbers.
+model is a few dozen weights and a lexicon of 4 MB.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 from operator import eq
 
@@ -22,6 +23,8 @@ from claimsift.llm.batches import annotate, lists_of, offsets_of
 from claimsift.llm.characters import code_points, matching
 from claimsift.llm.corpus import text_or_empty
 from claimsift.llm.crf import Chains, LineCrf, fit_crf
+from claimsift.llm.lexicon import Lexicon, fit_lexicon, hash_words
+from claimsift.scratch import checkpoint
 
 MIN_QUALITY = 0.3
 
@@ -38,6 +41,14 @@ _SIGNS = {
 _COUNTS_PER_LINE = 12
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """The ``field``, and the ``lexicon`` from which it gets two more features of each line."""
+
+    field: LineCrf
+    lexicon: Lexicon
+
+
 @cache
 def _sign_table() -> np.ndarray:
     members = [matching(pattern) for pattern in reversed(_SIGNS.values())]
@@ -61,7 +72,7 @@ def count_lines(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_features(counts: np.ndarray) -> np.ndarray:
-    """What the field sees of each line; nothing in it is tied to one language.
+    """What the field sees of each line's shape; nothing in it is tied to one language.
 
     That is its length and mean word length; its shares of capitals, digits, inner punctuation,
     sentence ends and symbols; its shares of words seen earlier in the line and just before; and
@@ -81,10 +92,11 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 5_000,
     max_lines: int = 200_000,
+    max_words: int = 4_000_000,
     penalty: float = 1.0,
     label_noise: float = 0.01,
-) -> LineCrf:
-    """Fit the field to a bounded, repeatable sample of whole labelled documents.
+) -> QualityModel:
+    """Fit the model to a bounded, repeatable sample of whole labelled documents.
 
     Args:
         docs: ``doc_id`` and ``text``. Texts without a line teach nothing.
@@ -92,6 +104,8 @@ def fit_quality_model(
             several labels for one id the lowest counts. Without labels, every line scores 0.5.
         max_documents: how many labelled ids are drawn.
         max_lines: how many lines the sample may have in all, at 48 bytes each.
+        max_words: how many words it may have, at 4 bytes each. A text with over a twentieth of
+            them is passed over, so that a few long ones can't crowd out the rest.
         penalty: the weight of the L2 penalty.
         label_noise: the share of labels taken to be wrong, above 0.
     """
@@ -103,33 +117,50 @@ def fit_quality_model(
         .limit(max_documents)
     )
 
-    def flat_counts(texts: pa.Array) -> tuple:
+    def measure(texts: pa.Array) -> tuple:
         n_lines, counts = count_lines(texts.to_pylist())
-        return n_lines, lists_of(counts.ravel(), offsets_of(n_lines) * _COUNTS_PER_LINE)
+        lines = offsets_of(n_lines)
+        words = lists_of(hash_words(texts.to_pylist()), offsets_of(counts[:, 1])[lines])
+        return n_lines, lists_of(counts.ravel(), lines * _COUNTS_PER_LINE), words
 
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    order = [F.xxhash64("doc_id"), F.xxhash64("counts")]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        annotate(texts, text_or_empty(), "n_lines bigint, counts array<int>", flat_counts)
-        .where(F.col("n_lines").between(1, max_lines))
-        .select("doc_id", "quality", "n_lines", "counts")
-        .orderBy(*order)
+    columns = "n_lines bigint, counts array<int>, words array<int>"
+    measured = annotate(texts, text_or_empty(), columns, measure).drop("text")
+    sample = _bounded_sample(measured, max_documents, max_lines, max_words)
+    counts, words = (sample[n].combine_chunks().flatten().to_numpy() for n in ("counts", "words"))
+    counts = counts.reshape(-1, _COUNTS_PER_LINE)
+    n_lines, quality = sample["n_lines"].to_numpy(), sample["quality"].to_numpy()
+    lexicon, wording = fit_lexicon(words, counts[:, 1], n_lines, quality)
+    # Only where documents follow one another does the field see a chain change its label.
+    chains = Chains(n_lines, counts[:, 0], spliced=np.arange(len(sample)) % 4 > 1)
+    features = np.hstack([line_features(counts), wording])
+    return QualityModel(fit_crf(features, chains, quality, penalty, label_noise), lexicon)
+
+
+def _bounded_sample(
+    measured: DataFrame, max_documents: int, max_lines: int, max_words: int
+) -> pa.Table:
+    """The first documents in a hashed order that keep all bounds, chosen by their sizes alone."""
+    draw = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("counts", "words").alias("text"))
+    rows = checkpoint(
+        measured.withColumns({"draw": draw, "n_words": F.size("words")})
+        .where(F.col("n_lines").between(1, max_lines) & (F.col("n_words") <= max_words / 20))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    so_far = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    lines, words = (F.sum(size).over(so_far) for size in ("n_lines", "n_words"))
+    chosen = (
+        rows.select("row", "draw", "n_lines", "n_words")
+        .orderBy("draw")
         .limit(max_documents)
-        .withColumn("lines_so_far", F.sum("n_lines").over(so_far))
-        .where(F.col("lines_so_far") <= max_lines)
-        .toArrow()
+        .select("row", ((lines <= max_lines) & (words <= max_words)).alias("fits"))
+        .where("fits")
     )
-    counts = sample["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _COUNTS_PER_LINE)
-    # Only where documents follow one another does the field see a chain change its label.
-    spliced = np.arange(len(sample)) % 4 > 1
-    chains = Chains(sample["n_lines"].to_numpy(), counts[:, 0], spliced)
-    quality = sample["quality"].to_numpy()
-    return fit_crf(line_features(counts), chains, quality, penalty, label_noise)
+    return rows.join(F.broadcast(chosen), "row", "left_semi").toArrow().sort_by("draw")
 
 
 def score_quality(
-    docs: DataFrame, model: LineCrf, score: str = "score", line_scores: str = "line_scores"
+    docs: DataFrame, model: QualityModel, score: str = "score", line_scores: str = "line_scores"
 ) -> DataFrame:
     """Add the quality ``score`` of each whole ``text``, from 0 to 1.
 
@@ -138,18 +169,21 @@ def score_quality(
     repeated or not, with all its columns except any that bear the two new names. An empty table
     gives an empty one.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scores(texts: pa.Array) -> tuple:
-        n_lines, counts = count_lines(texts.to_pylist())
+    def scores(piece: pa.Array) -> tuple:
+        texts, field, lexicon = piece.to_pylist(), shared.value.field, shared.value.lexicon
+        n_lines, counts = count_lines(texts)
         chains = Chains(n_lines, counts[:, 0])
-        good = model.good_probabilities(line_features(counts), chains)
+        wording = lexicon.line_features(hash_words(texts), counts[:, 1])
+        good = field.good_probabilities(np.hstack([line_features(counts), wording]), chains)
         return chains.per_document(chains.share * good).clip(0, 1), lists_of(good, chains.offsets)
 
     columns = f"{quoted(score)} double, {quoted(line_scores)} array<double>"
     return annotate(docs, text_or_empty(), columns, scores)
 
 
-def keep_good(docs: DataFrame, model: LineCrf, min_quality: float = MIN_QUALITY) -> DataFrame:
+def keep_good(docs: DataFrame, model: QualityModel, min_quality: float = MIN_QUALITY) -> DataFrame:
     """The unchanged rows whose text scores ``min_quality`` or more; null and blank texts go."""
     score, lines = unused_name(docs, "_score"), unused_name(docs, "_lines")
     scored = score_quality(docs, model, score, lines)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from claimsift.llm import bpe, decontamination, extraction, packing, search, simhash
 from claimsift.llm.corpus import corpus_table, in_fold
-from claimsift.llm.crf import LineCrf
 from claimsift.llm.language import LanguageModel, fit_language_model, identify_language
-from claimsift.llm.quality import MIN_QUALITY, fit_quality_model, score_quality
+from claimsift.llm.quality import MIN_QUALITY, QualityModel, fit_quality_model, score_quality
 from claimsift.scratch import new_folder
 from claimsift.sources.tables import load_table
 
@@ -22,7 +21,7 @@ QUALITY_HELD_OUT = (0, 5)
 LANGUAGE_HELD_OUT = (2, 4)
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted to labelled documents that aren't held out."""
     labels = load_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HELD_OUT))
     return fit_quality_model(corpus_table(spark, data_dir, "documents"), labels)

@@ -1,3 +1,4 @@
+import random
 from itertools import product
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.llm import queries
 from claimsift.llm.corpus import in_fold
 from claimsift.llm.crf import Chains, document_loss
+from claimsift.llm.lexicon import fit_lexicon, hash_words
 from claimsift.llm.quality import count_lines, fit_quality_model, keep_good, score_quality
 from claimsift.sources.tables import load_table
 from tests.support import assert_rows
@@ -97,7 +99,36 @@ def test_without_usable_labels_every_line_scores_a_half(odd_docs, table, labels)
 def test_the_sample_is_bounded_in_lines(docs_of, table):
     labels = table("doc_id bigint, quality int", [(0, 1), (1, 0), (1, 0)])
     fitted = fit_quality_model(docs_of(["Abc.", "x\n" * 50]), labels, max_lines=10)
-    assert fitted.mean[0] == pytest.approx(np.log(4))
+    assert fitted.field.mean[0] == pytest.approx(np.log(4))
+
+
+def test_a_text_that_would_crowd_the_sample_is_passed_over(docs_of, table):
+    labels = table("doc_id bigint, quality int", [(0, 1), (1, 0)])
+    fitted = fit_quality_model(docs_of(["Abc.", "x " * 6]), labels, max_words=100)
+    assert fitted.field.mean[0] == pytest.approx(np.log(4))
+
+
+@pytest.mark.parametrize(
+    "bad_line", ["The {} bet on a {}.", "The {} on a sat {}."], ids=["words", "order"]
+)
+def test_wording_tells_lines_of_the_same_shape_apart(docs_of, table, bad_line):
+    draw = random.Random(5)
+    truth = draw.choices([0, 1], k=300)
+    lines = [bad_line, "The {} sat on a {}."]
+    texts = [
+        "\n".join(lines[label].format(*draw.sample(range(1000), 2)) for _ in range(3))
+        for label in truth
+    ]
+    labels = table("doc_id bigint, quality int", enumerate(truth[:200]))
+    fitted = fit_quality_model(docs_of(texts), labels)
+    kept = keep_good(docs_of(texts), fitted).where("doc_id >= 200").select("doc_id")
+    assert_rows(kept, [(n,) for n in range(200, 300) if truth[n]])
+
+
+def test_a_documents_own_words_do_not_give_its_label_away():
+    words, ones = hash_words(["Rare!", "odd", "(rare)"]), np.ones(2, int)
+    lexicon, trained_on = fit_lexicon(words[:2], ones, ones, np.array([1, 0]))
+    assert not trained_on.any() and (lexicon.line_features(words[2:], ones[:1]) > 0).all()
 
 
 def test_held_out_labels_are_not_learned_from(spark, data_dir, model, tmp_path):
@@ -106,7 +137,8 @@ def test_held_out_labels_are_not_learned_from(spark, data_dir, model, tmp_path):
     labels = load_table(spark, data_dir, "labels").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     refitted = queries.quality_model(spark, str(tmp_path))
-    assert refitted.line_weights == pytest.approx(model.line_weights)
+    assert refitted.field.line_weights == pytest.approx(model.field.line_weights)
+    assert np.array_equal(refitted.lexicon.log_odds, model.lexicon.log_odds)
 
 
 def test_held_out_accuracy(spark, data_dir, duck):

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -132,9 +132,16 @@ def _select(elements: list[Element], page_density: float) -> set[Element]:
 
 
 def _headlines(elements: list[Element]) -> list[Element]:
-    """The ``h1`` elements, or failing these the page's only ``h2``."""
+    """The ``h1`` elements, or failing these the only ``h2``, unless paragraphs precede it."""
     first, second = ([e for e in elements if e.tag == tag and e.chars] for tag in ("h1", "h2"))
-    return first or (second if len(second) == 1 else [])
+    if first or len(second) != 1:
+        return first
+    earlier = takewhile(lambda element: element is not second[0], elements)
+    return second if sum(map(_is_paragraph, earlier)) <= 1 else []
+
+
+def _is_paragraph(element: Element) -> bool:
+    return element.tag == "p" and element.chars >= _PARAGRAPH_CHARS
 
 
 def _core(
@@ -144,7 +151,7 @@ def _core(
     densest: dict[Element, Element],
 ) -> Element:
     """The box with the greatest sum, unless it merely outweighs a short article by many parts."""
-    paragraphs = Counter(e.parent for e in elements if e.tag == "p" and e.chars >= _PARAGRAPH_CHARS)
+    paragraphs = Counter(element.parent for element in filter(_is_paragraph, elements))
     core, headed = densest[elements[0]], []
     for headline in headlines:
         article = headline.article

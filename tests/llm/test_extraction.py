@@ -111,6 +111,11 @@ def test_nameless_notices_outside_the_headed_box_go(box, heading):
     assert main_text(notice + LINKS + article + notice).split("\n") == ["Title", *STORY]
 
 
+def test_a_lone_subheading_is_not_taken_for_the_headline():
+    page = f"{LINKS}<div>{PARAGRAPHS}</div><div><h2>Part</h2>{PARAGRAPHS * 2}</div>"
+    assert main_text(page).split("\n") == [*STORY, "Part", *STORY * 2]
+
+
 def test_a_long_introduction_does_not_displace_the_body():
     introduction = f"<div><h1>Title</h1>{PARAGRAPHS}</div>"
     page = f"{LINKS}<div>{introduction}<div>{PARAGRAPHS * 2}</div></div>"

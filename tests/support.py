@@ -48,6 +48,8 @@ def local_session(folder: Path) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # ``work_done`` asks for skipped stages too, which Spark forgets first once it has too many.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -120,6 +121,18 @@ def test_open_quotes_in_every_short_line(table, maps, inside):
     maps(lambda line: Dialect().ends_in_quotes(line, inside), "string", expected)
 
 
+@pytest.mark.parametrize("inside", [False, True])
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(";", "\\", "latin-1"), Dialect("§", "¤")])
+def test_bytes_and_text_agree_on_open_quotes(table, dialect, inside):
+    letters = {'"', dialect.separator, dialect.escape, "é"}
+    spelt = ("".join(word) for n in range(7) for word in product(letters, repeat=n))
+    lines = table("line string", zip(spelt))
+    marked = lines.select("line", dialect.ends_in_quotes(lines.line, inside))
+    texts, expected = zip(*marked.collect())
+    raw = pa.array([text.encode(dialect.encoding) for text in texts])
+    assert tuple(dialect.bytes_end_in_quotes(raw, inside)) == expected
+
+
 def test_very_long_quoted_text_is_matched_whole(maps):
     text = 'a",' * 100_000
     record = '1,"' + text.replace('"', '""') + '",2'

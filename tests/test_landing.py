@@ -159,3 +159,15 @@ def test_an_exact_copy_that_fails_leaves_the_old_version(spark, tmp_path, source
     with pytest.raises(OverlappingLocations):
         land_exact_copy(spark, f"{target}/deep", target)
     assert contents(tmp_path) == before
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_compressed_copy_holds_the_same_records(spark, tmp_path, source, target, multiline):
+    dialect, again = Dialect(multiline=multiline), str(tmp_path / "again")
+    land(spark, [source], target, dialect, gzip=True)
+    assert {part.read_bytes()[:2] for part in Path(target).glob("part-*")} == {b"\x1f\x8b"}
+    assert land(spark, [target], again, dialect).n_records == len(RECORDS)
+    assert {part.suffix for part in Path(again).glob("part-*")} == {".csv"}
+    for copy in (target, again):
+        assert read_header(spark, copy, dialect) == HEADER
+        assert_rows(read_text_columns(spark, copy, dialect=dialect), RECORDS)

@@ -9,10 +9,12 @@ from claimsift.operators import deliveries
 from claimsift.operators.describe import describe_columns
 from claimsift.queries import cleaning, demographics, estimates, fraud, quality, reports, statistics
 from claimsift.queries.exploration import preview_rows
+from claimsift.session import settings
 from claimsift.sources.csv_files import read_text_columns
+from claimsift.sources.csv_sinks import write_csv
 from claimsift.sources.file_stats import file_stats
 from claimsift.sources.headers import check_headers
-from tests.support import final_plan, work_done, write_files
+from tests.support import assert_rows, final_plan, work_done, write_files
 
 
 @pytest.mark.parametrize(
@@ -97,3 +99,16 @@ def test_records_are_parsed_once_in_the_jvm_without_a_shuffle(spark, long_file):
     plan = final_plan(read_text_columns(spark, long_file).where("a IS NULL AND b IS NULL"))
     assert plan.count("FileScan") == plan.count("from_csv") == 1
     assert not re.search("Python|Arrow|Exchange", plan)
+
+
+@pytest.mark.parametrize("block_size", ["128m", "256k"])
+def test_records_that_span_lines_are_joined_where_they_lie(spark, tmp_path, notes, block_size):
+    dialect, path = Dialect(multiline=True), str(tmp_path / "notes")
+    spanning = notes.selectExpr("replace(note, 'ab', chr(10)) AS note")
+    write_csv(spanning, path, dialect)
+
+    def read_back():
+        assert_rows(read_text_columns(spark, path, dialect=dialect), spanning.collect())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        assert work_done(spark, read_back)[1] < 200_000
